@@ -219,8 +219,11 @@ def apply_types(df: DataFrame, types: dict | None = None) -> DataFrame:
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Drop rows with a NULL in any column, or a NaN in any double column."""
-    doubles = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
-    out = df.dropna(how="any")
-    for c in doubles:
-        out = out.where(~F.isnan(F.col(c)))
-    return out
+    cond = F.lit(True)
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        ok = c.isNotNull()
+        if f.dataType.typeName() in ("double", "float"):
+            ok = ok & ~F.isnan(c)
+        cond = cond & ok
+    return df.where(cond)
