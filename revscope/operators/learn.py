@@ -25,9 +25,15 @@ from revscope.operators.sentiment import label_of
 SCALE = 1_000_000  # weights are integer millionths
 
 
-def first_sentence_terms(text: Column) -> Column:
-    """Uncorrected, negation-marked terms of the first sentence (NULL: no sentence)."""
-    return negated_terms(tokens_of(first_sentence(text)))
+def with_first_sentence_terms(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Add the uncorrected, negation-marked terms of the first sentence (NULL: none).
+
+    Tokens are materialised in their own column first, so the negation lambda,
+    which looks at each token's predecessor, reads an array instead of
+    re-running the tokenizer per element.
+    """
+    tokens = df.withColumn("_fs_tokens", tokens_of(first_sentence(F.col(text_col))))
+    return tokens.withColumn(out_col, negated_terms(F.col("_fs_tokens"))).drop("_fs_tokens")
 
 
 def naive_bayes_weights(train: DataFrame, text_col: str = "review",
@@ -39,17 +45,17 @@ def naive_bayes_weights(train: DataFrame, text_col: str = "review",
     per class and V the number of distinct terms; bias = round(1e6 * ln(rows
     positive / rows negative)). Rounding is half away from zero.
     """
-    rows = train.select(
-        F.coalesce(bool_value(F.col(label_col)), F.lit(False)).alias("_pos"),
-        first_sentence_terms(F.col(text_col)).alias("_terms"),
-    )
+    rows = with_first_sentence_terms(
+        train.select(F.coalesce(bool_value(F.col(label_col)), F.lit(False)).alias("_pos"),
+                     F.col(text_col)), text_col, "_terms")
     terms = rows.select("_pos", F.explode("_terms").alias("term"))
     counts = terms.groupBy("term").agg(
         F.count_if(F.col("_pos")).alias("p"), F.count_if(~F.col("_pos")).alias("n")
     )
-    P = counts.agg(F.sum("p")).scalar()
-    N = counts.agg(F.sum("n")).scalar()
-    V = counts.agg(F.count(F.lit(1))).scalar()
+    # one scalar subquery (evaluated once, reusing the counts' shuffle) for all totals
+    totals = counts.agg(F.struct(F.sum("p").alias("P"), F.sum("n").alias("N"),
+                                 F.count(F.lit(1)).alias("V"))).scalar()
+    P, N, V = totals.getField("P"), totals.getField("N"), totals.getField("V")
     weight = F.round(
         F.lit(float(SCALE)) * (
             F.ln((F.col("p") + 1) / (P + V)) - F.ln((F.col("n") + 1) / (N + V))
@@ -72,7 +78,8 @@ def learned_labels(rows: DataFrame, model: DataFrame, text_col: str = "review")
     """
     weights = model.where(F.col("term").isNotNull())
     bias = model.where(F.col("term").isNull()).agg(F.sum("weight")).scalar()
-    keyed = rows.withColumn("_tkey", F.array_join(first_sentence_terms(F.col(text_col)), " "))
+    keyed = with_first_sentence_terms(rows, text_col, "_terms")
+    keyed = keyed.withColumn("_tkey", F.array_join(F.col("_terms"), " ")).drop("_terms")
     distinct_keys = keyed.select("_tkey").where(F.col("_tkey").isNotNull()).distinct()
     terms = distinct_keys.select("_tkey", F.explode(F.split(F.col("_tkey"), " ")).alias("term"))
     w = weights.select(F.col("term").alias("_term"), F.col("weight").alias("_w"))

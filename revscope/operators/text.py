@@ -123,7 +123,8 @@ def correct_tokens(tokens: DataFrame, corrections: DataFrame, token_col: str = "
 
 def uncorrected_terms(sentences: DataFrame, keep=()) -> DataFrame:
     """Negation-marked terms of every sentence, one row each (``term``)."""
-    return sentences.select(*keep, F.explode(negated_terms(tokens_of("sentence"))).alias("term"))
+    toks = sentences.select(*keep, tokens_of("sentence").alias("_toks"))
+    return toks.select(*keep, F.explode(negated_terms(F.col("_toks"))).alias("term"))
 
 
 def sentence_terms(sentences: DataFrame, corrections: DataFrame, keep=()) -> DataFrame:
@@ -132,10 +133,8 @@ def sentence_terms(sentences: DataFrame, corrections: DataFrame, keep=()) -> Dat
     Each token row carries its previous token, and both are corrected by an
     equi-join on the token, so no per-sentence regrouping is needed.
     """
-    toks = sentences.select(
-        *keep,
-        F.posexplode(tokens_of("sentence")).alias("pos", "token"),
-        tokens_of("sentence").alias("_all"),
+    toks = sentences.select(*keep, tokens_of("sentence").alias("_all")).select(
+        *keep, "_all", F.posexplode("_all").alias("pos", "token")
     ).select(*keep, "pos", "token", F.get(F.col("_all"), F.col("pos") - 1).alias("prev"))
     fix = corrections.select(F.col("token").alias("_k"), F.col("corrected").alias("_v"))
     fix_prev = corrections.select(F.col("token").alias("_pk"), F.col("corrected").alias("_pv"))

@@ -2,10 +2,12 @@
 
 Spark's CSV defaults lose information: they trim spaces on write, read an
 empty string back as NULL, and split quoted values at line breaks. The options
-here keep every value: all values are quoted, so an unquoted empty field can
-only mean NULL and a quoted empty field the empty string; quotes inside values
+here keep every value: all values are quoted, and an empty string is written as a
+quoted empty field; quotes inside values
 are doubled; white space is kept; and the reader accepts line breaks inside
-quoted values.
+quoted values. NULL is written as a lone NUL character and read back as
+NULL, so the one value that cannot round-trip is a text made of a single NUL
+character, which reads back as NULL.
 
 An export location keeps numbered exports like a stored table does (see
 :mod:`revscope.sources.tables`): a new export replaces the previous one for
@@ -24,7 +26,7 @@ WRITE_OPTIONS = {
     "quoteAll": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -36,7 +38,7 @@ READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -5,18 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, fmt: str | None = None,
+               spread: bool = True) -> DataFrame:
     """Read a dump as lines.
 
     ``fmt`` is ``"parquet"`` (a table with one string column ``value``) or
     ``"text"`` (plain text files, no header or quote handling). By default the
     format follows the file name. Only ``value`` is read, so a wider table is
     pruned at the scan.
+
+    Parsing and text work are CPU-bound, so a dump that scans as fewer splits
+    than the cluster has cores (one large file, one row group) is spread over
+    all cores with a round-robin repartition. A dump stored as many files needs
+    no such step and gets none.
     """
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "text")
     if fmt == "text":
-        return spark.read.text(path)
-    return spark.read.format(fmt).load(path).select("value")
+        df = spark.read.text(path)
+    else:
+        df = spark.read.format(fmt).load(path).select("value")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def table_path(data_dir: str, name: str) -> str:
