@@ -1,0 +1,50 @@
+"""Looking at results: a repeatable first page, SQL over named frames, scoped caching."""
+
+from __future__ import annotations
+
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def preview(df: DataFrame, n: int = 20, order_by=None, pos_col: str | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` the page is repeatable.
+
+    Ordering runs as a per-partition top-n followed by a merge of the partial
+    results, never as a full sort. ``pos_col`` numbers the rows 1..n.
+    """
+    if order_by is None:
+        return df.limit(n)
+    order = list(order_by)
+    page = df.orderBy(*order).limit(n)
+    if pos_col is None:
+        return page
+    # numbers the n rows already taken
+    return page.select(F.row_number().over(Window.orderBy(*order)).alias(pos_col), *df.columns)
+
+
+def query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run ``sql`` with each keyword DataFrame visible under its name.
+
+    The views are session-scoped temporary views; Catalyst plans the SQL exactly
+    as it would the equivalent DataFrame calls.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+@contextmanager
+def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+    """Keep ``df`` for several actions inside the block, then release it.
+
+    The cache is released on the very handle that was persisted, even if the
+    block fails. Lost cached blocks are recomputed from lineage.
+    """
+    df.persist(level)
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -30,7 +30,7 @@ from revscope.operators.parse import (
     split_fields,
 )
 from revscope.plans import pipelines
-from revscope.session import new_location
+from revscope.session import materialize, new_location
 from revscope.sources.csv_export import export_csv, read_csv_export
 from revscope.sources.lines import read_lines, table_path
 from revscope.sources.tables import VersionedTable, read_table
@@ -64,8 +64,9 @@ def dictionary(spark, data_dir) -> DataFrame:
 
 
 def corrections_for(spark, data_dir, rows: DataFrame, text_col: str = "review") -> DataFrame:
-    """Spelling fixes for every distinct token of ``rows``' texts."""
-    return text.spelling_corrections(text.text_tokens(rows, text_col), dictionary(spark, data_dir))
+    """Spelling fixes for every distinct token of ``rows``' texts, computed once."""
+    return materialize(
+        text.spelling_corrections(text.text_tokens(rows, text_col), dictionary(spark, data_dir)))
 
 
 def labelled_core(spark, data_dir) -> DataFrame:
@@ -241,7 +242,7 @@ def _model(spark, data_dir, *line_sets):
     for ls in line_sets:
         t = text.text_tokens(parse_reviews(ls, CORE))
         tokens = t if tokens is None else tokens.unionByName(t)
-    fixes = text.spelling_corrections(tokens, dictionary(spark, data_dir))
+    fixes = materialize(text.spelling_corrections(tokens, dictionary(spark, data_dir)))
     return fixes, lexicon(spark, data_dir)
 
 
@@ -286,7 +287,7 @@ def review_table_csv_export(spark, data_dir):
 def sentiment_preview(spark, data_dir):
     base = lines(spark, data_dir)
     rows = drop_incomplete(parse_reviews(base, TEXT))
-    fixes = text.spelling_corrections(text.text_tokens(rows), dictionary(spark, data_dir))
+    fixes = corrections_for(spark, data_dir, rows)
     return sentiment.first_sentence_labels(rows, fixes, lexicon(spark, data_dir))
 
 
@@ -465,7 +466,7 @@ def naive_bayes_weights(spark, data_dir):
 
 def _learned(spark, data_dir):
     rows = core_rows(spark, data_dir)
-    model = learn.naive_bayes_weights(rows.where(~_held_out(F.col("review_id"))))
+    model = materialize(learn.naive_bayes_weights(rows.where(~_held_out(F.col("review_id")))))
     return learn.learned_labels(rows.where(_held_out(F.col("review_id"))), model)
 
 
@@ -490,7 +491,7 @@ def held_out_accuracy_by_app(spark, data_dir):
 def lexicon_vs_learned_agreement(spark, data_dir):
     rows = core_rows(spark, data_dir)
     held = rows.where(_held_out(F.col("review_id")))
-    model = learn.naive_bayes_weights(rows.where(~_held_out(F.col("review_id"))))
+    model = materialize(learn.naive_bayes_weights(rows.where(~_held_out(F.col("review_id")))))
     learned = learn.learned_labels(held, model)
     both = sentiment.first_sentence_labels(
         learned, corrections_for(spark, data_dir, held), lexicon(spark, data_dir),

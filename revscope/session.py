@@ -33,3 +33,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, unused location for a job's output below the shared folder."""
     return f"{shared_dir(spark)}/revscope/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage (reliable checkpoint, shared folder).
+
+    Used for small derived tables read by several later steps, such as a learned
+    model or a table of spelling fixes, so they are not recomputed per consumer.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)

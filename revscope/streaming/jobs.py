@@ -26,7 +26,7 @@ from revscope.operators.parse import CORE, FULL, parse_reviews
 from revscope.operators.sentiment import first_sentence_labels, prepare_lexicon
 from revscope.operators.text import spelling_corrections, text_tokens
 from revscope.plans import pipelines
-from revscope.session import new_location
+from revscope.session import materialize, new_location
 from revscope.sources.lines import table_path
 from revscope.sources.tables import VersionedTable, read_table
 
@@ -118,7 +118,7 @@ def labelled_appends(spark: SparkSession, source: str, table: str, checkpoint: s
     weights = prepare_lexicon(lexicon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fixes = spelling_corrections(text_tokens(batch), dictionary)
+        fixes = materialize(spelling_corrections(text_tokens(batch), dictionary))
         labelled = first_sentence_labels(batch, fixes, weights).select(
             "index", "review_id", "review", "predicted_sentiment")
         VersionedTable(spark, table).commit(labelled, "append", txn=f"labels:{batch_id}",

@@ -24,3 +24,17 @@ def test_broadcast_option(spark, data_dir):
     rows = parse_reviews(spark.read.parquet(f"{data_dir('sf0.001')}/review_lines.parquet"), "core")
     p = plan(attach_approval(rows, approval(rows), broadcast=True))
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
+
+
+def test_preview_query_and_cache(spark):
+    from pyspark.sql import functions as F
+
+    from revscope.operators.access import cached, preview, query
+
+    df = spark.range(100).withColumn("k", F.col("id") % 7)
+    page = preview(df, 5, order_by=[F.col("k").desc(), F.col("id")], pos_col="pos").collect()
+    assert [r.pos for r in page] == [1, 2, 3, 4, 5] and all(r.k == 6 for r in page)
+    assert query(spark, "SELECT count(*) AS n FROM t WHERE k = 0", t=df).first().n == 15
+    with cached(df) as c:
+        assert c.is_cached and c.count() == 100
+    assert not df.is_cached
