@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from revscope.functions.lenient import bool_value
 from revscope.functions.text import TOKEN_PATTERN, first_sentence, negated_terms, tokens_of
 from revscope.operators.sentiment import label_of
+from revscope.session import broadcast_if_small
 
 SCALE = 1_000_000  # weights are integer millionths
 
@@ -76,7 +77,7 @@ def learned_labels(rows: DataFrame, model: DataFrame, text_col: str = "review")
 
     Each distinct term sequence is scored once and joined back.
     """
-    weights = model.where(F.col("term").isNotNull())
+    weights = broadcast_if_small(model.where(F.col("term").isNotNull()))
     bias = model.where(F.col("term").isNull()).agg(F.sum("weight")).scalar()
     keyed = with_first_sentence_terms(rows, text_col, "_terms")
     keyed = keyed.withColumn("_tkey", F.array_join(F.col("_terms"), " ")).drop("_terms")

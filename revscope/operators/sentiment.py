@@ -8,7 +8,8 @@ when it has no sentence.
 Scores depend only on a sentence's token sequence, so each distinct sequence is
 scored once and the result joined back to the rows. The scoring joins (token to
 correction, term to weight) run against tables bounded by the vocabulary and the
-word list, which adaptive execution broadcasts when they are small.
+word list; each is broadcast after a check that its row count is under a bound
+(:func:`revscope.session.broadcast_if_small`) and joined by shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.text import first_sentence, lower_chars, sentences_of, tokens_of
 from revscope.operators.text import review_sentences, sentence_terms
+from revscope.session import broadcast_if_small
 
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 
@@ -52,6 +54,8 @@ def score_keys(keys: DataFrame, corrections: DataFrame, weights: DataFrame,
     ``weights`` is ``(term, weight)``; unknown terms weigh 0. ``bias`` is added.
     """
     distinct_keys = keys.select("tkey").where(F.col("tkey").isNotNull()).distinct()
+    corrections = broadcast_if_small(corrections)
+    weights = broadcast_if_small(weights)
     terms = sentence_terms(distinct_keys.withColumnRenamed("tkey", "sentence")
                            .withColumn("tkey", F.col("sentence")),
                            corrections, keep=("tkey",))

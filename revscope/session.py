@@ -44,3 +44,19 @@ def materialize(df):
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     return df.checkpoint(eager=True)
+
+
+BROADCAST_MAX_ROWS = 2_000_000  # row bound under which a lookup table is broadcast
+
+
+def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """Broadcast-hint ``df`` when it has at most ``max_rows`` rows, else leave it.
+
+    The row count is checked with an action that stops after ``max_rows + 1``
+    rows, so call it on small materialised tables (models, dictionaries, fixes).
+    Above the bound the join stays a shuffle join, which scales with the data.
+    """
+    from pyspark.sql import functions as F
+
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
