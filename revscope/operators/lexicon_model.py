@@ -1,0 +1,176 @@
+"""Sentiment labelling as a per-row expression: no shuffle, no join.
+
+A review's label depends on its first sentence's tokens only through the terms
+that carry a weight. When the word list is small, the whole model (word list plus
+spelling dictionary) compiles into a few hash-set membership tests evaluated
+inside the row projection:
+
+* relevant words R: every weighted plain term, the base word of every weighted
+  ``not_`` term, and the negators;
+* a token can only turn *into* a relevant word by spelling correction if it is
+  one edit away from it, so the candidate tokens are the one-edit neighbours of R
+  (letters and digits, 4 to 20 characters) plus R itself; their corrections are
+  computed once with the distributed corrector, and only those ending in R (or
+  starting in R) are kept. The number of candidates is bounded by the word-list
+  size times (36 * 2 * 21 + 20), independent of the data;
+* each token then maps to its relevant corrected form or to nothing, each term
+  to its weight, with ``IN`` tests that the optimizer turns into hash sets.
+
+The compiled sets are embedded in the plan as literals, so they travel once per
+stage with the task binary. Beyond the bounds, :func:`compile_labeller` returns
+None and callers fall back to the join plan in :mod:`revscope.operators.sentiment`.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from revscope.functions.text import NEGATION_PREFIX, NEGATORS, first_sentence, tokens_of
+from revscope.operators.sentiment import label_of
+from revscope.operators.text import MAX_CORRECTABLE, MIN_CORRECTABLE, spelling_corrections
+
+ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789"  # characters of ASCII lower-case tokens
+MAX_TERMS = 2_000  # weighted terms the compiled form accepts
+MAX_KEYS = 500_000  # compiled token keys the compiled form accepts
+
+
+def _sql_str(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _in_list(values) -> str:
+    return ", ".join(_sql_str(v) for v in sorted(values))
+
+
+def neighbours(words: DataFrame) -> DataFrame:
+    """Every string one edit (delete, replace, insert) from each word, over the
+    token alphabet, that has the form of a correctable token."""
+    w = F.col("word")
+    n = F.char_length(w)
+    letters = F.array(*[F.lit(c) for c in ALPHABET])
+    deletes = F.transform(F.sequence(F.lit(1), n),
+                          lambda i: F.concat(F.substring(w, F.lit(1), i - 1), F.substr(w, i + 1)))
+    replaces = F.flatten(F.transform(
+        F.sequence(F.lit(1), n),
+        lambda i: F.transform(letters, lambda c: F.concat(F.substring(w, F.lit(1), i - 1), c,
+                                                          F.substr(w, i + 1)))))
+    inserts = F.flatten(F.transform(
+        F.sequence(F.lit(0), n),
+        lambda i: F.transform(letters, lambda c: F.concat(F.substring(w, F.lit(1), i), c,
+                                                          F.substr(w, i + 1)))))
+    form = r"^[a-z0-9]{%d,%d}$" % (MIN_CORRECTABLE, MAX_CORRECTABLE)
+    return (words.select(F.explode(F.concat(deletes, replaces, inserts)).alias("token"))
+            .where(F.col("token").rlike(form)).distinct())
+
+
+class CompiledLabeller:
+    """Label expressions for a compiled word list and dictionary."""
+
+    def __init__(self, token_groups: dict, relevant: set, plain: dict, negated: dict):
+        self.token_groups = token_groups  # corrected relevant form (or None) -> raw tokens
+        self.relevant = relevant
+        self.plain = plain  # weight -> words scored when not negated
+        self.negated = negated  # weight -> words scored after a negator
+
+    def _map_sql(self, x: str) -> str:
+        keys = set(self.relevant)
+        branches = []
+        for value, toks in sorted(self.token_groups.items(), key=lambda kv: str(kv[0])):
+            keys |= toks
+            out = "CAST(NULL AS STRING)" if value is None else _sql_str(value)
+            branches.append(f"WHEN {x} IN ({_in_list(toks)}) THEN {out}")
+        branches.append(f"WHEN {x} IN ({_in_list(self.relevant)}) THEN {x}")
+        return (f"CASE WHEN {x} IN ({_in_list(keys)}) THEN CASE {' '.join(branches)} END "
+                f"ELSE CAST(NULL AS STRING) END")
+
+    @staticmethod
+    def _weight_sql(v: str, groups: dict) -> str:
+        if not groups:
+            return "CAST(0 AS BIGINT)"
+        branches = " ".join(f"WHEN {v} IN ({_in_list(ws)}) THEN CAST({w} AS BIGINT)"
+                            for w, ws in sorted(groups.items()))
+        return f"CASE {branches} ELSE CAST(0 AS BIGINT) END"
+
+    def mapped(self, tokens: str) -> Column:
+        """Each token replaced by its relevant corrected form, or NULL."""
+        return F.expr(f"transform({tokens}, x -> {self._map_sql('x')})")
+
+    def score(self, mapped: str) -> Column:
+        """Sum of term weights over an array column made by :meth:`mapped`."""
+        neg = ", ".join(_sql_str(n) for n in NEGATORS)
+        per_token = (
+            f"transform({mapped}, (v, i) -> CASE WHEN v IS NULL THEN CAST(0 AS BIGINT) "
+            f"WHEN i > 0 AND {mapped}[i - 1] IN ({neg}) THEN {self._weight_sql('v', self.negated)} "
+            f"ELSE {self._weight_sql('v', self.plain)} END)")
+        return F.expr(f"aggregate({per_token}, CAST(0 AS BIGINT), (acc, w) -> acc + w)")
+
+    def label(self, rows: DataFrame, text_col: str = "review",
+              label_col: str = "predicted_sentiment") -> DataFrame:
+        """Append the first-sentence label; a narrow projection, row count kept."""
+        toks = rows.withColumn("_lm_tokens", tokens_of(first_sentence(F.col(text_col))))
+        mapped = toks.withColumn("_lm_mapped", self.mapped("_lm_tokens"))
+        scored = mapped.withColumn("_lm_score", F.when(F.col("_lm_tokens").isNotNull(),
+                                                       self.score("_lm_mapped")))
+        return scored.select(*rows.columns, label_of(F.col("_lm_score")).alias(label_col))
+
+
+def compile_labeller(weights: DataFrame, dictionary: DataFrame | None) -> CompiledLabeller | None:
+    """Compile a prepared word list (``term``, ``weight``) and a dictionary.
+
+    Returns None when the word list or the compiled key set exceeds its bound.
+    """
+    spark = weights.sparkSession
+    weighted = weights.where(F.col("weight") != 0)
+    rows = weighted.limit(MAX_TERMS + 1).collect()
+    if len(rows) > MAX_TERMS:
+        return None
+    plain, negated = defaultdict(set), defaultdict(set)
+    for r in rows:
+        if r.term.startswith(NEGATION_PREFIX):
+            negated[int(r.weight)].add(r.term[len(NEGATION_PREFIX):])
+        else:
+            plain[int(r.weight)].add(r.term)
+    relevant = set(NEGATORS)
+    for groups in (plain, negated):
+        for ws in groups.values():
+            relevant |= ws
+    groups: dict = defaultdict(set)
+    if dictionary is not None:
+        rel = spark.createDataFrame([(w,) for w in sorted(relevant)], "word string")
+        words = dictionary.select("word").join(rel, on="word", how="left_semi")
+        candidates = neighbours(words).unionByName(rel.select(F.col("word").alias("token")))
+        fixes = spelling_corrections(candidates, dictionary)
+        rel_list = sorted(relevant)
+        kept = fixes.where(F.col("corrected").isin(*rel_list) | F.col("token").isin(*rel_list))
+        found = kept.limit(MAX_KEYS + 1).collect()
+        if len(found) > MAX_KEYS:
+            return None
+        for r in found:
+            groups[r.corrected if r.corrected in relevant else None].add(r.token)
+    return CompiledLabeller(dict(groups), relevant, dict(plain), dict(negated))
+
+
+def label_first_sentences(rows: DataFrame, weights: DataFrame, dictionary: DataFrame | None,
+                          text_col: str = "review",
+                          label_col: str = "predicted_sentiment") -> DataFrame:
+    """Append each row's first-sentence label (NULL when it has no sentence).
+
+    Uses the per-row compiled form when the word list is within its bounds;
+    otherwise corrects the rows' distinct tokens with a join plan and scores each
+    distinct token sequence once (:func:`first_sentence_labels`).
+    """
+    from revscope.operators.sentiment import first_sentence_labels
+    from revscope.operators.text import text_tokens
+    from revscope.session import materialize
+
+    compiled = compile_labeller(weights, dictionary)
+    if compiled is not None:
+        return compiled.label(rows, text_col, label_col)
+    if dictionary is None:
+        fixes = rows.sparkSession.createDataFrame([], "token string, corrected string")
+    else:
+        fixes = materialize(spelling_corrections(text_tokens(rows, text_col), dictionary))
+    return first_sentence_labels(rows, fixes, weights, text_col, label_col)

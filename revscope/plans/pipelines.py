@@ -23,7 +23,7 @@ from revscope.operators.approval import reviews_with_approval
 from revscope.operators.merge import merge_rows
 from revscope.operators.parse import CORE, FULL, TEXT, drop_incomplete, parse_reviews
 from revscope.operators.reports import epoch_day
-from revscope.operators.sentiment import first_sentence_labels
+from revscope.operators.lexicon_model import label_first_sentences
 from revscope.sources.csv_export import export_csv
 from revscope.sources.tables import VersionedTable, create_table
 
@@ -40,16 +40,16 @@ def full_approval_rows(lines: DataFrame) -> DataFrame:
     return reviews_with_approval(parse_reviews(lines, FULL))
 
 
-def enriched_rows(lines: DataFrame, corrections: DataFrame, weights: DataFrame) -> DataFrame:
+def enriched_rows(lines: DataFrame, weights: DataFrame, dictionary: DataFrame | None) -> DataFrame:
     """Core-profile rows with approval, complete rows only, plus ``predicted_sentiment``."""
     rows = drop_incomplete(reviews_with_approval(parse_reviews(lines, CORE)))
-    return first_sentence_labels(rows, corrections, weights)
+    return label_first_sentences(rows, weights, dictionary)
 
 
-def sentiment_rows(lines: DataFrame, corrections: DataFrame, weights: DataFrame) -> DataFrame:
+def sentiment_rows(lines: DataFrame, weights: DataFrame, dictionary: DataFrame | None) -> DataFrame:
     """Text-profile rows (index ignored), complete rows only, plus the label."""
     rows = drop_incomplete(parse_reviews(lines, TEXT))
-    return first_sentence_labels(rows, corrections, weights)
+    return label_first_sentences(rows, weights, dictionary)
 
 
 def upsert_table(spark: SparkSession, df: DataFrame, path: str, keys=("index",),
@@ -75,11 +75,11 @@ def store_full_approval(spark: SparkSession, lines: DataFrame, path: str,
     return upsert_table(spark, full_approval_rows(lines), path, txn=txn, **merge_options)
 
 
-def store_enriched(spark: SparkSession, lines: DataFrame, corrections: DataFrame,
-                   weights: DataFrame, path: str, csv_location: str | None = None,
+def store_enriched(spark: SparkSession, lines: DataFrame, weights: DataFrame,
+                   dictionary: DataFrame | None, path: str, csv_location: str | None = None,
                    txn: str | None = None, **merge_options) -> dict:
     """Store (create or merge) enriched rows, then export the stored table as CSV."""
-    record = upsert_table(spark, enriched_rows(lines, corrections, weights), path,
+    record = upsert_table(spark, enriched_rows(lines, weights, dictionary), path,
                           txn=txn, **merge_options)
     if csv_location is not None:
         stored = VersionedTable(spark, path).read(record["version"])

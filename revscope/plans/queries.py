@@ -17,6 +17,7 @@ from revscope.functions.lenient import bool_value, double_value, int_value
 from revscope.functions.text import first_sentence
 from revscope.operators import approval as appr
 from revscope.operators import learn, reports, sentiment, text
+from revscope.operators.lexicon_model import label_first_sentences
 from revscope.operators.merge import merge_rows
 from revscope.operators.parse import (
     CORE,
@@ -70,9 +71,8 @@ def corrections_for(spark, data_dir, rows: DataFrame, text_col: str = "review")
 
 
 def labelled_core(spark, data_dir) -> DataFrame:
-    rows = core_rows(spark, data_dir)
-    return sentiment.first_sentence_labels(
-        rows, corrections_for(spark, data_dir, rows), lexicon(spark, data_dir))
+    return label_first_sentences(core_rows(spark, data_dir), lexicon(spark, data_dir),
+                                 dictionary(spark, data_dir))
 
 
 # -- parsing -----------------------------------------------------------------
@@ -236,21 +236,10 @@ def daily_batch_replay(spark, data_dir):
     return read_table(spark, location)
 
 
-def _model(spark, data_dir, *line_sets):
-    """Spelling fixes for the tokens of the given dumps, and the word list."""
-    tokens = None
-    for ls in line_sets:
-        t = text.text_tokens(parse_reviews(ls, CORE))
-        tokens = t if tokens is None else tokens.unionByName(t)
-    fixes = materialize(text.spelling_corrections(tokens, dictionary(spark, data_dir)))
-    return fixes, lexicon(spark, data_dir)
-
-
 def _enriched_table(spark, data_dir, csv_location=None):
     location = new_location(spark, "enriched_review_table")
-    base = lines(spark, data_dir)
-    fixes, weights = _model(spark, data_dir, base)
-    pipelines.store_enriched(spark, base, fixes, weights, location, csv_location)
+    pipelines.store_enriched(spark, lines(spark, data_dir), lexicon(spark, data_dir),
+                             dictionary(spark, data_dir), location, csv_location)
     return location
 
 
@@ -261,9 +250,8 @@ def enriched_review_table(spark, data_dir):
 
 def _enriched_update(spark, data_dir, csv_location=None, **merge_options):
     location = _enriched_table(spark, data_dir, csv_location)
-    later = update_lines(spark, data_dir)
-    fixes, weights = _model(spark, data_dir, later)
-    pipelines.store_enriched(spark, later, fixes, weights, location, csv_location, **merge_options)
+    pipelines.store_enriched(spark, update_lines(spark, data_dir), lexicon(spark, data_dir),
+                             dictionary(spark, data_dir), location, csv_location, **merge_options)
     return location
 
 
@@ -285,10 +273,8 @@ def review_table_csv_export(spark, data_dir):
 
 
 def sentiment_preview(spark, data_dir):
-    base = lines(spark, data_dir)
-    rows = drop_incomplete(parse_reviews(base, TEXT))
-    fixes = corrections_for(spark, data_dir, rows)
-    return sentiment.first_sentence_labels(rows, fixes, lexicon(spark, data_dir))
+    return pipelines.sentiment_rows(lines(spark, data_dir), lexicon(spark, data_dir),
+                                    dictionary(spark, data_dir))
 
 
 # -- reports -----------------------------------------------------------------
@@ -493,9 +479,8 @@ def lexicon_vs_learned_agreement(spark, data_dir):
     held = rows.where(_held_out(F.col("review_id")))
     model = materialize(learn.naive_bayes_weights(rows.where(~_held_out(F.col("review_id")))))
     learned = learn.learned_labels(held, model)
-    both = sentiment.first_sentence_labels(
-        learned, corrections_for(spark, data_dir, held), lexicon(spark, data_dir),
-        label_col="lexicon_label")
+    both = label_first_sentences(learned, lexicon(spark, data_dir), dictionary(spark, data_dir),
+                                 label_col="lexicon_label")
     return both.groupBy("lexicon_label", F.col("predicted").alias("learned_label")).agg(
         F.count(F.lit(1)).alias("reviews"))
 

@@ -23,10 +23,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from revscope.functions.lenient import bool_value, long_value
 from revscope.operators.approval import percentage
 from revscope.operators.parse import CORE, FULL, parse_reviews
-from revscope.operators.sentiment import first_sentence_labels, prepare_lexicon
-from revscope.operators.text import spelling_corrections, text_tokens
+from revscope.operators.lexicon_model import compile_labeller, label_first_sentences
+from revscope.operators.sentiment import prepare_lexicon
 from revscope.plans import pipelines
-from revscope.session import materialize, new_location
+from revscope.session import new_location
 from revscope.sources.lines import table_path
 from revscope.sources.tables import VersionedTable, read_table
 
@@ -113,20 +113,39 @@ def daily_volume(spark: SparkSession, source: str, table: str, checkpoint: str,
 def labelled_appends(spark: SparkSession, source: str, table: str, checkpoint: str,
                      dictionary: DataFrame, lexicon: DataFrame,
                      max_files: int | None = None, pattern: str | None = None) -> None:
-    """Label each arriving core-profile review and append it to ``table``."""
+    """Label each arriving core-profile review and append it to ``table``.
+
+    With a word list within the compiled bounds the label is a per-row
+    expression, so the stream is a plain projection into the file sink. Otherwise
+    each micro-batch is labelled with the join plan and appended to a versioned
+    table under the batch id, once.
+    """
     rows = parse_reviews(line_stream(spark, source, max_files, pattern), CORE)
     weights = prepare_lexicon(lexicon)
+    compiled = compile_labeller(weights, dictionary)
+    cols = ["index", "review_id", "review", "predicted_sentiment"]
+    if compiled is not None:
+        out = compiled.label(rows).select(*cols)
+        _run(out.writeStream.format("parquet").option("path", f"{table}/rows")
+             .outputMode("append"), checkpoint)
+        return
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fixes = materialize(spelling_corrections(text_tokens(batch), dictionary))
-        labelled = first_sentence_labels(batch, fixes, weights).select(
-            "index", "review_id", "review", "predicted_sentiment")
+        labelled = label_first_sentences(batch, weights, dictionary).select(*cols)
         VersionedTable(spark, table).commit(labelled, "append", txn=f"labels:{batch_id}",
                                             append=True)
 
     _run(rows.writeStream.foreachBatch(handle), checkpoint)
 
 
+def read_labelled(spark: SparkSession, table: str) -> DataFrame:
+    """Rows written by :func:`labelled_appends`, whichever sink it used."""
+    store = VersionedTable(spark, table)
+    if store.exists():
+        return store.read()
+    return spark.read.parquet(f"{table}/rows")
+
+
 def continuous_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
                       max_files: int | None = None, pattern: str | None = None) -> None:
     """Merge each micro-batch of later lines into the keyed review table on ``index``."""
@@ -175,7 +194,7 @@ def streaming_sentiment_labels(spark, data_dir):
                      spark.read.parquet(table_path(data_dir, "spelling_dictionary")),
                      spark.read.parquet(table_path(data_dir, "sentiment_lexicon")),
                      pattern=DUMP)
-    return read_table(spark, f"{out}/table")
+    return read_labelled(spark, f"{out}/table")
 
 
 def streaming_upsert(spark, data_dir):

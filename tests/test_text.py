@@ -62,3 +62,24 @@ def test_labels(spark):
     scores = {(r["index"], r.sentence_no): r.score for r in
               sentence_scores(rows.withColumn("review_id", F.col("index")), fixes, weights).collect()}
     assert scores[("0", 1)] == -1 and scores[("1", 0)] == -1
+
+
+def test_compiled_labeller_equals_join_plan(spark):
+    from revscope.operators.lexicon_model import compile_labeller
+
+    weights, dictionary = model(spark)
+    dictionary = dictionary.unionByName(spark.createDataFrame(
+        [("never", 3), ("not", 9), ("bad", 4), ("fun", 2)], "word string, freq bigint"))
+    # made-up reviews: typos that correct into and out of weighted words and negators
+    reviews = ["Nott good at all", "nevr bad", "Goood. bad", "gamee goid", "no gooood", "BAD",
+               "nott nott good", "", "?!", "Très bien, good", "not bads", "badd funn"]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(reviews)],
+                                 "index string, review string")
+    toks = rows.select(F.explode(tokens_of(F.col("review"))).alias("token"))
+    fixes = spelling_corrections(toks, dictionary)
+    want = {r["index"]: r.predicted_sentiment
+            for r in first_sentence_labels(rows, fixes, weights).collect()}
+    compiled = compile_labeller(weights, dictionary)
+    got = {r["index"]: r.predicted_sentiment for r in compiled.label(rows).collect()}
+    assert got == want
+    assert got["0"] == "negative" and got["1"] is not None
