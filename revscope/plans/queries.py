@@ -103,6 +103,12 @@ def rejected_lines_report(spark, data_dir):
     return read_table(spark, location)
 
 
+def rejected_lines_by_cause(spark, data_dir):
+    """Rejected dump lines counted by first failing position and number of fields."""
+    return rejected_lines(lines(spark, data_dir), FULL).groupBy(
+        "first_bad_position", "n_fields").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def parse_profile_summary(spark, data_dir):
     return profile_summary(lines(spark, data_dir))
 
@@ -165,6 +171,29 @@ def approval_by_month(spark, data_dir):
         rows, ["app_id", reports.epoch_month(F.col("timestamp_created")).alias("month")])
 
 
+def approval_by_early_access(spark, data_dir):
+    """Approval per game split by whether the review was written during early access."""
+    rows = full_rows(spark, data_dir)
+    return reports.grouped_approval(rows, [
+        "app_id",
+        bool_value(F.col("written_during_early_access")).alias("written_during_early_access"),
+    ])
+
+
+def language_share_by_app(spark, data_dir):
+    """Per game and language: reviews and the language's share of the game's reviews.
+
+    Per-game totals come from a second aggregate joined back by game, not from
+    a window over the game, so a popular game is never one task.
+    """
+    rows = core_rows(spark, data_dir)
+    per_lang = rows.groupBy("app_id", "language").agg(F.count(F.lit(1)).alias("reviews"))
+    totals = per_lang.groupBy("app_id").agg(F.sum("reviews").alias("_total"))
+    return per_lang.join(totals, on="app_id").select(
+        "app_id", "language", "reviews",
+        (F.col("reviews") / F.col("_total") * 100).alias("share_pct"))
+
+
 def top_apps_by_approval(spark, data_dir, k: int = 10):
     a = approval_by_app(spark, data_dir).withColumn(
         "reviews", F.col("recommended_count") + F.col("not_recommended_count"))
@@ -424,6 +453,20 @@ def sentiment_by_language(spark, data_dir):
         F.count(F.lit(1)).alias("reviews"))
 
 
+def sentiment_share_by_month(spark, data_dir):
+    """Per game and UTC month of writing: reviews, positive and negative first-sentence
+    labels, and the positive share in percent."""
+    rows = label_first_sentences(full_rows(spark, data_dir), lexicon(spark, data_dir),
+                                 dictionary(spark, data_dir))
+    lab = F.col("predicted_sentiment")
+    out = rows.groupBy("app_id", reports.epoch_month(F.col("timestamp_created")).alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(lab == "positive").alias("positive"),
+        F.count_if(lab == "negative").alias("negative"),
+    )
+    return out.withColumn("positive_pct", F.col("positive") / F.col("reviews") * 100)
+
+
 def top_terms_by_app(spark, data_dir, k: int = 10):
     toks = text.text_tokens(core_rows(spark, data_dir), keep=("app_id",))
     counts = toks.groupBy("app_id", "token").agg(F.count(F.lit(1)).alias("occurrences"))

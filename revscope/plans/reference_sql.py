@@ -383,7 +383,42 @@ APPROVAL_CHANGE_AFTER_UPDATE = (
     f"{_app_counts(FULL_APPROVAL_TABLE, 'before')} FULL OUTER JOIN "
     f"{_app_counts(FULL_APPROVAL_TABLE_UPDATE, 'after')} USING (app_id)")
 
+APPROVAL_BY_EARLY_ACCESS = _approval(
+    FULL_ROWS, f"app_id, {_bool('written_during_early_access')} AS written_during_early_access")
+LANGUAGE_SHARE_BY_APP = (
+    f"SELECT app_id, language, count(*) AS reviews, count(*) / sum(count(*)) OVER "
+    f"(PARTITION BY app_id) * 100 AS share_pct FROM {CORE_ROWS} GROUP BY app_id, language")
+REJECTED_LINES_BY_CAUSE = (
+    f"SELECT first_bad_position, n_fields, count(*) AS lines FROM ({REJECTED_LINES_REPORT}) "
+    f"GROUP BY ALL")
+_FULL_IDS = f"(SELECT row_number() OVER () AS rid, * FROM {FULL_ROWS})"
+_FULL_SENTS = (
+    f"(SELECT rid, unnest(sl) AS sentence, CAST(generate_subscripts(sl, 1) - 1 AS INTEGER) "
+    f"AS sentence_no FROM (SELECT *, {_SENTS} AS sl FROM {_FULL_IDS}))")
+_FULL_TOKENS = (
+    f"(SELECT rid, sentence_no, unnest(tl) AS token, CAST(generate_subscripts(tl, 1) - 1 AS "
+    f"INTEGER) AS token_no FROM (SELECT *, {_TOKS} AS tl FROM {_FULL_SENTS} WHERE sentence_no = 0))")
+_FULL_FIXES = _FIXES.replace(TOKENS, _FULL_TOKENS)
+_FULL_TERMS = (
+    f"(SELECT *, CASE WHEN lag(ctok) OVER (PARTITION BY rid ORDER BY token_no) "
+    f"IN ('not', 'no', 'never') THEN 'not_' || ctok ELSE ctok END AS term FROM "
+    f"(SELECT t.*, coalesce(f.corrected, t.token) AS ctok FROM {_FULL_TOKENS} t "
+    f"LEFT JOIN {_FULL_FIXES} f USING (token)))")
+_FULL_FIRST = (
+    f"(SELECT r.*, {_LABEL} AS predicted_sentiment FROM {_FULL_IDS} r LEFT JOIN "
+    f"(SELECT rid, sum(coalesce(l.weight, 0)) AS score FROM {_FULL_TERMS} x LEFT JOIN {_LEXICON} l "
+    f"USING (term) GROUP BY rid) c USING (rid))")
+SENTIMENT_SHARE_BY_MONTH = (
+    f"SELECT app_id, {_MONTH} AS month, count(*) AS reviews, count(*) FILTER (WHERE "
+    f"predicted_sentiment = 'positive') AS positive, count(*) FILTER (WHERE predicted_sentiment "
+    f"= 'negative') AS negative, positive / count(*) * 100 AS positive_pct FROM {_FULL_FIRST} "
+    f"GROUP BY 1, 2")
+
 REFERENCE_SQL = {
+    "approval_by_early_access": APPROVAL_BY_EARLY_ACCESS,
+    "language_share_by_app": LANGUAGE_SHARE_BY_APP,
+    "rejected_lines_by_cause": REJECTED_LINES_BY_CAUSE,
+    "sentiment_share_by_month": SENTIMENT_SHARE_BY_MONTH,
     "vote_counts_by_app": VOTE_COUNTS_BY_APP,
     "approval_by_app": APPROVAL_BY_APP,
     "approval_by_app_full": APPROVAL_BY_APP_FULL,
