@@ -18,9 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^\s*([+-]?)(?:(\d+)(?:\.\d*)?|\.\d*)\s*$"
+INT_PATTERN = r"^\s*(?<s>[+-]?)(?:(?<d>\d+)(?:\.\d*)?|\.\d*)\s*$"
+INT_REWRITE = "${s}0${d}"  # sign, a guard zero, the integer digits
 TRUE_PATTERN = r"(?i)^\s*(true|t|yes|y|1)\s*$"
 FALSE_PATTERN = r"(?i)^\s*(false|f|no|n|0)\s*$"
+BOOL_PATTERN = r"(?i)^\s*(true|t|yes|y|1|false|f|no|n|0)\s*$"
 DOUBLE_PATTERN = (
     r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?[df]?|nan|inf|infinity)\s*$"
 )
@@ -31,16 +33,15 @@ def _col(c) -> Column:
 
 
 def _integer_text(c) -> Column:
-    """Sign and integer digits of a lenient int, or NULL when the text is no int."""
+    """Sign and integer digits of a lenient int, or NULL when the text is no int.
+
+    One regex pass: a matching text is rewritten to sign + "0" + digits, which
+    never equals the original (the original's digit run cannot start with the
+    inserted zero), and a text that does not match comes back unchanged.
+    """
     c = _col(c)
-    return F.when(
-        c.rlike(INT_PATTERN),
-        F.concat(
-            F.regexp_extract(c, INT_PATTERN, 1),
-            F.lit("0"),
-            F.regexp_extract(c, INT_PATTERN, 2),
-        ),
-    )
+    rewritten = F.regexp_replace(c, INT_PATTERN, INT_REWRITE)
+    return F.when(rewritten != c, rewritten)
 
 
 def int_value(c) -> Column:
@@ -66,8 +67,7 @@ def bool_value(c) -> Column:
 
 
 def bool_valid(c) -> Column:
-    c = _col(c)
-    return c.rlike(TRUE_PATTERN) | c.rlike(FALSE_PATTERN)
+    return _col(c).rlike(BOOL_PATTERN)
 
 
 def double_valid(c) -> Column:
