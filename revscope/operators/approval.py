@@ -62,8 +62,14 @@ def reviews_with_approval(df: DataFrame, key: str = "app_id", flag: str = "recom
 def collect_votes(df: DataFrame, key: str = "app_id", flag: str = "recommended") -> DataFrame:
     """Per key, the sorted list of every flag text (``recommended_values``).
 
-    The list grows with the key's row count: keep it to reports on bounded keys.
+    Rows are first counted per (key, flag text) with a partial aggregate, so the
+    shuffle and the per-key buffers hold one entry per distinct text; the list is
+    expanded from those counts only when the output row is built. The output row
+    itself still grows with the key's row count.
     """
-    return df.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.col(flag))).alias("recommended_values")
-    )
+    counts = df.groupBy(key, F.col(flag).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = counts.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("_v", "_n"))).alias("_vc"))
+    expanded = F.flatten(F.transform(
+        F.col("_vc"), lambda x: F.array_repeat(x.getField("_v"), x.getField("_n").cast("int"))))
+    return per_key.select(key, expanded.alias("recommended_values"))
