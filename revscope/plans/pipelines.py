@@ -61,12 +61,13 @@ def upsert_table(spark: SparkSession, df: DataFrame, path: str, keys=("index",),
     cardinality violation fails the write and the current version stays.
     """
     table = VersionedTable(spark, path)
-    if txn is not None and table.has_txn(txn):
-        return next(r for r in table.commits() if r.get("txn") == txn)
     latest = table.latest()
+    if txn is not None and table.has_txn(txn, latest):
+        return latest
     if latest is None:
         return create_table(spark, df, path, txn=txn)
-    merged = merge_rows(table.read(), df, keys, update_cols, insert_cols, update, insert)
+    target = spark.read.parquet(*[f"{table.path}/{d}" for d in latest["data"]])
+    merged = merge_rows(target, df, keys, update_cols, insert_cols, update, insert)
     return table.commit(merged, "merge", txn=txn, expected_version=latest["version"])
 
 

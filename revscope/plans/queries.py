@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revscope.functions.lenient import bool_value, double_value, int_value
-from revscope.functions.text import first_sentence
 from revscope.operators import approval as appr
 from revscope.operators import learn, reports, sentiment, text
 from revscope.operators.lexicon_model import label_first_sentences
-from revscope.operators.merge import merge_rows
 from revscope.operators.parse import (
     CORE,
     FULL,
@@ -32,7 +30,7 @@ from revscope.operators.parse import (
 )
 from revscope.plans import pipelines
 from revscope.session import materialize, new_location
-from revscope.sources.csv_export import export_csv, read_csv_export
+from revscope.sources.csv_export import read_csv_export
 from revscope.sources.lines import read_lines, table_path
 from revscope.sources.tables import VersionedTable, read_table
 

@@ -48,37 +48,43 @@ class VersionedTable:
         self._io = jvm.org.apache.commons.io.IOUtils
 
     # -- reading -----------------------------------------------------------
-    def commits(self) -> list[dict]:
-        """Commit records, oldest first."""
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending (from file names only)."""
         folder = self._Path(f"{self.path}/{COMMITS}")
         if not self._fs.exists(folder):
             return []
-        records = []
-        for status in self._fs.listStatus(folder):
-            name = status.getPath().getName()
-            if not name.endswith(".json"):
-                continue
-            stream = self._fs.open(status.getPath())
-            try:
-                records.append(json.loads(self._io.toString(stream, "UTF-8")))
-            finally:
-                stream.close()
-        return sorted(records, key=lambda r: r["version"])
+        names = (st.getPath().getName() for st in self._fs.listStatus(folder))
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json"))
+
+    def record(self, version: int) -> dict:
+        stream = self._fs.open(self._Path(f"{self.path}/{COMMITS}/{version:08d}.json"))
+        try:
+            return json.loads(self._io.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def commits(self) -> list[dict]:
+        """Commit records, oldest first."""
+        return [self.record(v) for v in self.versions()]
 
     def latest(self) -> dict | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        versions = self.versions()
+        return self.record(versions[-1]) if versions else None
 
     def exists(self) -> bool:
-        return self.latest() is not None
+        return bool(self.versions())
+
+    def has_txn(self, txn: str, latest: dict | None = None) -> bool:
+        """Whether a committed version carries ``txn`` (every record lists all
+        transaction ids committed up to it, so only the newest is read)."""
+        latest = self.latest() if latest is None else latest
+        return latest is not None and txn in latest.get("txns", [])
 
     def folders(self, version: int | None = None) -> list[str]:
         """Folders holding the data of the current (or the given) version."""
-        commits = self.commits()
-        if not commits:
+        record = self.latest() if version is None else self.record(version)
+        if record is None:
             raise FileNotFoundError(f"no committed table at {self.path}")
-        record = commits[-1] if version is None else next(
-            r for r in commits if r["version"] == version)
         return [f"{self.path}/{d}" for d in record["data"]]
 
     def location(self, version: int | None = None) -> str:
@@ -89,9 +95,6 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(*self.folders(version))
 
-    def has_txn(self, txn: str) -> bool:
-        return any(r.get("txn") == txn for r in self.commits())
-
     # -- writing -----------------------------------------------------------
     def commit(self, df: DataFrame, operation: str, txn: str | None = None,
                expected_version: int | None = None, fmt: str = "parquet",
@@ -104,11 +107,9 @@ class VersionedTable:
         writer committed since, the commit fails instead of losing its work.
         ``fmt``, ``options`` and ``partition_by`` choose the snapshot's file layout.
         """
-        if txn is not None:
-            done = next((r for r in self.commits() if r.get("txn") == txn), None)
-            if done is not None:
-                return done
         latest = self.latest()
+        if txn is not None and self.has_txn(txn, latest):
+            return latest
         current = latest["version"] if latest else 0
         if expected_version is not None and expected_version != current:
             raise RuntimeError(
@@ -120,8 +121,9 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{self.path}/{data}")
         folders = (latest["data"] if (append and latest) else []) + [data]
+        txns = (latest.get("txns", []) if latest else []) + ([txn] if txn is not None else [])
         record = {"version": version, "data": folders, "operation": operation, "txn": txn,
-                  "format": fmt}
+                  "txns": txns, "format": fmt}
         target = self._Path(f"{self.path}/{COMMITS}/{version:08d}.json")
         out = self._fs.create(target, False)  # exclusive: fails if the version is taken
         try:
@@ -143,9 +145,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def create_table(spark: SparkSession, df: DataFrame, path: str, txn: str | None = None) -> dict:
     """Store ``df`` as a new table; fail if a table already exists at ``path``."""
     table = VersionedTable(spark, path)
-    if txn is not None and table.has_txn(txn):
-        return next(r for r in table.commits() if r.get("txn") == txn)
-    if table.exists():
+    latest = table.latest()
+    if txn is not None and table.has_txn(txn, latest):
+        return latest
+    if latest is not None:
         raise TableExistsError(f"a table already exists at {path}")
     return table.commit(df, "create", txn=txn, expected_version=0)
 

@@ -99,3 +99,32 @@ def test_rerun_with_the_same_transaction_is_a_no_op(spark, scratch):
     upsert_table(spark, src, path, txn="load-1")
     assert rows(read_table(spark, path)) == [("1", "b", "en")]
     assert VersionedTable(spark, path).latest()["version"] == 2
+
+
+def _line(index, app, review, updated, rec="True"):
+    return (f"{index},{app},G,{index},english,{review},1600000000,{updated},{rec},1,0,0.5,0,True,"
+            f"False,False,76561198000000001,1,1,1.0,0.0,1.0,1.0")
+
+
+def test_daily_replay_applies_days_in_order_and_resumes(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from revscope.plans.pipelines import full_approval_rows, replay_by_day, upsert_table
+
+    day = 86400
+    base = spark.createDataFrame([(_line(1, 10, "old", 1600000001),)], "value string")
+    later = spark.createDataFrame([
+        (_line(1, 10, "second", 1700000000 + day, "False"),),   # applied last
+        (_line(1, 10, "first", 1700000000),),                   # applied first
+        (_line(2, 11, "new", 1700000000),),
+    ], "value string")
+    path = f"{scratch}/t"
+    upsert_table(spark, full_approval_rows(base), path)
+    replay_by_day(spark, later, path, staging=f"{scratch}/stage", run_id="r1")
+    got = {r["index"]: (r.review, r.percentage_liked) for r in read_table(spark, path).collect()}
+    assert got == {"1": ("second", 0.0), "2": ("new", 100.0)}
+    versions = VersionedTable(spark, path).latest()["version"]
+    # a restarted replay with the same run id commits nothing new
+    replay_by_day(spark, later, path, staging=f"{scratch}/stage", run_id="r1")
+    assert VersionedTable(spark, path).latest()["version"] == versions
+    assert read_table(spark, path).where(F.col("index") == "1").count() == 1
