@@ -28,7 +28,14 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revscope.functions.text import NEGATION_PREFIX, NEGATORS, first_sentence, tokens_of
+from revscope.functions.text import (
+    NEGATION_PREFIX,
+    NEGATORS,
+    TOKEN_PATTERN,
+    first_sentence,
+    sentences_of,
+    tokens_of,
+)
 from revscope.operators.sentiment import label_of
 from revscope.operators.text import MAX_CORRECTABLE, MIN_CORRECTABLE, spelling_corrections
 
@@ -94,28 +101,65 @@ class CompiledLabeller:
                             for w, ws in sorted(groups.items()))
         return f"CASE {branches} ELSE CAST(0 AS BIGINT) END"
 
-    def mapped(self, tokens: str) -> Column:
-        """Each token replaced by its relevant corrected form, or NULL."""
-        return F.expr(f"transform({tokens}, x -> {self._map_sql('x')})")
-
-    def score(self, mapped: str) -> Column:
-        """Sum of term weights over an array column made by :meth:`mapped`."""
-        neg = ", ".join(_sql_str(n) for n in NEGATORS)
+    def _negating(self) -> set:
+        """Raw tokens whose relevant form is a negator."""
+        keys = set()
+        for toks in self.token_groups.values():
+            keys |= toks
+        out = {n for n in NEGATORS if n not in keys}
+        for n in NEGATORS:
+            out |= self.token_groups.get(n, set())
+        return out
+
+    def score_sql(self, tokens: str, var: str = "x") -> str:
+        """SQL summing term weights over an array of raw tokens.
+
+        Each token's weight needs its own relevant form and whether the raw token
+        before it maps to a negator; the latter is one set test on the raw token.
+        """
+        mapped = f"transform({tokens}, {var} -> {self._map_sql(var)})"
+        prev = (f"concat(array(CAST(NULL AS STRING)), "
+                f"slice({tokens}, 1, greatest(size({tokens}) - 1, 0)))")
         per_token = (
-            f"transform({mapped}, (v, i) -> CASE WHEN v IS NULL THEN CAST(0 AS BIGINT) "
-            f"WHEN i > 0 AND {mapped}[i - 1] IN ({neg}) THEN {self._weight_sql('v', self.negated)} "
-            f"ELSE {self._weight_sql('v', self.plain)} END)")
-        return F.expr(f"aggregate({per_token}, CAST(0 AS BIGINT), (acc, w) -> acc + w)")
+            f"zip_with({mapped}, {prev}, ({var}v, {var}p) -> CASE WHEN {var}v IS NULL THEN "
+            f"CAST(0 AS BIGINT) WHEN {var}p IN ({_in_list(self._negating())}) THEN "
+            f"{self._weight_sql(var + 'v', self.negated)} "
+            f"ELSE {self._weight_sql(var + 'v', self.plain)} END)")
+        return f"aggregate({per_token}, CAST(0 AS BIGINT), ({var}a, {var}w) -> {var}a + {var}w)"
 
     def label(self, rows: DataFrame, text_col: str = "review",
               label_col: str = "predicted_sentiment") -> DataFrame:
         """Append the first-sentence label; a narrow projection, row count kept."""
         toks = rows.withColumn("_lm_tokens", tokens_of(first_sentence(F.col(text_col))))
-        mapped = toks.withColumn("_lm_mapped", self.mapped("_lm_tokens"))
-        scored = mapped.withColumn("_lm_score", F.when(F.col("_lm_tokens").isNotNull(),
-                                                       self.score("_lm_mapped")))
+        scored = toks.withColumn("_lm_score", F.when(F.col("_lm_tokens").isNotNull(),
+                                                     F.expr(self.score_sql("_lm_tokens"))))
         return scored.select(*rows.columns, label_of(F.col("_lm_score")).alias(label_col))
 
+    def sentence_scores(self, rows: DataFrame, text_col: str = "review",
+                        id_cols=("index", "review_id")) -> DataFrame:
+        """One row per sentence with its score and label; generators and projections only."""
+        sents = rows.select(*id_cols, F.posexplode(sentences_of(F.col(text_col)))
+                            .alias("sentence_no", "sentence"))
+        toks = sents.withColumn("_lm_tokens", tokens_of(F.col("sentence")))
+        score = F.expr(self.score_sql("_lm_tokens")).cast("bigint")
+        return toks.select(*id_cols, "sentence_no", score.alias("score")).select(
+            *id_cols, "sentence_no", "score", label_of(F.col("score")).alias("label"))
+
+    def overall(self, rows: DataFrame, text_col: str = "review",
+                id_cols=("index", "review_id")) -> DataFrame:
+        """Per row: summed sentence scores, sentence count and label, in one projection."""
+        tok_sql = (f"regexp_extract_all(lower(translate(s, 'İΣ', 'iσ')), "
+                   f"{_sql_str(TOKEN_PATTERN)}, 0)")
+        per_sentence = f"transform(_lm_sents, s -> {self.score_sql(tok_sql, 'y')})"
+        sents = rows.withColumn("_lm_sents", sentences_of(F.col(text_col)))
+        scored = sents.withColumn("_lm_scores", F.expr(per_sentence))
+        total = F.when(F.size("_lm_scores") > 0, F.aggregate(
+            "_lm_scores", F.lit(0).cast("bigint"), lambda a, b: a + b))
+        return scored.select(
+            *id_cols, total.alias("total_score"),
+            F.size("_lm_sents").cast("int").alias("n_sentences"),
+            label_of(total).alias("overall_sentiment"))
+
 
 def compile_labeller(weights: DataFrame, dictionary: DataFrame | None) -> CompiledLabeller | None:
     """Compile a prepared word list (``term``, ``weight``) and a dictionary.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from revscope.functions.lenient import bool_value, double_value, int_value
 from revscope.operators import approval as appr
 from revscope.operators import learn, reports, sentiment, text
-from revscope.operators.lexicon_model import label_first_sentences
+from revscope.operators.lexicon_model import compile_labeller, label_first_sentences
 from revscope.operators.parse import (
     CORE,
     FULL,
@@ -403,6 +403,9 @@ def spelling_corrections(spark, data_dir):
 
 def sentence_scores(spark, data_dir):
     rows = core_rows(spark, data_dir)
+    compiled = compile_labeller(lexicon(spark, data_dir), dictionary(spark, data_dir))
+    if compiled is not None:
+        return compiled.sentence_scores(rows)
     return sentiment.sentence_scores(rows, corrections_for(spark, data_dir, rows),
                                      lexicon(spark, data_dir))
 
@@ -414,6 +417,9 @@ def first_sentence_sentiment(spark, data_dir):
 
 def review_overall_sentiment(spark, data_dir):
     rows = core_rows(spark, data_dir)
+    compiled = compile_labeller(lexicon(spark, data_dir), dictionary(spark, data_dir))
+    if compiled is not None:
+        return compiled.overall(rows)
     return sentiment.overall_scores(rows, corrections_for(spark, data_dir, rows),
                                     lexicon(spark, data_dir))
 

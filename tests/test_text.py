@@ -83,3 +83,24 @@ def test_compiled_labeller_equals_join_plan(spark):
     got = {r["index"]: r.predicted_sentiment for r in compiled.label(rows).collect()}
     assert got == want
     assert got["0"] == "negative" and got["1"] is not None
+
+
+def test_compiled_sentence_and_review_scores_equal_join_plan(spark):
+    from revscope.operators.lexicon_model import compile_labeller
+    from revscope.operators.sentiment import overall_scores
+
+    weights, dictionary = model(spark)
+    dictionary = dictionary.unionByName(spark.createDataFrame(
+        [("never", 3), ("not", 9), ("bad", 4)], "word string, freq bigint"))
+    # made-up reviews with several sentences, negation at sentence starts and typos
+    reviews = ["Good. Not good. nott bad!", "great... never goid", "", "Bad bad. ?", "no. good"]
+    rows = spark.createDataFrame([(str(i), str(i), t) for i, t in enumerate(reviews)],
+                                 "index string, review_id string, review string")
+    toks = rows.select(F.explode(tokens_of(F.col("review"))).alias("token"))
+    fixes = spelling_corrections(toks, dictionary)
+    compiled = compile_labeller(weights, dictionary)
+    key = lambda r: tuple(str(v) for v in r)
+    assert sorted(map(tuple, compiled.sentence_scores(rows).collect()), key=key) == sorted(
+        map(tuple, sentence_scores(rows, fixes, weights).collect()), key=key)
+    assert sorted(map(tuple, compiled.overall(rows).collect()), key=key) == sorted(
+        map(tuple, overall_scores(rows, fixes, weights).collect()), key=key)
