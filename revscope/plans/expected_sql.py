@@ -1,11 +1,11 @@
-"""Reference SQL (DuckDB dialect) stating what the named queries return.
+"""Expected results of the named queries, stated as SQL (DuckDB dialect).
 
 Each constant is one self-contained statement over views named after the
 tables (``review_lines``, ``review_update_lines``, ``sentiment_lexicon``,
 ``spelling_dictionary``). They are written independently of the Spark plans:
 brute-force where the Spark job is clever (spelling candidates by scanning
 every dictionary word, negation by ``lag``), so that agreement means something.
-``REFERENCE_SQL`` maps query names to them.
+``EXPECTED_SQL`` maps query names to them.
 """
 
 from __future__ import annotations
@@ -414,7 +414,7 @@ SENTIMENT_SHARE_BY_MONTH = (
     f"= 'negative') AS negative, positive / count(*) * 100 AS positive_pct FROM {_FULL_FIRST} "
     f"GROUP BY 1, 2")
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "approval_by_early_access": APPROVAL_BY_EARLY_ACCESS,
     "language_share_by_app": LANGUAGE_SHARE_BY_APP,
     "rejected_lines_by_cause": REJECTED_LINES_BY_CAUSE,

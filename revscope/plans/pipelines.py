@@ -27,8 +27,8 @@ from revscope.operators.lexicon_model import label_first_sentences
 from revscope.sources.csv_export import export_csv
 from revscope.sources.tables import VersionedTable, create_table
 
-# Columns the original job wrote on update and on insert (it left out the key).
-REFERENCE_MERGE_COLUMNS = (
+# Twelve-column update and insert lists of tables written without the key column.
+TWELVE_MERGE_COLUMNS = (
     "app_id", "app_name", "review_id", "review", "recommended", "votes_helpful",
     "comment_count", "steam_purchase", "authorPlaytime_forever", "recommended_count",
     "not_recommended_count", "percentage_liked",

@@ -287,7 +287,7 @@ def enriched_review_table_update(spark, data_dir):
 
 
 def reference_column_merge(spark, data_dir):
-    cols = pipelines.REFERENCE_MERGE_COLUMNS
+    cols = pipelines.TWELVE_MERGE_COLUMNS
     return read_table(spark, _enriched_update(spark, data_dir, None,
                                               update_cols=cols, insert_cols=cols))
 

@@ -4,32 +4,32 @@ import pytest
 
 from oracle_compare import diff, duck, duck_rows, spark_rows
 from revscope.plans import queries as q
-from revscope.plans.reference_sql import REFERENCE_SQL
+from revscope.plans.expected_sql import EXPECTED_SQL
 
-FAST = sorted(REFERENCE_SQL)
+FAST = sorted(EXPECTED_SQL)
 
 
 @pytest.mark.parametrize("name", FAST)
-def test_matches_reference_sql_small(spark, data_dir, name):
+def test_matches_expected_sql_small(spark, data_dir, name):
     folder = data_dir("sf0.001")
     got = spark_rows(getattr(q, name)(spark, folder))
-    want = duck_rows(duck(folder), REFERENCE_SQL[name])
+    want = duck_rows(duck(folder), EXPECTED_SQL[name])
     assert diff(got, want) == ""
 
 
 @pytest.mark.parametrize("name", FAST)
-def test_matches_reference_sql_odd_rows(spark, data_dir, name):
+def test_matches_expected_sql_odd_rows(spark, data_dir, name):
     folder = data_dir("odd")
     got = spark_rows(getattr(q, name)(spark, folder))
-    want = duck_rows(duck(folder), REFERENCE_SQL[name])
+    want = duck_rows(duck(folder), EXPECTED_SQL[name])
     assert diff(got, want) == ""
 
 
 @pytest.mark.parametrize("name", ["approval_by_app", "parse_full_profile", "first_sentence_sentiment",
                                   "spelling_corrections", "full_approval_table_update",
                                   "naive_bayes_weights", "dump_changes"])
-def test_matches_reference_sql_larger(spark, data_dir, name):
+def test_matches_expected_sql_larger(spark, data_dir, name):
     folder = data_dir("sf0.01")
     got = spark_rows(getattr(q, name)(spark, folder))
-    want = duck_rows(duck(folder), REFERENCE_SQL[name])
+    want = duck_rows(duck(folder), EXPECTED_SQL[name])
     assert diff(got, want) == ""
