@@ -13,8 +13,14 @@ from revscope.sources.tables import read_table
 from revscope.streaming import jobs
 
 
+_CLOCK = [1_700_000_000]
+
+
 def write_file(path, values):
+    """Write one delivery; modification times increase so arrival order is fixed."""
     pq.write_table(pa.table({"value": pa.array(values, pa.string())}), path)
+    _CLOCK[0] += 10
+    os.utime(path, (_CLOCK[0], _CLOCK[0]))
 
 
 def deliver(spark, lines, folder, parts):
