@@ -54,7 +54,7 @@ def _in_list(values) -> str:
 
 def neighbours(words: DataFrame) -> DataFrame:
     """Every string one edit (delete, replace, insert) from each word, over the
-    token alphabet, that has the form of a correctable token."""
+    token alphabet, that has the form of a correctable token (repeats possible)."""
     w = F.col("word")
     n = F.char_length(w)
     letters = F.array(*[F.lit(c) for c in ALPHABET])
@@ -70,7 +70,7 @@ def neighbours(words: DataFrame) -> DataFrame:
                                                           F.substr(w, i + 1)))))
     form = r"^[a-z0-9]{%d,%d}$" % (MIN_CORRECTABLE, MAX_CORRECTABLE)
     return (words.select(F.explode(F.concat(deletes, replaces, inserts)).alias("token"))
-            .where(F.col("token").rlike(form)).distinct())
+            .where(F.col("token").rlike(form)))
 
 
 class CompiledLabeller:
@@ -183,11 +183,11 @@ def compile_labeller(weights: DataFrame, dictionary: DataFrame | None) -> Compil
             relevant |= ws
     groups: dict = defaultdict(set)
     if dictionary is not None:
-        rel = spark.createDataFrame([(w,) for w in sorted(relevant)], "word string")
-        words = dictionary.select("word").join(rel, on="word", how="left_semi")
-        candidates = neighbours(words).unionByName(rel.select(F.col("word").alias("token")))
-        fixes = spelling_corrections(candidates, dictionary)
         rel_list = sorted(relevant)
+        rel = spark.createDataFrame([(w,) for w in rel_list], "token string")
+        words = dictionary.select("word").where(F.col("word").isin(*rel_list))
+        candidates = neighbours(words).unionByName(rel)
+        fixes = spelling_corrections(candidates, dictionary)
         kept = fixes.where(F.col("corrected").isin(*rel_list) | F.col("token").isin(*rel_list))
         found = kept.limit(MAX_KEYS + 1).collect()
         if len(found) > MAX_KEYS:
