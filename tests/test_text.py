@@ -104,3 +104,19 @@ def test_compiled_sentence_and_review_scores_equal_join_plan(spark):
         map(tuple, sentence_scores(rows, fixes, weights).collect()), key=key)
     assert sorted(map(tuple, compiled.overall(rows).collect()), key=key) == sorted(
         map(tuple, overall_scores(rows, fixes, weights).collect()), key=key)
+
+
+def test_label_falls_back_to_join_plan_beyond_bounds(spark, monkeypatch):
+    from revscope.operators import lexicon_model
+    from revscope.operators.lexicon_model import compile_labeller, label_first_sentences
+
+    weights, dictionary = model(spark)
+    rows = spark.createDataFrame([("0", "Goood game. bad"), ("1", "not good"), ("2", "")],
+                                 "index string, review string")
+    small = {r["index"]: r.predicted_sentiment
+             for r in label_first_sentences(rows, weights, dictionary).collect()}
+    monkeypatch.setattr(lexicon_model, "MAX_TERMS", 1)
+    assert compile_labeller(weights, dictionary) is None
+    large = {r["index"]: r.predicted_sentiment
+             for r in label_first_sentences(rows, weights, dictionary).collect()}
+    assert small == large == {"0": "positive", "1": "negative", "2": None}
