@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import exact_dedup, licenses, packing, url_rules
+from revscope.llm import contamination, exact_dedup, language, licenses, packing, toxicity, url_rules, warc
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -25,6 +25,16 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """The document's fold, from a checksum of its id; null ids fall into none."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _with_fold(predictions: DataFrame, folds: int, held_out: int) -> DataFrame:
+    """Mark the rows whose documents the model never saw."""
+    return predictions.withColumn("held_out", F.coalesce(_fold(folds) == held_out, F.lit(False)))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -48,3 +58,36 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
         F.lit(0).cast("long").alias("offset"),
     )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents outside the held-out fifth."""
+    learned = _fold(5) != 0
+    return toxicity.fit(_table(spark, data_dir, "documents").where(learned), _table(spark, data_dir, "labels").where(learned))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and prediction of every document."""
+    scores = toxicity.score(_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return _with_fold(scores, 5, 0).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages into WARC archives and read the records back."""
+    pages = _table(spark, data_dir, "pages")
+    path = warc.new_archive_location(pages)
+    records = warc.read_archives(warc.write_archives(pages, path), path)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned outside the held-out third."""
+    docs = _table(spark, data_dir, "documents")
+    predictions = language.predict(docs, language.fit(docs.where(_fold(3) != 1)))
+    return _with_fold(predictions, 3, 1).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark item, with the passages found."""
+    leaks = contamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return leaks.select("doc_id", "item_id", "coverage", "covered_words", "item_words", "passages", "longest")

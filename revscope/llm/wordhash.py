@@ -64,10 +64,14 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(column: pa.Array, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (A-Z lower-cased) of the column, and where each row's words start."""
+def word_places(column: pa.Array, separators: np.ndarray = SPACES) -> tuple[np.ndarray, ...]:
+    """All words of the column, A-Z lower-cased.
+
+    Returns the text bytes, the words' hashes, their first and end bytes, and for each row
+    the number of its first word (with the number of all words at the end).
+    """
     data, offsets = text_buffer(column)
-    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    hashes, starts, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     at = 0
@@ -85,8 +89,16 @@ def word_hashes(column: pa.Array, separators: np.ndarray = SPACES) -> tuple[np.n
         np.cumsum(_BYTE_CODES[_LOWER[piece]] * power[: len(piece)], out=total[1:])
         hashes.append(mix((total[last] - total[first]) * inverse[first]))
         starts.append(first + at)
+        ends.append(last + at)
         at = to
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+    first = np.concatenate(starts)
+    return data, np.concatenate(hashes), first, np.concatenate(ends), np.searchsorted(first, offsets)
+
+
+def word_hashes(column: pa.Array, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the column, and the number of each row's first word."""
+    _, hashes, _, _, bounds = word_places(column, separators)
+    return hashes, bounds
 
 
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
