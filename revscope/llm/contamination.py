@@ -8,6 +8,7 @@ whatever the order of the passages, so reordered copies are caught as well.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,20 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.llm.storage import slices, store
+from revscope.llm.storage import hash_filter, may_hold, slices, store
 from revscope.llm.wordhash import PUNCTUATION, SHINGLE_WORDS, shingle_hashes, word_hashes
 
 #: Share of an item's words that must be covered by common passages.
 LEAST_COVERAGE = 0.5
-#: Bits of the fixed-size filter that keeps seeds no benchmark item has out of the shuffle.
-FILTER_BITS = 1 << 24
 PAIR_SCHEMA = "doc_id long, row long, item_id long, item_words long, covered_words long, passages long, longest long"
 
 
 def _seeds(table: DataFrame, key: str, wanted: bytes | None) -> DataFrame:
-    """Seed hashes with their places: ``key``, ``row``, ``seed``, ``at`` and ``words``."""
+    """Seed hashes with their places; with a filter ``wanted``, only those that it may hold."""
     def hash_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = None if wanted is None else np.unpackbits(np.frombuffer(wanted, np.uint8)).view(bool)
         for batch in slices(batches):
             words, bounds = word_hashes(batch["text"], PUNCTUATION)
             if len(words) < SHINGLE_WORDS:
@@ -38,8 +36,8 @@ def _seeds(table: DataFrame, key: str, wanted: bytes | None) -> DataFrame:
             at = np.arange(len(seeds))
             row = np.searchsorted(bounds, at, "right") - 1
             fits = at + SHINGLE_WORDS <= bounds[row + 1]
-            if known is not None:
-                fits &= known[(seeds % np.uint64(FILTER_BITS)).astype(np.int64)]
+            if wanted is not None:
+                fits &= may_hold(wanted, seeds)
             at, row, seeds = at[fits], row[fits], seeds[fits]
             yield pa.RecordBatch.from_arrays(
                 [batch[key].take(pa.array(row)), batch["row"].take(pa.array(row)), pa.array(seeds.view(np.int64)),
@@ -49,25 +47,6 @@ def _seeds(table: DataFrame, key: str, wanted: bytes | None) -> DataFrame:
     return rows.mapInArrow(hash_rows, f"{key} long, row long, seed long, at long, words long")
 
 
-def _filter(seeds: DataFrame) -> bytes:
-    """A bitmap of FILTER_BITS bits with the seeds' hashes; its size is the same for any benchmark."""
-    width = 1 << 16
-
-    def fill(key: tuple, table: pa.Table) -> pa.Table:
-        bits = np.zeros(width, np.uint8)
-        bits[table["bit"].to_numpy()] = 1
-        return pa.table({"part": [key[0].as_py()], "bits": [np.packbits(bits).tobytes()]})
-
-    place = F.pmod(F.conv(F.hex("seed"), 16, 10).cast("decimal(20,0)"), F.lit(FILTER_BITS)).cast("long")
-    parts = (
-        seeds.select(place.alias("place")).distinct()
-        .select(F.floor(F.col("place") / width).alias("part"), (F.col("place") % width).alias("bit"))
-        .groupBy("part").applyInArrow(fill, "part long, bits binary").collect()
-    )
-    found = dict(map(tuple, parts))
-    return b"".join(bytes(found.get(k, bytes(width // 8))) for k in range(FILTER_BITS // width))
-
-
 def tile(doc_at: np.ndarray, item_at: np.ndarray) -> list[tuple[int, int, int]]:
     """Greedy tiling from seed places: (start in document, start in item, words), longest first.
 
@@ -81,7 +60,6 @@ def tile(doc_at: np.ndarray, item_at: np.ndarray) -> list[tuple[int, int, int]]:
     lengths = np.diff(np.append(new, len(doc_at))) + SHINGLE_WORDS - 1
     runs = sorted(zip((-lengths).tolist(), doc_at[new].tolist(), item_at[new].tolist(), strict=True))
     in_doc, in_item, tiles = set(), set(), []
-    import heapq
     while runs:
         size, d, i = heapq.heappop(runs)
         free = [k for k in range(-size) if d + k not in in_doc and i + k not in in_item]
@@ -107,7 +85,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
     ``longest`` and ``coverage``.
     """
     items = store(_seeds(benchmark, "item_id", None), "benchmark-seeds")
-    found = _seeds(docs, "doc_id", _filter(items))
+    found = _seeds(docs, "doc_id", hash_filter(items, "seed"))
     items = items.select("item_id", F.col("row").alias("item_row"), "seed", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
     hits = found.drop("words").join(items, "seed")
 
@@ -123,8 +101,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns.
 
-    A document goes when any row with its ``doc_id`` leaks; rows with a null id are kept
-    unless they leak themselves, for which they are matched by their text.
+    Rows that repeat an id stay or go together; rows with a null id stay.
     """
     leaks = store(find_leaks(docs, benchmark, least).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")

@@ -10,6 +10,7 @@ scored by two matrix products.
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ TRAINING_DOCUMENTS = 6000
 LANDMARKS = 160
 RIDGE = 0.1
 LETTER_CODES = 64
+BATCH_WINDOWS = 1024
 UNDETERMINED = "und"
 SCHEMA = "doc_id long, lang_pred string, score double"
 
@@ -51,37 +53,43 @@ class LanguageModel:
 
     def __init__(self, texts: list[str], languages: list[str], seed: int = 7):
         rng = np.random.default_rng(seed)
-        is_letter = letters()
-        points, bounds = _code_points(_lowered(texts))
-        seen, counts = np.unique(points[is_letter[points]], return_counts=True)
-        self.alphabet = np.sort(seen[np.argsort(-counts, kind="stable")[: LETTER_CODES - 2]])
+        self.is_letter = letters()
         self.languages = sorted(set(languages))
-        codes = self._codes(points, is_letter)
-        grams, window, owner = self._grams(codes, bounds)
-        chosen = np.concatenate([
-            rng.permutation(np.flatnonzero(np.array(languages)[owner] == name))[: LANDMARKS // len(self.languages)]
-            for name in self.languages])
-        is_landmark = np.zeros(len(owner), bool)
-        is_landmark[chosen] = True
+        counts = sum((Counter(text) for text in _lowered(texts)), Counter())
+        common = sorted((-n, ord(c)) for c, n in counts.items() if c.isalpha())[: LETTER_CODES - 2]
+        self.alphabet = np.sort(np.array([c for _, c in common], np.uint32))
+        landmarks: list[str] = []
+        for name in self.languages:
+            places = [(text, at) for text, own in zip(texts, languages, strict=True) if own == name for at in range(0, len(text), WINDOW)]
+            chosen = rng.permutation(len(places))[: LANDMARKS // len(self.languages)]
+            landmarks += [places[k][0][places[k][1] : places[k][1] + WINDOW] for k in chosen]
         # only n-grams of landmarks can add to a kernel value
-        known = np.unique(np.concatenate([g[is_landmark[window[: len(g)]]] for g in grams]))
+        grams, window, owner = self._grams(*self._read(landmarks))
+        known = np.unique(np.concatenate(grams))
         self.columns = np.full(3 * LETTER_CODES**3, -1, np.int32)
         self.columns[known] = np.arange(len(known))
         presence = self._presence(grams, window, len(owner))
-        self.landmarks = presence[chosen].T.copy()
-        kernel = self._kernel(presence)
-        values, vectors = np.linalg.eigh(kernel[chosen].astype(float))
+        self.landmarks = presence.T.copy()
+        values, vectors = np.linalg.eigh(self._kernel(presence).astype(float))
         root = vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
-        features = kernel @ root
-        target = np.where(np.array(languages)[owner][:, None] == np.array(self.languages), 1.0, -1.0)
-        weights = np.linalg.solve(features.T @ features + RIDGE * np.eye(len(chosen)), features.T @ target)
-        self.weights = (root @ weights).astype(np.float32)
+        inner, target = RIDGE * np.eye(len(root)), np.zeros((len(root), len(self.languages)))
+        label = np.where(np.array(languages)[:, None] == np.array(self.languages), 1.0, -1.0)
+        for at in range(0, len(texts), 250):
+            for owner, kernel in self._kernels(*self._read(texts[at : at + 250])):
+                features = kernel @ root
+                inner += features.T @ features
+                target += features.T @ label[at + owner]
+        self.weights = (root @ np.linalg.solve(inner, target)).astype(np.float32)
+
+    def _read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        points, bounds = _code_points(_lowered(texts))
+        return self._codes(points), bounds
 
-    def _codes(self, points: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
+    def _codes(self, points: np.ndarray) -> np.ndarray:
         """0 for anything but letters, then the frequent letters, then one code for all others."""
         at = np.minimum(np.searchsorted(self.alphabet, points), len(self.alphabet) - 1)
         codes = np.where(self.alphabet[at] == points, at + 1, LETTER_CODES - 1)
-        return np.where(is_letter[points], codes, 0).astype(np.int32)
+        return np.where(self.is_letter[points], codes, 0).astype(np.int32)
 
     @staticmethod
     def _grams(codes: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -107,19 +115,22 @@ class LanguageModel:
         sizes = np.sqrt(np.maximum(presence.sum(1), 1))
         return presence @ self.landmarks / sizes[:, None] / np.sqrt(self.landmarks.sum(0))
 
-    def scores(self, texts: list[str | None], is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the share of each language, and whether the text has a letter."""
-        points, bounds = _code_points(_lowered(texts))
-        codes = self._codes(points, is_letter)
+    def _kernels(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of windows: each window's text, and its kernel value with every landmark."""
         grams, window, owner = self._grams(codes, bounds)
-        total = np.zeros((len(texts), len(self.languages)))
-        step = 2048
-        for at in range(0, len(owner), step):
-            a, b = np.searchsorted(window, [at, at + step])
-            part = self._presence([g[a:b] for g in grams], window[a:b] - at, min(step, len(owner) - at))
-            np.add.at(total, owner[at : at + step], self._kernel(part) @ self.weights)
-        total /= np.maximum(np.bincount(owner, minlength=len(texts)), 1)[:, None]
-        share = np.exp(4 * total)
+        for at in range(0, len(owner), BATCH_WINDOWS):
+            a, b = np.searchsorted(window, [at, at + BATCH_WINDOWS])
+            part = owner[at : at + BATCH_WINDOWS]
+            yield part, self._kernel(self._presence([g[a:b] for g in grams], window[a:b] - at, len(part)))
+
+    def scores(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, the share of each language, and whether the text has a letter."""
+        codes, bounds = self._read(texts)
+        total, windows = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        for owner, kernel in self._kernels(codes, bounds):
+            np.add.at(total, owner, kernel @ self.weights)
+            np.add.at(windows, owner, 1)
+        share = np.exp(4 * total / np.maximum(windows, 1)[:, None])
         lettered = np.bincount(np.searchsorted(bounds, np.flatnonzero(codes), "right") - 1, minlength=len(texts)) > 0
         return share / share.sum(1, keepdims=True), lettered
 
@@ -141,9 +152,8 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with score 0. Ties go to the language that comes first in the alphabet.
     """
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_letter = letters()
         for batch in slices(batches):
-            share, lettered = model.scores(batch["text"].to_pylist(), is_letter)
+            share, lettered = model.scores(batch["text"].to_pylist())
             names = np.where(lettered, np.array(model.languages, object)[share.argmax(1)], UNDETERMINED)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(names, pa.string()), pa.array(np.where(lettered, share.max(1), 0.0))],

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import contamination, exact_dedup, language, licenses, packing, toxicity, url_rules, warc
+from revscope.llm import contamination, exact_dedup, html_text, language, licenses, packing, shingle_join, toxicity, url_rules, warc
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -91,3 +91,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold at least half of a benchmark item, with the passages found."""
     leaks = contamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return leaks.select("doc_id", "item_id", "coverage", "covered_words", "item_words", "passages", "longest")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(_table(spark, data_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return shingle_join.similar_groups(_table(spark, data_dir, "documents"))

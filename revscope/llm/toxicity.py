@@ -24,7 +24,7 @@ WINDOW, STRIDE = 48, 36
 TRAINING_DOCUMENTS = 8000
 #: A word needs this many training documents to get a vector of its own.
 LEAST_DOCUMENTS = 4
-VECTOR, STATES, TRIGRAMS = 6, 8, 4096
+VECTOR, STATES, TRIGRAM_BITS = 6, 8, 12
 STEPS, BATCH, RATE = 300, 256, 0.01
 SCHEMA = "doc_id long, score double"
 
@@ -50,15 +50,21 @@ class Words:
     def __init__(self, column: pa.Array):
         data, hashes, first, last, self.bounds = word_places(column, PUNCTUATION)
         self.hashes, at, self.word = np.unique(hashes, return_index=True, return_inverse=True)
-        length = (last - first)[at]
-        owner = np.repeat(np.arange(len(at)), length)
-        inside = np.arange(len(owner)) - np.repeat(np.cumsum(length) - length, length)
-        letters = data[first[at][owner] + inside].astype(np.uint64)
-        letters = np.where((letters >= 65) & (letters <= 90), letters + np.uint64(32), letters)
-        before = np.where(inside > 0, np.concatenate([[0], letters[:-1]]), 0).astype(np.uint64)
-        after = np.where(inside < length[owner] - 1, np.concatenate([letters[1:], [0]]), 0).astype(np.uint64)
-        self.trigram = (mix((before << np.uint64(16)) | (letters << np.uint64(8)) | after) % np.uint64(TRIGRAMS)).astype(np.int64)
-        self.owner, self.length = owner, length
+        self.length = (last - first)[at].astype(np.int32)
+        self.owner, inside = _spread(self.length)
+        letters = data[first[at][self.owner] + inside]
+        letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint32)
+        # three neighbouring bytes, with zeros around the word, mixed into one number
+        code = letters * np.uint32(0x85EBCA6B)
+        code[1:] += np.where(inside[1:] > 0, letters[:-1], 0).astype(np.uint32) * np.uint32(0xC2B2AE35)
+        code[:-1] += np.where(inside[1:] > 0, letters[1:], 0).astype(np.uint32) * np.uint32(0x27D4EB2F)
+        self.trigram = ((code ^ (code >> np.uint32(15))) * np.uint32(0x9E3779B1) >> np.uint32(32 - TRIGRAM_BITS)).astype(np.int32)
+
+
+def _spread(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For items of the given lengths laid end to end: each place's item, and its place inside."""
+    owner = np.repeat(np.arange(len(length), dtype=np.int32), length)
+    return owner, np.arange(len(owner), dtype=np.int32) - np.repeat((np.cumsum(length) - length).astype(np.int32), length)
 
 
 class ToxicityModel:
@@ -69,7 +75,7 @@ class ToxicityModel:
         draw = lambda *shape, scale: (rng.standard_normal(shape) * scale).astype(np.float32)
         self.vocabulary = vocabulary
         self.p = {
-            "word": draw(len(vocabulary) + 1, VECTOR, scale=0.05), "trigram": draw(TRIGRAMS, VECTOR, scale=0.05),
+            "word": draw(len(vocabulary) + 1, VECTOR, scale=0.05), "trigram": draw(1 << TRIGRAM_BITS, VECTOR, scale=0.05),
             "in": draw(2, 2 * VECTOR, 3 * STATES, scale=0.3), "state": draw(2, STATES, 3 * STATES, scale=0.3),
             "bias": np.zeros((2, 1, 3 * STATES), np.float32), "attention": draw(2 * STATES, scale=0.3),
             "out": draw(2 * STATES, scale=0.3), "base": np.zeros(1, np.float32),
@@ -228,8 +234,7 @@ def _letters(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Trigrams of the chosen distinct words, and which of them each belongs to."""
     length = words.length[chosen]
     start = (np.cumsum(words.length) - words.length)[chosen]
-    holder = np.repeat(np.arange(len(chosen)), length)
-    inside = np.arange(len(holder)) - np.repeat(np.cumsum(length) - length, length)
+    holder, inside = _spread(length)
     return words.trigram[start[holder] + inside], holder
 
 

@@ -138,7 +138,7 @@ def read_archives(manifest: DataFrame, path: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    files = manifest.select("file").repartition("file")
+    files = manifest.select("file").repartition(max(1, manifest.count()))  # a task for each file
     return files.mapInArrow(read, READ_SCHEMA)
 
 
