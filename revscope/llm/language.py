@@ -135,22 +135,29 @@ class LanguageModel:
         return share / share.sum(1, keepdims=True), lettered
 
 
-def fit(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Fit on ``text`` and ``lang`` of at most ``limit`` documents, chosen by a hash of their id."""
+def fit(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageModel | None:
+    """Fit on ``text`` and ``lang`` of at most ``limit`` documents, chosen by a hash of their id.
+
+    Without any labelled text the result is None, by which every text is ``und``.
+    """
     known = docs.where("lang is not null and text is not null and length(text) > 0")
     ids = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    rows = known.join(F.broadcast(ids.distinct()), "doc_id", "left_semi").select("doc_id", "text", "lang").orderBy("doc_id", "text").limit(limit).collect()
+    rows = known.join(F.broadcast(ids.distinct()), "doc_id", "left_semi").select("doc_id", "text", "lang")
+    rows = rows.orderBy("doc_id", "text").limit(limit).collect()
     if not rows:
-        raise ValueError("no labelled text to learn from")
+        return None
     return LanguageModel([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """The likeliest language of every whole text, as ``doc_id``, ``lang_pred`` and ``score``.
 
     Reads ``doc_id`` and ``text``. A null text, or one without any letter, gives ``und``
     with score 0. Ties go to the language that comes first in the alphabet.
     """
+    if model is None:
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             share, lettered = model.scores(batch["text"].to_pylist())

@@ -60,15 +60,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel | None:
     """A model of the labelled documents outside the held-out fifth."""
-    learned = _fold(5) != 0
-    return toxicity.fit(_table(spark, data_dir, "documents").where(learned), _table(spark, data_dir, "labels").where(learned))
+    return toxicity.fit(docs.where(_fold(5) != 0), labels.where(_fold(5) != 0))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and prediction of every document."""
-    scores = toxicity.score(_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    docs = _table(spark, data_dir, "documents")
+    scores = toxicity.score(docs, fit_toxicity(docs, _table(spark, data_dir, "labels")))
     return _with_fold(scores, 5, 0).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -245,11 +245,12 @@ def _some_inputs(model: ToxicityModel, words: Words, chosen: np.ndarray) -> tupl
     return model.inputs(some)
 
 
-def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel | None:
     """Train on at most ``limit`` labelled documents, chosen by a hash of their id.
 
     Joins ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic``); rows with
-    nulls or an empty text are left out.
+    nulls or an empty text are left out. Without both toxic and clean documents there is
+    nothing to learn; the result is None, by which every text scores 0.
     """
     chosen = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
@@ -258,15 +259,18 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) ->
         .orderBy("doc_id", "text").limit(limit).collect()
     )
     if len({r["toxic"] for r in rows}) < 2:
-        raise ValueError("training needs toxic and clean documents")
+        return None
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """The toxicity of every whole text, from 0 to 1, as ``doc_id`` and ``score``.
 
     Null and empty texts, and texts without any word, score 0.
     """
+    if model is None:
+        return docs.select("doc_id", F.lit(0.0).alias("score"))
+
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_sigmoid(model.logits(batch["text"])))], ["doc_id", "score"])
@@ -274,8 +278,11 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rate, SCHEMA)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    if model is None:
+        return docs
+
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             yield batch.filter(pa.array(_sigmoid(model.logits(batch["text"])) < threshold))

@@ -122,8 +122,8 @@ def read_archives(manifest: DataFrame, path: str) -> DataFrame:
                     while data.readline():
                         head = {}
                         while (line := data.readline().strip()):
-                            key, _, value = line.decode().partition(": ")
-                            head[key] = value
+                            key, _, value = line.decode().partition(":")
+                            head[key] = value.strip()
                         http, _, payload = data.read(int(head["Content-Length"])).partition(b"\r\n\r\n")
                         data.read(4)
                         length = int(http.rpartition(b"Content-Length: ")[2])
