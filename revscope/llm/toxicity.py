@@ -39,9 +39,10 @@ def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     count = np.where(sizes > 0, 1 + np.maximum(0, -(-(sizes - WINDOW) // STRIDE)), 0)
     owner = np.repeat(np.arange(len(sizes)), count)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    places = (bounds[:-1][owner] + nth * STRIDE)[:, None] + np.arange(WINDOW)
-    real = places < bounds[1:][owner][:, None]
-    return np.where(real, places, 0), real, owner
+    places = (bounds[:-1][owner] + nth * STRIDE).astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
+    real = places < bounds[1:][owner].astype(np.int32)[:, None]
+    places *= real
+    return places, real, owner
 
 
 class Words:
@@ -50,6 +51,7 @@ class Words:
     def __init__(self, column: pa.Array):
         data, hashes, first, last, self.bounds = word_places(column, PUNCTUATION)
         self.hashes, at, self.word = np.unique(hashes, return_index=True, return_inverse=True)
+        self.word = self.word.astype(np.int32)
         self.length = (last - first)[at].astype(np.int32)
         self.owner, inside = _spread(self.length)
         letters = data[first[at][self.owner] + inside]
@@ -191,9 +193,9 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityModel:
     chosen = first_versions(texts)
     texts, toxic = [texts[k] for k in chosen], [toxic[k] for k in chosen]
     words, label = Words(pa.array(texts, pa.large_string())), np.array(toxic, bool)
-    pairs = np.unique(np.repeat(np.arange(len(texts)), np.diff(words.bounds)) * len(words.hashes) + words.word)
-    holder, word = np.divmod(pairs, len(words.hashes))
-    bad, good = (np.bincount(word[label[holder] == side], minlength=len(words.hashes)) for side in (True, False))
+    bad, good = np.zeros(len(words.hashes), np.int32), np.zeros(len(words.hashes), np.int32)
+    for a, b, toxic_text in zip(words.bounds[:-1], words.bounds[1:], label, strict=True):
+        (bad if toxic_text else good)[np.unique(words.word[a:b])] += 1
     known = np.flatnonzero(bad + good >= LEAST_DOCUMENTS)
     bad, good = bad[known] + 0.5, good[known] + 0.5
     odds = np.log(bad / (label.sum() + 1)) - np.log(good / ((~label).sum() + 1))
@@ -203,7 +205,8 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityModel:
 
     places, real, owner = windows(words.bounds)
     row = model.inputs(words)[1]
-    strength = (model.p["word"][row, 0][words.word[places]] * real).sum(1)
+    known_ties = model.p["word"][row, 0]
+    strength = np.concatenate([(known_ties[words.word[places[k : k + 4096]]] * real[k : k + 4096]).sum(1) for k in range(0, len(owner), 4096)])
     order = np.lexsort((rng.random(len(owner)), -strength, owner))
     first = order[np.concatenate([[True], np.diff(owner[order]) != 0])]
     other = rng.permutation(np.flatnonzero(~label[owner]))[: len(first)]
