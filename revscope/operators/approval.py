@@ -41,22 +41,18 @@ def approval(df: DataFrame, keys=("app_id",), flag: str = "recommended") -> Data
     )
 
 
-def attach_approval(df: DataFrame, approval_df: DataFrame, key: str = "app_id",
-                    broadcast: bool = False) -> DataFrame:
+def attach_approval(df: DataFrame, approval_df: DataFrame, key: str = "app_id") -> DataFrame:
     """Left join each row to its key's approval; the key moves to the front.
 
-    ``broadcast=True`` forces a broadcast of the approval side; use it only when
-    the number of keys is known to be small. By default the size is measured at
-    run time and the broadcast chosen by adaptive execution.
+    A stored approval table (:func:`revscope.session.materialize`) has a known size, so
+    Spark broadcasts it below its threshold and the rows are not shuffled at all.
     """
-    side = F.broadcast(approval_df) if broadcast else approval_df
-    return df.join(side, on=key, how="left")
+    return df.join(approval_df, on=key, how="left")
 
 
-def reviews_with_approval(df: DataFrame, key: str = "app_id", flag: str = "recommended",
-                          broadcast: bool = False) -> DataFrame:
+def reviews_with_approval(df: DataFrame, key: str = "app_id", flag: str = "recommended") -> DataFrame:
     """Every row with its game's approval counts and percentage attached."""
-    return attach_approval(df, approval(df, (key,), flag), key, broadcast)
+    return attach_approval(df, approval(df, (key,), flag), key)
 
 
 def collect_votes(df: DataFrame, key: str = "app_id", flag: str = "recommended") -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from revscope.functions.lenient import bool_value
 from revscope.functions.text import TOKEN_PATTERN, first_sentence, negated_terms, tokens_of
 from revscope.operators.sentiment import label_of
-from revscope.session import broadcast_if_small
 
 SCALE = 1_000_000  # weights are integer millionths
 
@@ -77,7 +76,7 @@ def learned_labels(rows: DataFrame, model: DataFrame, text_col: str = "review")
 
     Each distinct term sequence is scored once and joined back.
     """
-    weights = broadcast_if_small(model.where(F.col("term").isNotNull()))
+    weights = model.where(F.col("term").isNotNull())
     bias = model.where(F.col("term").isNull()).agg(F.sum("weight")).scalar()
     keyed = with_first_sentence_terms(rows, text_col, "_terms")
     keyed = keyed.withColumn("_tkey", F.array_join(F.col("_terms"), " ")).drop("_terms")
@@ -142,15 +141,19 @@ def evaluate_labels(df: DataFrame, truth_col: str = "truth", prediction_col: str
 def tfidf(docs: DataFrame, text_col: str = "review", id_cols=("index", "review_id")) -> DataFrame:
     """One row per document and distinct term: tf, idf = ln((N+1)/(df+1)), tf*idf.
 
-    Every input row is its own document (repeats included). Term counts are
-    aggregated per (document, term) with a map-side partial step that already
-    completes inside the document's partition; document frequencies come from a
-    second aggregate over those pairs and are joined back by term.
+    Every input row is its own document (repeats included). Terms are counted inside the
+    row, as runs of its sorted tokens; only document frequencies and their join by term
+    move data.
     """
-    numbered = docs.select(*id_cols, F.col(text_col)).withColumn("_doc", F.monotonically_increasing_id())
-    n_docs = numbered.agg(F.count(F.lit(1))).scalar()
-    toks = numbered.select("_doc", *id_cols, F.explode(tokens_of(F.col(text_col))).alias("term"))
-    tf = toks.groupBy("_doc", *id_cols, "term").agg(F.count(F.lit(1)).alias("tf"))
+    n_docs = docs.agg(F.count(F.lit(1))).scalar()
+    sorted_tokens = docs.select(*id_cols, F.array_sort(tokens_of(F.col(text_col))).alias("_t")).where(F.size("_t") > 0)
+    starts = F.filter(F.sequence(F.lit(0), F.size("_t") - 1),
+                      lambda i: (i == 0) | (F.get(F.col("_t"), i) != F.get(F.col("_t"), i - 1)))
+    runs = sorted_tokens.select(*id_cols, "_t", starts.alias("_s"))
+    runs = runs.select(*id_cols, "_t", "_s", F.posexplode("_s").alias("_k", "_start"))
+    end = F.coalesce(F.get(F.col("_s"), F.col("_k") + 1), F.size("_t"))
+    tf = runs.select(*id_cols, F.get(F.col("_t"), F.col("_start")).alias("term"),
+                     (end - F.col("_start")).cast("bigint").alias("tf"))
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = df_.select("term", F.ln((n_docs + F.lit(1.0)) / (F.col("df") + 1)).alias("idf"))
     return tf.join(idf, on="term").select(

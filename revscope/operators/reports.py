@@ -80,16 +80,20 @@ def review_volume_by_day(full: DataFrame) -> DataFrame:
 
 
 def most_helpful_reviews(full: DataFrame, k: int = 3) -> DataFrame:
-    rows = full.distinct().select(
-        "app_id", "review_id", "index", "review",
-        int_value(F.col("votes_helpful")).alias("votes_helpful"),
-        int_value(F.col("review_id")).alias("_rid"),
-    )
-    order = [F.col("votes_helpful").desc_nulls_last(), F.col("_rid").asc_nulls_last(),
-             F.col("index").asc()]
-    ranked = top_k_per_group(rows, ["app_id"], order, k)
-    return ranked.select("app_id", F.col("rank").cast("int"), "review_id", "index",
-                         "votes_helpful", "review")
+    """The ``k`` distinct reviews of each game with the most helpful votes.
+
+    Repeated lines share a dense rank, so the candidates of each salted sub-group are
+    found first and repeats removed among them only.
+    """
+    rows = full.withColumns({"_votes": int_value(F.col("votes_helpful")), "_rid": int_value(F.col("review_id"))})
+    order = [F.col("_votes").desc_nulls_last(), F.col("_rid").asc_nulls_last(), F.col("index").asc()]
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in full.columns]), F.lit(SALT_BUCKETS))
+    candidates = rows.withColumn("_salt", salt).withColumn("_place", F.dense_rank().over(
+        Window.partitionBy("app_id", "_salt").orderBy(*order, *full.columns)))
+    candidates = candidates.where(F.col("_place") <= k).distinct()
+    place = F.row_number().over(Window.partitionBy("app_id").orderBy(*order))
+    return candidates.withColumn("rank", place.cast("int")).where(F.col("rank") <= k).select(
+        "app_id", "rank", "review_id", "index", F.col("_votes").alias("votes_helpful"), "review")
 
 
 def author_summary(full: DataFrame) -> DataFrame:
@@ -156,8 +160,13 @@ def review_length_by_app(core: DataFrame) -> DataFrame:
 
 
 def dump_changes(later: DataFrame, base: DataFrame) -> DataFrame:
-    """Classify each distinct later row as new, changed or unchanged against ``base``."""
+    """Classify each distinct later row as new, changed or unchanged against ``base``.
+
+    Base rows whose ``index`` the later dump doesn't have are left out before any shuffle
+    of whole rows.
+    """
     cols = list(FIELD_NAMES)
+    base = base.join(later.select("index").distinct(), "index", "left_semi")
     b = bool_value(F.col("recommended"))
     base_keys = base.groupBy("index").agg(
         F.max(F.when(b, 1).otherwise(0)).alias("_has_true"),

@@ -7,9 +7,8 @@ when it has no sentence.
 
 Scores depend only on a sentence's token sequence, so each distinct sequence is
 scored once and the result joined back to the rows. The scoring joins (token to
-correction, term to weight) run against tables bounded by the vocabulary and the
-word list; each is broadcast after a check that its row count is under a bound
-(:func:`revscope.session.broadcast_if_small`) and joined by shuffle otherwise.
+correction, term to weight) run against stored tables, which Spark broadcasts when
+their size allows it and shuffles otherwise; the plan is the same for any word list.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.text import first_sentence, lower_chars, sentences_of, tokens_of
-from revscope.operators.text import review_sentences, sentence_terms
-from revscope.session import broadcast_if_small
+from revscope.operators.text import review_sentences, sentence_terms, spelling_corrections
+from revscope.session import materialize
 
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 
@@ -54,8 +53,6 @@ def score_keys(keys: DataFrame, corrections: DataFrame, weights: DataFrame,
     ``weights`` is ``(term, weight)``; unknown terms weigh 0. ``bias`` is added.
     """
     distinct_keys = keys.select("tkey").where(F.col("tkey").isNotNull()).distinct()
-    corrections = broadcast_if_small(corrections)
-    weights = broadcast_if_small(weights)
     terms = sentence_terms(distinct_keys.withColumnRenamed("tkey", "sentence")
                            .withColumn("tkey", F.col("sentence")),
                            corrections, keep=("tkey",))
@@ -95,6 +92,21 @@ def first_sentence_labels(rows: DataFrame, corrections: DataFrame, weights: Data
     return out.select(*rows.columns, *extra)
 
 
+def label_first_sentences(rows: DataFrame, weights: DataFrame, dictionary: DataFrame | None,
+                          text_col: str = "review",
+                          label_col: str = "predicted_sentiment") -> DataFrame:
+    """Append each row's first-sentence label (NULL when it has no sentence).
+
+    Spelling is corrected once per distinct token of the first sentences.
+    """
+    if dictionary is None:
+        fixes = rows.sparkSession.createDataFrame([], "token string, corrected string")
+    else:
+        tokens = rows.select(F.explode(tokens_of(first_sentence(F.col(text_col)))).alias("token"))
+        fixes = materialize(spelling_corrections(tokens, dictionary), "spelling-fixes")
+    return first_sentence_labels(rows, fixes, weights, text_col, label_col)
+
+
 def overall_scores(rows: DataFrame, corrections: DataFrame, weights: DataFrame,
                    text_col: str = "review", id_cols=("index", "review_id")) -> DataFrame:
     """Per row: the sum of all its sentence scores and the number of sentences.

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from revscope.functions.text import (
     NEGATION_PREFIX,
     NEGATORS,
-    negated_terms,
     sentences_of,
     tokens_of,
 )
@@ -111,20 +110,20 @@ def spelling_corrections(tokens: DataFrame, dictionary: DataFrame,
     ).select("token", F.col("best.word").alias("corrected"))
 
 
-def correct_tokens(tokens: DataFrame, corrections: DataFrame, token_col: str = "token") -> DataFrame:
-    """Replace each token that has a correction; other tokens are unchanged."""
-    fix = corrections.select(F.col("token").alias("_tok"), F.col("corrected").alias("_fix"))
-    return (
-        tokens.join(fix, tokens[token_col] == fix["_tok"], "left")
-        .withColumn(token_col, F.coalesce(F.col("_fix"), F.col(token_col)))
-        .drop("_tok", "_fix")
-    )
+def negated_term_counts(sentences: DataFrame, corrections: DataFrame) -> DataFrame:
+    """How often each term follows a negator: ``term`` and ``occurrences``.
 
-
-def uncorrected_terms(sentences: DataFrame, keep=()) -> DataFrame:
-    """Negation-marked terms of every sentence, one row each (``term``)."""
-    toks = sentences.select(*keep, tokens_of("sentence").alias("_toks"))
-    return toks.select(*keep, F.explode(negated_terms(F.col("_toks"))).alias("term"))
+    Only tokens after a negator, or after a token that is corrected to one, go on to a
+    join; those few tokens that mean a negator fit into one small table.
+    """
+    toks = sentences.select(tokens_of("sentence").alias("_all")).select("_all", F.posexplode("_all").alias("pos", "token"))
+    pairs = toks.select("token", F.get(F.col("_all"), F.col("pos") - 1).alias("prev"))
+    plain = corrections.sparkSession.createDataFrame([(n,) for n in NEGATORS], "prev string")
+    negating = plain.join(corrections.select(F.col("token").alias("prev")), "prev", "left_anti").union(
+        corrections.where(F.col("corrected").isin(*NEGATORS)).select("token"))
+    counts = pairs.join(negating, "prev", "left_semi").groupBy("token").agg(F.count(F.lit(1)).alias("_n"))
+    term = F.concat(F.lit(NEGATION_PREFIX), F.coalesce("corrected", "token")).alias("term")
+    return counts.join(corrections, "token", "left").groupBy(term).agg(F.sum("_n").alias("occurrences"))
 
 
 def sentence_terms(sentences: DataFrame, corrections: DataFrame, keep=()) -> DataFrame:

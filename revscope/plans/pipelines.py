@@ -23,9 +23,10 @@ from revscope.operators.approval import reviews_with_approval
 from revscope.operators.merge import merge_rows
 from revscope.operators.parse import CORE, FULL, TEXT, drop_incomplete, parse_reviews
 from revscope.operators.reports import epoch_day
-from revscope.operators.lexicon_model import label_first_sentences
+from revscope.operators.sentiment import label_first_sentences
+from revscope.session import cached
 from revscope.sources.csv_export import export_csv
-from revscope.sources.tables import VersionedTable, create_table
+from revscope.sources.tables import VersionedTable, bucket_of, create_table
 
 # Twelve-column update and insert lists of tables written without the key column.
 TWELVE_MERGE_COLUMNS = (
@@ -54,62 +55,64 @@ def sentiment_rows(lines: DataFrame, weights: DataFrame, dictionary: DataFrame |
 
 def upsert_table(spark: SparkSession, df: DataFrame, path: str, keys=("index",),
                  update_cols=None, insert_cols=None, update: bool = True,
-                 insert: bool = True, txn: str | None = None) -> dict:
+                 insert: bool = True, txn: tuple | None = None) -> dict:
     """Create the table at ``path`` from ``df``, or merge ``df`` into it.
 
-    The merge writes a complete new version derived from the current one; a
-    cardinality violation fails the write and the current version stays.
+    ``df`` is computed once. The merge reads and rewrites only the buckets that hold its
+    keys; a cardinality violation fails the write and the current version stays.
     """
     table = VersionedTable(spark, path)
     latest = table.latest()
     if txn is not None and table.has_txn(txn, latest):
         return latest
     if latest is None:
-        return create_table(spark, df, path, txn=txn)
-    target = spark.read.parquet(*[f"{table.path}/{d}" for d in latest["data"]])
-    merged = merge_rows(target, df, keys, update_cols, insert_cols, update, insert)
-    return table.commit(merged, "merge", txn=txn, expected_version=latest["version"])
+        return create_table(spark, df, path, txn=txn, keys=keys)
+    with cached(df) as source:
+        buckets = {r[0] for r in source.select(bucket_of(keys)).distinct().collect()}
+        target = table.read(latest["version"], buckets)
+        merged = merge_rows(target, source, keys, update_cols, insert_cols, update, insert)
+        return table.commit(merged, "merge", txn=txn, expected_version=latest["version"],
+                            keys=keys, buckets=buckets)
 
 
 def store_full_approval(spark: SparkSession, lines: DataFrame, path: str,
-                        txn: str | None = None, **merge_options) -> dict:
+                        txn: tuple | None = None, **merge_options) -> dict:
     return upsert_table(spark, full_approval_rows(lines), path, txn=txn, **merge_options)
 
 
 def store_enriched(spark: SparkSession, lines: DataFrame, weights: DataFrame,
                    dictionary: DataFrame | None, path: str, csv_location: str | None = None,
-                   txn: str | None = None, **merge_options) -> dict:
+                   txn: tuple | None = None, **merge_options) -> dict:
     """Store (create or merge) enriched rows, then export the stored table as CSV."""
     record = upsert_table(spark, enriched_rows(lines, weights, dictionary), path,
                           txn=txn, **merge_options)
     if csv_location is not None:
         stored = VersionedTable(spark, path).read(record["version"])
-        export_csv(spark, stored, csv_location,
-                   txn=None if txn is None else f"{txn}:v{record['version']}")
+        export_csv(spark, stored, csv_location)
     return record
 
 
 def replay_by_day(spark: SparkSession, later_lines: DataFrame, path: str, staging: str,
-                  run_id: str = "replay") -> list[dict]:
+                  run_id: str) -> list[dict]:
     """Merge the later dump into the table one UTC day of update time at a time.
 
     The parsed rows are first written once, partitioned by day, so each daily
-    merge reads only its own partition. Each day commits with the transaction
-    id ``<run_id>:<day>``; a restarted replay skips the days already committed.
+    merge reads only its own partition. ``run_id`` names this replay and must be new for
+    every later dump; a restarted replay with the same id skips the days already committed.
     A failing day stops the replay with the table as it was before that day.
     """
     stage = VersionedTable(spark, staging)
-    if not stage.has_txn(f"{run_id}:stage"):
-        stage.commit(later_day_rows(later_lines), "stage", txn=f"{run_id}:stage",
+    if not stage.has_txn((run_id, 0)):
+        stage.commit(later_day_rows(later_lines), "stage", txn=(run_id, 0),
                      partition_by=("_day",))
-    staged = spark.read.parquet(stage.location())
+    staged = spark.read.parquet(*stage.folders())
     # one row per calendar day: a bounded list, safe to bring to the driver
     days = sorted(r["_day"] for r in staged.select("_day").distinct().collect())
     records = []
     for day in days:
         batch = staged.where(F.col("_day") == F.lit(day)).drop("_day")
         records.append(upsert_table(spark, reviews_with_approval(batch), path,
-                                    txn=f"{run_id}:{day}"))
+                                    txn=(run_id, str(day))))
     return records
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from revscope.functions.lenient import bool_value, double_value, int_value
 from revscope.operators import approval as appr
 from revscope.operators import learn, reports, sentiment, text
-from revscope.operators.lexicon_model import compile_labeller, label_first_sentences
 from revscope.operators.parse import (
     CORE,
     FULL,
@@ -28,6 +27,7 @@ from revscope.operators.parse import (
     rejected_lines,
     split_fields,
 )
+from revscope.operators.sentiment import label_first_sentences
 from revscope.plans import pipelines
 from revscope.session import materialize, new_location
 from revscope.sources.csv_export import read_csv_export
@@ -150,6 +150,12 @@ def reviews_with_approval(spark, data_dir):
     return appr.reviews_with_approval(core_rows(spark, data_dir))
 
 
+def reviews_with_stored_approval(spark, data_dir):
+    """Approval attached from a table stored first, which Spark broadcasts when it is small."""
+    rows = core_rows(spark, data_dir)
+    return appr.attach_approval(rows, materialize(appr.approval(rows), "approval"))
+
+
 def approval_by_app_language(spark, data_dir):
     return reports.grouped_approval(core_rows(spark, data_dir), ["app_id", "language"])
 
@@ -259,7 +265,7 @@ def approval_change_after_update(spark, data_dir):
 def daily_batch_replay(spark, data_dir):
     location = _base_table(spark, data_dir, "full_approval_table")
     pipelines.replay_by_day(spark, update_lines(spark, data_dir), location,
-                            staging=new_location(spark, "replay_staging"))
+                            staging=new_location(spark, "replay_staging"), run_id="later dump")
     return read_table(spark, location)
 
 
@@ -403,9 +409,6 @@ def spelling_corrections(spark, data_dir):
 
 def sentence_scores(spark, data_dir):
     rows = core_rows(spark, data_dir)
-    compiled = compile_labeller(lexicon(spark, data_dir), dictionary(spark, data_dir))
-    if compiled is not None:
-        return compiled.sentence_scores(rows)
     return sentiment.sentence_scores(rows, corrections_for(spark, data_dir, rows),
                                      lexicon(spark, data_dir))
 
@@ -417,9 +420,6 @@ def first_sentence_sentiment(spark, data_dir):
 
 def review_overall_sentiment(spark, data_dir):
     rows = core_rows(spark, data_dir)
-    compiled = compile_labeller(lexicon(spark, data_dir), dictionary(spark, data_dir))
-    if compiled is not None:
-        return compiled.overall(rows)
     return sentiment.overall_scores(rows, corrections_for(spark, data_dir, rows),
                                     lexicon(spark, data_dir))
 
@@ -482,9 +482,7 @@ def top_terms_by_app(spark, data_dir, k: int = 10):
 def negated_terms_count(spark, data_dir):
     rows = core_rows(spark, data_dir)
     sents = text.review_sentences(rows)
-    terms = text.sentence_terms(sents.select("sentence"), corrections_for(spark, data_dir, rows))
-    return terms.where(F.col("term").startswith("not_")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("occurrences"))
+    return text.negated_term_counts(sents, corrections_for(spark, data_dir, rows))
 
 
 # -- learned models ----------------------------------------------------------

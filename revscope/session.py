@@ -8,8 +8,11 @@ setting and never invents a machine-local location.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -24,39 +27,31 @@ def shared_dir(spark: SparkSession) -> str:
     return conf_dir.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, unused location for a job's output below the shared folder."""
     return f"{shared_dir(spark)}/revscope/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage (reliable checkpoint, shared folder).
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Compute ``df`` once: write it below the shared folder and read it back.
 
-    Used for small derived tables read by several later steps, such as a learned
-    model or a table of spelling fixes, so they are not recomputed per consumer.
+    For derived tables that several later steps read, such as a learned model or a table
+    of spelling fixes. The optimizer knows the stored size, so it broadcasts a small table
+    and shuffles a large one by Spark's own threshold.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
-
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-BROADCAST_MAX_ROWS = 2_000_000  # row bound under which a lookup table is broadcast
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` for several uses inside the block, then release it.
 
-def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """Broadcast-hint ``df`` when it has at most ``max_rows`` rows, else leave it.
-
-    The row count is checked with an action that stops after ``max_rows + 1``
-    rows, so call it on small materialised tables (models, dictionaries, fixes).
-    Above the bound the join stays a shuffle join, which scales with the data.
+    Lost cached blocks are recomputed from their source.
     """
-    from pyspark.sql import functions as F
-
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -1,18 +1,15 @@
 """Sources and sinks: raw line scans, versioned snapshot tables, CSV export."""
 
 from revscope.sources.csv_export import export_csv, read_csv_export
-from revscope.sources.lines import read_lines, read_table as read_named_table, table_path
+from revscope.sources.lines import read_lines, table_path
 from revscope.sources.tables import (
     TableExistsError,
     VersionedTable,
     create_table,
     read_table,
-    table_exists,
-    write_version,
 )
 
 __all__ = [
-    "export_csv", "read_csv_export", "read_lines", "read_named_table", "table_path",
-    "TableExistsError", "VersionedTable", "create_table", "read_table", "table_exists",
-    "write_version",
+    "export_csv", "read_csv_export", "read_lines", "table_path",
+    "TableExistsError", "VersionedTable", "create_table", "read_table",
 ]

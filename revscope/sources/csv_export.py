@@ -9,18 +9,18 @@ quoted values. NULL is written as a lone NUL character and read back as
 NULL, so the one value that cannot round-trip is a text made of a single NUL
 character, which reads back as NULL.
 
-An export location keeps numbered exports like a stored table does (see
-:mod:`revscope.sources.tables`): a new export replaces the previous one for
-readers once it is complete, and a half-written export is never read.
+An export is a plain folder of CSV files that any tool can open. It is written beside
+the location and moved there once it is complete. An earlier export is moved aside, to a
+name that starts with the location's and ends in ``.earlier-<id>``; nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from revscope.sources.tables import VersionedTable
-
 WRITE_OPTIONS = {
     "header": "true",
     "quoteAll": "true",
@@ -48,17 +48,19 @@ READ_OPTIONS = {
 }
 
 
-def export_csv(spark: SparkSession, df: DataFrame, location: str, txn: str | None = None) -> dict:
-    """Export ``df`` as CSV with a header; it replaces the earlier export for readers."""
-    return VersionedTable(spark, location).commit(
-        df, "export", txn=txn, fmt="csv", options=WRITE_OPTIONS)
-
-
-def export_folder(spark: SparkSession, location: str) -> str:
-    """Folder of CSV files of the current export at ``location``."""
-    return VersionedTable(spark, location).location()
+def export_csv(spark: SparkSession, df: DataFrame, location: str) -> None:
+    """Export ``df`` as CSV with a header to ``location``, in place of an earlier export."""
+    location, mark = location.rstrip("/"), uuid.uuid4().hex
+    written, earlier = f"{location}.new-{mark}", f"{location}.earlier-{mark}"
+    df.write.options(**WRITE_OPTIONS).csv(written)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(location)) and not files.rename(path(location), path(earlier)):
+        raise OSError(f"cannot move the earlier export away from {location}")
+    if not files.rename(path(written), path(location)):
+        raise OSError(f"cannot move the new export to {location}")
 
 
 def read_csv_export(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read the current export at ``location`` back with the table's schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(export_folder(spark, location))
+    """Read the export at ``location`` back with the table's schema."""
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(location)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str | None = None,
-               spread: bool = True) -> DataFrame:
+               spread: bool = False) -> DataFrame:
     """Read a dump as lines.
 
     ``fmt`` is ``"parquet"`` (a table with one string column ``value``) or
@@ -14,27 +14,18 @@ def read_lines(spark: SparkSession, path: str, fmt: str | None = None,
     format follows the file name. Only ``value`` is read, so a wider table is
     pruned at the scan.
 
-    Parsing and text work are CPU-bound, so a dump that scans as fewer splits
-    than the cluster has cores (one large file, one row group) is spread over
-    all cores with a round-robin repartition. A dump stored as many files needs
-    no such step and gets none.
+    ``spread=True`` deals the lines out to all cores with a shuffle. It helps a dump
+    that Spark cannot split, such as one row group or one compressed text file.
     """
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "text")
     if fmt == "text":
         df = spark.read.text(path)
     else:
         df = spark.read.format(fmt).load(path).select("value")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return df.repartition(spark.sparkContext.defaultParallelism) if spread else df
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of the named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))

@@ -1,25 +1,26 @@
 """Keyed review tables stored as numbered Parquet snapshots.
 
-A table at ``path`` is a folder of immutable snapshots plus a commit record per
-snapshot::
-
-    path/v00000001-<id>/part-*.parquet     data written by Spark
-    path/_commits/00000001.json            {"version": 1, "data": ["v00000001-<id>"], ...}
-
-A version's data is the list of folders in its record: a rewrite (create,
-merge) lists one new folder, an append lists the previous folders plus one
-holding only the new rows.
-
-A new snapshot is written to a folder nobody reads yet; it becomes the table's
-current version only when its commit record is created, and a record is created
-exclusively, so two writers cannot both claim one version. Readers open the
-highest committed version, so they never see a partly written table, and a job
-that dies before its commit leaves the previous version in place. A job may
-pass a transaction id: if a committed version already carries it, the job's
-write is skipped, which makes a rerun after a stop a no-op instead of a repeat.
-
-Files go through the Hadoop file system API, so any store Spark can write to
-works. Old snapshots are never deleted here.
+A table at ``path`` is a folder of immutable data folders plus a commit record per
+version::
+
+    path/v00000001-<id>/_bucket=7/part-*.parquet   data written by Spark
+    path/_commits/00000001.json                    {"version": 1, "data": [...], ...}
+
+A record lists the folders that make up its version. Tables with keys are cut into
+buckets of the key, so a merge writes new folders only for the buckets it touches and
+lists the old ones of all others.
+
+New data lies in a folder nobody reads until the commit record names it. A record is
+written under a draft name and then renamed without overwriting: it is there completely
+or not at all, and two writers cannot both claim one version. A job that dies before
+leaves the previous version in place.
+
+A write may carry a transaction id ``(source, number)``. The record keeps the last number
+of each source, and a write whose number is not above it is skipped, so a rerun after a
+stop repeats nothing.
+
+Files go through the Hadoop file system API, so any store Spark can write to works. Old
+snapshots are never deleted here.
 """
 
 from __future__ import annotations
@@ -27,25 +28,33 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
+BUCKETS = 32  # parts of a keyed table that merges rewrite on their own
 
 
 class TableExistsError(RuntimeError):
     pass
 
 
+def bucket_of(keys) -> Column:
+    """The bucket of a row, by its key columns."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(BUCKETS)).cast("int")
+
+
 class VersionedTable:
     """A table folder of committed Parquet snapshots."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._Path = self._hadoop.Path
         self._fs = self._Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._io = jvm.org.apache.commons.io.IOUtils
+        self._io = spark._jvm.org.apache.commons.io.IOUtils
 
     # -- reading -----------------------------------------------------------
     def versions(self) -> list[int]:
@@ -63,22 +72,15 @@ class VersionedTable:
         finally:
             stream.close()
 
-    def commits(self) -> list[dict]:
-        """Commit records, oldest first."""
-        return [self.record(v) for v in self.versions()]
-
     def latest(self) -> dict | None:
         versions = self.versions()
         return self.record(versions[-1]) if versions else None
 
-    def exists(self) -> bool:
-        return bool(self.versions())
-
-    def has_txn(self, txn: str, latest: dict | None = None) -> bool:
-        """Whether a committed version carries ``txn`` (every record lists all
-        transaction ids committed up to it, so only the newest is read)."""
+    def has_txn(self, txn: tuple, latest: dict | None = None) -> bool:
+        """Whether the write ``(source, number)``, or a later one of its source, is committed."""
         latest = self.latest() if latest is None else latest
-        return latest is not None and txn in latest.get("txns", [])
+        last = latest["applied"].get(txn[0]) if latest else None
+        return last is not None and txn[1] <= last
 
     def folders(self, version: int | None = None) -> list[str]:
         """Folders holding the data of the current (or the given) version."""
@@ -87,25 +89,30 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed table at {self.path}")
         return [f"{self.path}/{d}" for d in record["data"]]
 
-    def location(self, version: int | None = None) -> str:
-        """The single folder of a rewritten (not appended) version."""
-        (folder,) = self.folders(version)
-        return folder
-
-    def read(self, version: int | None = None) -> DataFrame:
-        return self.spark.read.parquet(*self.folders(version))
+    def read(self, version: int | None = None, buckets=None) -> DataFrame:
+        """The current (or the given) version; of a keyed table, all or only some buckets."""
+        record = self.latest() if version is None else self.record(version)
+        if record is None:
+            raise FileNotFoundError(f"no committed table at {self.path}")
+        schema = StructType.fromJson(record["schema"])
+        chosen = record["data"] if buckets is None else [
+            d for d in record["data"] if int(d.rpartition("=")[2]) in buckets]
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{d}" for d in chosen])
 
     # -- writing -----------------------------------------------------------
-    def commit(self, df: DataFrame, operation: str, txn: str | None = None,
-               expected_version: int | None = None, fmt: str = "parquet",
-               options: dict | None = None, partition_by=(), append: bool = False) -> dict:
+    def commit(self, df: DataFrame, operation: str, txn: tuple | None = None,
+               expected_version: int | None = None, partition_by=(), append: bool = False,
+               keys=(), buckets=None) -> dict:
         """Write ``df`` as the next version and commit it.
 
-        With ``append=True`` the new version is the current one plus ``df``.
+        With ``append=True`` the new version is the current one plus ``df``. With ``keys``
+        the rows are stored in buckets, and ``buckets`` names those that ``df`` replaces
+        (None: all); the others stay as they are.
 
         ``expected_version`` is the version ``df`` was derived from; if another
         writer committed since, the commit fails instead of losing its work.
-        ``fmt``, ``options`` and ``partition_by`` choose the snapshot's file layout.
         """
         latest = self.latest()
         if txn is not None and self.has_txn(txn, latest):
@@ -115,22 +122,45 @@ class VersionedTable:
             raise RuntimeError(
                 f"table {self.path} moved from version {expected_version} to {current}")
         version = current + 1
-        data = f"v{version:08d}-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+        folder = f"v{version:08d}-{uuid.uuid4().hex}"
+        schema = df.schema
+        if keys:
+            # adaptive execution splits large buckets over several tasks and files
+            df = df.withColumn("_bucket", bucket_of(keys)).hint("rebalance", "_bucket")
+            partition_by = ("_bucket",)
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(f"{self.path}/{data}")
-        folders = (latest["data"] if (append and latest) else []) + [data]
-        txns = (latest.get("txns", []) if latest else []) + ([txn] if txn is not None else [])
-        record = {"version": version, "data": folders, "operation": operation, "txn": txn,
-                  "txns": txns, "format": fmt}
-        target = self._Path(f"{self.path}/{COMMITS}/{version:08d}.json")
-        out = self._fs.create(target, False)  # exclusive: fails if the version is taken
+        writer.parquet(f"{self.path}/{folder}")
+        data = [folder]
+        if keys:
+            parts = self._fs.listStatus(self._Path(f"{self.path}/{folder}"))
+            names = sorted(p.getPath().getName() for p in parts if p.isDirectory())
+            data = [f"{folder}/{n}" for n in names if n.startswith("_bucket=")]
+            if buckets is not None:
+                data += [d for d in latest["data"] if int(d.rpartition("=")[2]) not in buckets]
+        if append and latest:
+            data = latest["data"] + data
+        record = {"version": version, "data": data, "operation": operation, "schema": schema.jsonValue(),
+                  "keys": list(keys), "applied": (latest["applied"] if latest else {}) | dict([txn] if txn else [])}
+        self._publish(self._draft(record), version)
+        return record
+
+    def _draft(self, record: dict):
+        """Write a commit record under a name that readers ignore."""
+        draft = self._Path(f"{self.path}/{COMMITS}/draft-{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:
             out.close()
-        return record
+        return draft
+
+    def _publish(self, draft, version: int) -> None:
+        """Give a complete record its final name; fail if the version is taken."""
+        files = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self.spark._jsc.hadoopConfiguration())
+        keep_existing = self.spark.sparkContext._gateway.new_array(getattr(self._hadoop, "Options$Rename"), 0)
+        files.rename(draft, self._Path(f"{self.path}/{COMMITS}/{version:08d}.json"), keep_existing)
 
 
 def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
@@ -138,11 +168,7 @@ def read_table(spark: SparkSession, path: str, version: int | None = None) -> Da
     return VersionedTable(spark, path).read(version)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return VersionedTable(spark, path).exists()
-
-
-def create_table(spark: SparkSession, df: DataFrame, path: str, txn: str | None = None) -> dict:
+def create_table(spark: SparkSession, df: DataFrame, path: str, txn: tuple | None = None, keys=()) -> dict:
     """Store ``df`` as a new table; fail if a table already exists at ``path``."""
     table = VersionedTable(spark, path)
     latest = table.latest()
@@ -150,11 +176,4 @@ def create_table(spark: SparkSession, df: DataFrame, path: str, txn: str | None
         return latest
     if latest is not None:
         raise TableExistsError(f"a table already exists at {path}")
-    return table.commit(df, "create", txn=txn, expected_version=0)
-
-
-def write_version(spark: SparkSession, df: DataFrame, path: str, operation: str,
-                  txn: str | None = None, expected_version: int | None = None) -> dict:
-    """Commit ``df`` as the next version of the table at ``path``."""
-    return VersionedTable(spark, path).commit(df, operation, txn=txn,
-                                               expected_version=expected_version)
+    return table.commit(df, "create", txn=txn, expected_version=0, keys=keys)

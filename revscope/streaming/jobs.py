@@ -5,9 +5,9 @@ checkpoint folder, so a stopped job resumes where it stopped:
 
 * appends go to Spark's file sink, whose commit log makes each micro-batch
   land exactly once;
-* running aggregates keep their state in the state store and are merged into a
-  versioned table with the micro-batch id as transaction id, so a replayed batch
-  is skipped rather than applied twice.
+* running aggregates and upserts merge each micro-batch into a versioned table under
+  the stream's own id and the batch number, so a replayed batch is skipped rather than
+  applied twice, and several streams can feed one table.
 
 Sources are folders of Parquet files with one string column ``value``;
 ``pattern`` picks the files of a folder to read (a glob on the file name) and
@@ -16,17 +16,18 @@ Sources are folders of Parquet files with one string column ``value``;
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from revscope.functions.lenient import bool_value, long_value
-from revscope.operators.approval import percentage
+from revscope.operators.approval import percentage, reviews_with_approval
 from revscope.operators.parse import CORE, FULL, parse_reviews
-from revscope.operators.lexicon_model import compile_labeller, label_first_sentences
-from revscope.operators.sentiment import prepare_lexicon
+from revscope.operators.sentiment import label_first_sentences, prepare_lexicon
 from revscope.plans import pipelines
-from revscope.session import new_location
+from revscope.session import cached, new_location
 from revscope.sources.lines import table_path
 from revscope.sources.tables import VersionedTable, read_table
 
@@ -59,7 +60,12 @@ def append_parsed(spark: SparkSession, source: str, output: str, checkpoint: str
 
 def dedup_lines(spark: SparkSession, source: str, output: str, checkpoint: str,
                 max_files: int | None = None, pattern: str | None = None) -> None:
-    """Pass each distinct line once. State keeps a SHA-256 digest per line seen."""
+    """Pass each distinct line once.
+
+    State keeps a SHA-256 digest of every line seen, for ever. Long-running streams need
+    the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``), which keeps
+    it on disk; the default store holds it in executor memory.
+    """
     stream = line_stream(spark, source, max_files, pattern).withColumn(
         "_digest", F.unhex(F.sha2(F.col("value"), 256)))
     out = stream.dropDuplicates(["_digest"]).select("value")
@@ -67,12 +73,25 @@ def dedup_lines(spark: SparkSession, source: str, output: str, checkpoint: str,
          checkpoint)
 
 
-def _merge_batches(spark: SparkSession, table: str, keys, name: str, prepare=None):
-    """foreachBatch handler: upsert each micro-batch into ``table`` exactly once."""
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it first used ``checkpoint``."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def _merge_batches(spark: SparkSession, table: str, keys, checkpoint: str, sole: bool = False):
+    """foreachBatch handler: upsert each micro-batch into ``table`` exactly once.
+
+    ``sole=True`` is for running aggregates, whose rows replace earlier ones: it refuses
+    a table that another stream has written.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        pipelines.upsert_table(spark, rows, table, keys=keys, txn=f"{name}:{batch_id}")
+        stream = _stream_id(spark, checkpoint)
+        latest = VersionedTable(spark, table).latest()
+        if sole and latest and set(latest["applied"]) != {stream}:
+            raise RuntimeError(f"{table} holds the aggregates of another stream")
+        with cached(batch) as rows:
+            pipelines.upsert_table(spark, rows, table, keys=keys, txn=(stream, batch_id))
 
     return handle
 
@@ -84,7 +103,7 @@ def running_approval(spark: SparkSession, source: str, table: str, checkpoint: s
     b = bool_value(F.col("recommended"))
     counts = rows.groupBy("app_id").agg(
         F.count_if(b).alias("recommended_count"), F.count_if(~b).alias("not_recommended_count"))
-    handler = _merge_batches(spark, table, ("app_id",), "approval")
+    handler = _merge_batches(spark, table, ("app_id",), checkpoint, sole=True)
     _run(counts.writeStream.outputMode("update").foreachBatch(handler), checkpoint)
 
 
@@ -106,53 +125,41 @@ def daily_volume(spark: SparkSession, source: str, table: str, checkpoint: str,
         .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("rec")).alias("recommended"))
         .select(F.to_date(F.col("window.start")).alias("day"), "reviews", "recommended")
     )
-    handler = _merge_batches(spark, table, ("day",), "daily_volume")
+    handler = _merge_batches(spark, table, ("day",), checkpoint, sole=True)
     _run(counts.writeStream.outputMode("update").foreachBatch(handler), checkpoint)
 
 
 def labelled_appends(spark: SparkSession, source: str, table: str, checkpoint: str,
                      dictionary: DataFrame, lexicon: DataFrame,
                      max_files: int | None = None, pattern: str | None = None) -> None:
-    """Label each arriving core-profile review and append it to ``table``.
-
-    With a word list within the compiled bounds the label is a per-row
-    expression, so the stream is a plain projection into the file sink. Otherwise
-    each micro-batch is labelled with the join plan and appended to a versioned
-    table under the batch id, once.
-    """
+    """Label each arriving core-profile review and append it to ``table``, once."""
     rows = parse_reviews(line_stream(spark, source, max_files, pattern), CORE)
     weights = prepare_lexicon(lexicon)
-    compiled = compile_labeller(weights, dictionary)
-    cols = ["index", "review_id", "review", "predicted_sentiment"]
-    if compiled is not None:
-        out = compiled.label(rows).select(*cols)
-        _run(out.writeStream.format("parquet").option("path", f"{table}/rows")
-             .outputMode("append"), checkpoint)
-        return
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = label_first_sentences(batch, weights, dictionary).select(*cols)
-        VersionedTable(spark, table).commit(labelled, "append", txn=f"labels:{batch_id}",
-                                            append=True)
+        with cached(batch) as reviews:
+            labelled = label_first_sentences(reviews, weights, dictionary)
+            VersionedTable(spark, table).commit(
+                labelled.select("index", "review_id", "review", "predicted_sentiment"), "append",
+                txn=(_stream_id(spark, checkpoint), batch_id), append=True)
 
     _run(rows.writeStream.foreachBatch(handle), checkpoint)
 
 
-def read_labelled(spark: SparkSession, table: str) -> DataFrame:
-    """Rows written by :func:`labelled_appends`, whichever sink it used."""
-    store = VersionedTable(spark, table)
-    if store.exists():
-        return store.read()
-    return spark.read.parquet(f"{table}/rows")
-
-
 def continuous_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
                       max_files: int | None = None, pattern: str | None = None) -> None:
-    """Merge each micro-batch of later lines into the keyed review table on ``index``."""
-    lines = line_stream(spark, source, max_files, pattern)
-    handler = _merge_batches(spark, table, ("index",), "upsert",
-                             prepare=pipelines.full_approval_rows)
-    _run(lines.writeStream.foreachBatch(handler), checkpoint)
+    """Merge later lines into the keyed table of full-profile reviews on ``index``.
+
+    The table holds no approval, since that depends on all reviews of a game and not on
+    one micro-batch; :func:`read_with_approval` attaches it.
+    """
+    rows = parse_reviews(line_stream(spark, source, max_files, pattern), FULL)
+    _run(rows.writeStream.foreachBatch(_merge_batches(spark, table, ("index",), checkpoint)), checkpoint)
+
+
+def read_with_approval(spark: SparkSession, table: str) -> DataFrame:
+    """The stored reviews, each with its game's approval over the whole table."""
+    return reviews_with_approval(read_table(spark, table))
 
 
 # -- named queries over a data folder ---------------------------------------
@@ -194,14 +201,14 @@ def streaming_sentiment_labels(spark, data_dir):
                      spark.read.parquet(table_path(data_dir, "spelling_dictionary")),
                      spark.read.parquet(table_path(data_dir, "sentiment_lexicon")),
                      pattern=DUMP)
-    return read_labelled(spark, f"{out}/table")
+    return read_table(spark, f"{out}/table")
 
 
 def streaming_upsert(spark, data_dir):
     out = new_location(spark, "stream_upsert")
     table = f"{out}/table"
-    pipelines.store_full_approval(
-        spark, spark.read.parquet(table_path(data_dir, "review_lines")).select("value"), table)
+    base = spark.read.parquet(table_path(data_dir, "review_lines")).select("value")
+    pipelines.upsert_table(spark, parse_reviews(base, FULL), table)
     continuous_upsert(spark, data_dir, table, f"{out}/_checkpoint",
                       pattern=LATER_DUMP)
-    return read_table(spark, table)
+    return read_with_approval(spark, table)

@@ -94,9 +94,9 @@ def test_table_create_merge_and_failed_merge(spark, scratch):
 def test_rerun_with_the_same_transaction_is_a_no_op(spark, scratch):
     path = f"{scratch}/t"
     src = frame(spark, [("1", "a", "en")])
-    upsert_table(spark, src, path, txn="load-1")
-    upsert_table(spark, frame(spark, [("1", "b", "en")]), path, txn="load-2")
-    upsert_table(spark, src, path, txn="load-1")
+    upsert_table(spark, src, path, txn=("load", 1))
+    upsert_table(spark, frame(spark, [("1", "b", "en")]), path, txn=("load", 2))
+    upsert_table(spark, src, path, txn=("load", 1))
     assert rows(read_table(spark, path)) == [("1", "b", "en")]
     assert VersionedTable(spark, path).latest()["version"] == 2
 

@@ -20,21 +20,22 @@ def test_labelling_has_no_python(spark, data_dir):
     assert "Python" not in p and "ArrowEval" not in p
 
 
-def test_broadcast_option(spark, data_dir):
-    rows = parse_reviews(spark.read.parquet(f"{data_dir('sf0.001')}/review_lines.parquet"), "core")
-    p = plan(attach_approval(rows, approval(rows), broadcast=True))
-    assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
+def test_small_stored_approval_is_broadcast(spark, data_dir):
+    p = plan(q.reviews_with_stored_approval(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in p and "hashpartitioning" not in p
 
 
-def test_preview_query_and_cache(spark):
-    from pyspark.sql import functions as F
+def test_registered_parse_has_no_exchange(spark, data_dir):
+    assert "Exchange" not in plan(q.parse_full_profile(spark, data_dir("sf0.001")))
 
-    from revscope.operators.access import cached, preview, query
 
-    df = spark.range(100).withColumn("k", F.col("id") % 7)
-    page = preview(df, 5, order_by=[F.col("k").desc(), F.col("id")], pos_col="pos").collect()
-    assert [r.pos for r in page] == [1, 2, 3, 4, 5] and all(r.k == 6 for r in page)
-    assert query(spark, "SELECT count(*) AS n FROM t WHERE k = 0", t=df).first().n == 15
-    with cached(df) as c:
-        assert c.is_cached and c.count() == 100
-    assert not df.is_cached
+def test_merge_source_is_computed_once(spark, scratch, monkeypatch):
+    from revscope.plans import pipelines
+
+    seen = []
+    merge = pipelines.merge_rows
+    monkeypatch.setattr(pipelines, "merge_rows", lambda t, s, *a: seen.append(s.is_cached) or merge(t, s, *a))
+    rows = spark.createDataFrame([("1", "a")], "index string, x string")
+    pipelines.upsert_table(spark, rows, f"{scratch}/t")
+    pipelines.upsert_table(spark, rows, f"{scratch}/t")
+    assert seen == [True] and not rows.is_cached

@@ -2,12 +2,14 @@
 
 import os
 
+import pytest
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from oracle_compare import diff, spark_rows
-from revscope.operators.approval import approval
+from revscope.operators.approval import approval, reviews_with_approval
 from revscope.operators.parse import parse_reviews
 from revscope.sources.tables import read_table
 from revscope.streaming import jobs
@@ -87,3 +89,59 @@ def test_daily_volume_drops_only_late_rows(spark, scratch):
                       lateness="2 days", max_files=1)
     got = {str(r.day): r.reviews for r in read_table(spark, f"{scratch}/t").collect()}
     assert got == {"1970-01-11": 2, "1970-01-20": 1, "1970-01-21": 2}
+
+
+def review(i, text="ok", recommended=True):
+    """One made-up full-profile line."""
+    return (f"{i},10,G,{i},english,{text},86400,86400,{recommended},1,0,0.5,0,True,False,False,"
+            f"76561198000000001,1,1,1.0,0.0,1.0,1.0")
+
+
+def test_two_feeds_into_one_table_both_arrive(spark, scratch):
+    for feed in ("a", "b"):
+        os.makedirs(f"{scratch}/{feed}")
+        write_file(f"{scratch}/{feed}/1.parquet", [review(1 if feed == "a" else 2)])
+    for feed in ("a", "b", "a"):  # the last run is a restart with nothing new
+        jobs.continuous_upsert(spark, f"{scratch}/{feed}", f"{scratch}/t", f"{scratch}/chk-{feed}")
+    assert sorted(r["index"] for r in read_table(spark, f"{scratch}/t").collect()) == ["1", "2"]
+
+
+def test_running_counts_refuse_another_streams_table(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    write_file(f"{scratch}/in/1.parquet", [review(1)])
+    jobs.running_approval(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/c1")
+    with pytest.raises(Exception, match="another stream"):
+        jobs.running_approval(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/c2")
+
+
+def test_upserted_approval_does_not_depend_on_batches(spark, scratch):
+    lines = [review(1), review(2, recommended=False), review(1, "edited", False), review(3)]
+    os.makedirs(f"{scratch}/in")
+    for run, line in enumerate(lines):  # a restart for every file
+        write_file(f"{scratch}/in/{run}.parquet", [line])
+        jobs.continuous_upsert(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/chk", max_files=1)
+    got = jobs.read_with_approval(spark, f"{scratch}/t")
+    want = reviews_with_approval(parse_reviews(spark.createDataFrame([(x,) for x in lines[1:]], "value string"), "full"))
+    assert diff(spark_rows(got), spark_rows(want.select(*got.columns))) == ""
+
+
+def test_labels_stay_when_the_word_list_changes(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    words = spark.createDataFrame([("good", 5)], "word string, freq bigint")
+    lists = [[("good", 1)], [("good", -1)] + [(f"word{k}", 1) for k in range(3000)]]
+    for run, terms in enumerate(lists):
+        write_file(f"{scratch}/in/{run}.parquet", [review(run, "goood game"), review(10 + run, "")])
+        jobs.labelled_appends(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/chk", words,
+                              spark.createDataFrame(terms, "term string, weight int"))
+    got = {(r["index"], r["predicted_sentiment"]) for r in read_table(spark, f"{scratch}/t").collect()}
+    assert got == {("0", "positive"), ("10", None), ("1", "negative"), ("11", None)}
+
+
+def test_plain_text_dump(spark, scratch):
+    from revscope.sources.lines import read_lines
+
+    with open(f"{scratch}/dump.csv", "w", encoding="utf-8") as file:
+        file.write("\n".join(["index,app_id", review(1, '"Good", ünd'), "", review(2, " good ")]))
+    rows = parse_reviews(read_lines(spark, f"{scratch}/dump.csv"), "full").collect()
+    assert [(r["index"], r["review"]) for r in rows] == [("2", " good ")]
+    assert read_lines(spark, f"{scratch}/dump.csv", spread=True).count() == 4

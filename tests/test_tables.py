@@ -4,7 +4,8 @@ import math
 
 import pytest
 
-from revscope.sources.csv_export import export_csv, read_csv_export
+from revscope.plans.pipelines import upsert_table
+from revscope.sources.csv_export import READ_OPTIONS, export_csv, read_csv_export
 from revscope.sources.tables import TableExistsError, VersionedTable, create_table, read_table
 
 # made-up review texts that are hard to write as CSV
@@ -23,12 +24,46 @@ def test_csv_round_trip(spark, scratch):
     assert read_csv_export(spark, f"{scratch}/export", df.schema).count() == 2
 
 
-def test_csv_has_header(spark, scratch):
-    df = spark.createDataFrame([("1", "x")], "a string, b string")
-    export_csv(spark, df, f"{scratch}/e")
-    folder = VersionedTable(spark, f"{scratch}/e").location()
-    first = spark.read.text(folder).where("value like '%a%'").first().value
-    assert first == '"a","b"'
+def test_export_location_is_plain_csv(spark, scratch):
+    location = f"{scratch}/e"
+    for rows in ([("1", "x"), ("2", "y")], [("3", "z")]):
+        export_csv(spark, spark.createDataFrame(rows, "a string, b string"), location)
+        back = spark.read.options(**READ_OPTIONS).csv(location)
+        assert back.columns == ["a", "b"] and sorted(map(tuple, back.collect())) == rows
+
+
+def test_a_stop_during_a_commit_leaves_the_table_readable(spark, scratch, monkeypatch):
+    t = VersionedTable(spark, f"{scratch}/t")
+    t.commit(spark.createDataFrame([("1",)], "a string"), "create")
+    later = spark.createDataFrame([("2",)], "a string")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(VersionedTable, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            t.commit(later, "rewrite", txn=("job", 1))
+    assert [r.a for r in read_table(spark, f"{scratch}/t").collect()] == ["1"]
+    t.commit(later, "rewrite", txn=("job", 1))
+    assert [r.a for r in read_table(spark, f"{scratch}/t").collect()] == ["2"]
+
+
+def test_two_writers_cannot_claim_one_version(spark, scratch):
+    t = VersionedTable(spark, f"{scratch}/t")
+    record = t.commit(spark.createDataFrame([("1",)], "a string"), "create")
+    with pytest.raises(Exception, match="(?i)exist"):
+        t._publish(t._draft(record), 1)
+    assert t.latest() == record
+
+
+def test_small_merge_leaves_most_files_in_place(spark, scratch):
+    rows = spark.range(2000).selectExpr("cast(id as string) AS index", "'old' AS x")
+    before = upsert_table(spark, rows, f"{scratch}/t")
+    after = upsert_table(spark, rows.limit(5).selectExpr("index", "'new' AS x"), f"{scratch}/t")
+    assert len(set(before["data"]) & set(after["data"])) >= len(before["data"]) - 5
+    table = read_table(spark, f"{scratch}/t")
+    assert table.count() == 2000 and table.where("x = 'new'").count() == 5
 
 
 def test_create_refuses_existing_table(spark, scratch):

@@ -64,59 +64,3 @@ def test_labels(spark):
     assert scores[("0", 1)] == -1 and scores[("1", 0)] == -1
 
 
-def test_compiled_labeller_equals_join_plan(spark):
-    from revscope.operators.lexicon_model import compile_labeller
-
-    weights, dictionary = model(spark)
-    dictionary = dictionary.unionByName(spark.createDataFrame(
-        [("never", 3), ("not", 9), ("bad", 4), ("fun", 2)], "word string, freq bigint"))
-    # made-up reviews: typos that correct into and out of weighted words and negators
-    reviews = ["Nott good at all", "nevr bad", "Goood. bad", "gamee goid", "no gooood", "BAD",
-               "nott nott good", "", "?!", "Très bien, good", "not bads", "badd funn"]
-    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(reviews)],
-                                 "index string, review string")
-    toks = rows.select(F.explode(tokens_of(F.col("review"))).alias("token"))
-    fixes = spelling_corrections(toks, dictionary)
-    want = {r["index"]: r.predicted_sentiment
-            for r in first_sentence_labels(rows, fixes, weights).collect()}
-    compiled = compile_labeller(weights, dictionary)
-    got = {r["index"]: r.predicted_sentiment for r in compiled.label(rows).collect()}
-    assert got == want
-    assert got["0"] == "negative" and got["1"] is not None
-
-
-def test_compiled_sentence_and_review_scores_equal_join_plan(spark):
-    from revscope.operators.lexicon_model import compile_labeller
-    from revscope.operators.sentiment import overall_scores
-
-    weights, dictionary = model(spark)
-    dictionary = dictionary.unionByName(spark.createDataFrame(
-        [("never", 3), ("not", 9), ("bad", 4)], "word string, freq bigint"))
-    # made-up reviews with several sentences, negation at sentence starts and typos
-    reviews = ["Good. Not good. nott bad!", "great... never goid", "", "Bad bad. ?", "no. good"]
-    rows = spark.createDataFrame([(str(i), str(i), t) for i, t in enumerate(reviews)],
-                                 "index string, review_id string, review string")
-    toks = rows.select(F.explode(tokens_of(F.col("review"))).alias("token"))
-    fixes = spelling_corrections(toks, dictionary)
-    compiled = compile_labeller(weights, dictionary)
-    key = lambda r: tuple(str(v) for v in r)
-    assert sorted(map(tuple, compiled.sentence_scores(rows).collect()), key=key) == sorted(
-        map(tuple, sentence_scores(rows, fixes, weights).collect()), key=key)
-    assert sorted(map(tuple, compiled.overall(rows).collect()), key=key) == sorted(
-        map(tuple, overall_scores(rows, fixes, weights).collect()), key=key)
-
-
-def test_label_falls_back_to_join_plan_beyond_bounds(spark, monkeypatch):
-    from revscope.operators import lexicon_model
-    from revscope.operators.lexicon_model import compile_labeller, label_first_sentences
-
-    weights, dictionary = model(spark)
-    rows = spark.createDataFrame([("0", "Goood game. bad"), ("1", "not good"), ("2", "")],
-                                 "index string, review string")
-    small = {r["index"]: r.predicted_sentiment
-             for r in label_first_sentences(rows, weights, dictionary).collect()}
-    monkeypatch.setattr(lexicon_model, "MAX_TERMS", 1)
-    assert compile_labeller(weights, dictionary) is None
-    large = {r["index"]: r.predicted_sentiment
-             for r in label_first_sentences(rows, weights, dictionary).collect()}
-    assert small == large == {"0": "positive", "1": "negative", "2": None}
