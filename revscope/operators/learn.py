@@ -150,10 +150,11 @@ def tfidf(docs: DataFrame, text_col: str = "review", id_cols=("index", "review_i
     starts = F.filter(F.sequence(F.lit(0), F.size("_t") - 1),
                       lambda i: (i == 0) | (F.get(F.col("_t"), i) != F.get(F.col("_t"), i - 1)))
     runs = sorted_tokens.select(*id_cols, "_t", starts.alias("_s"))
-    runs = runs.select(*id_cols, "_t", "_s", F.posexplode("_s").alias("_k", "_start"))
-    end = F.coalesce(F.get(F.col("_s"), F.col("_k") + 1), F.size("_t"))
-    tf = runs.select(*id_cols, F.get(F.col("_t"), F.col("_start")).alias("term"),
-                     (end - F.col("_start")).cast("bigint").alias("tf"))
+    # (term, count) pairs are built before the explode, so no row carries the whole text's tokens
+    counted = F.transform(F.sequence(F.lit(0), F.size("_s") - 1), lambda k: F.struct(
+        F.get(F.col("_t"), F.get(F.col("_s"), k)).alias("term"),
+        (F.coalesce(F.get(F.col("_s"), k + 1), F.size("_t")) - F.get(F.col("_s"), k)).cast("bigint").alias("tf")))
+    tf = runs.select(*id_cols, F.inline(counted))
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = df_.select("term", F.ln((n_docs + F.lit(1.0)) / (F.col("df") + 1)).alias("idf"))
     return tf.join(idf, on="term").select(
