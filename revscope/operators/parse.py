@@ -160,6 +160,51 @@ def parse_reviews(lines: DataFrame, profile: Profile | str = "core",
     )
 
 
+def realigned_fields(fields: Column) -> Column:
+    """The 23 fields of a line whose title or review may hold commas, NULL if there are none.
+
+    One empty trailing field is taken off. The first two and the last 17 fields of a longer
+    line have fixed places. Between them, the review id is the first int, after at least one
+    field of title, that a language (lower-case a-z) and at least one field of review follow.
+    """
+    n = F.size(fields)
+    middle = F.slice(fields, 3, F.greatest(n - 19, F.lit(0)))
+    starts_review = F.transform(middle, lambda x, i: (
+        (i > 0) & (i + 2 < F.size(middle)) & F.coalesce(F.get(middle, i + 1).rlike(r"^[a-z]+\z"), F.lit(False)) & int_valid(x)))
+    at = F.array_position(starts_review, True).cast("int")  # from 1; 0 when there is none
+    joined = F.concat(
+        F.slice(fields, 1, 2),
+        F.array(
+            F.array_join(F.slice(middle, 1, F.greatest(at - 1, F.lit(0))), SEPARATOR),
+            F.get(middle, at - 1), F.get(middle, at),
+            F.array_join(F.slice(middle, at + 2, F.size(middle)), SEPARATOR)),
+        F.slice(fields, -17, 17))
+    return F.when(n == 23, fields).when((n > 23) & (at > 0), joined)
+
+
+def _realigned(lines: DataFrame, value_col: str) -> DataFrame:
+    """Each line with its ``fields`` after realignment and whether that changed them."""
+    split = _split_once(lines, value_col, SEPARATOR)
+    fields, n = F.col("fields"), F.size("fields")
+    extra = (n > 23) & (F.get(fields, n - 1) == "")
+    trimmed = split.select(value_col, F.explode(F.array(F.when(extra, F.slice(fields, 1, n - 1)).otherwise(fields))).alias("fields"))
+    return trimmed.select(value_col, (n > 23).alias("realigned"), F.explode(F.array(realigned_fields(fields))).alias("fields"))
+
+
+def realigned_reviews(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Full-profile rows, with those recovered from lines that commas made too long.
+
+    ``realigned`` tells the recovered rows. Repeats are kept.
+    """
+    return _realigned(lines, value_col).where(profile_predicate(F.col("fields"), FULL)).select(
+        *[F.get("fields", F.lit(p)).alias(FIELD_NAMES[p]) for p in FULL.keep], "realigned")
+
+
+def unrecoverable_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """The lines that :func:`realigned_reviews` leaves out, as they are."""
+    return _realigned(lines, value_col).where(~profile_predicate(F.col("fields"), FULL)).select(value_col)
+
+
 def rejected_lines(lines: DataFrame, profile: Profile | str = "full",
                    value_col: str = "value", sep: str = SEPARATOR) -> DataFrame:
     """Lines ``profile`` drops, with their field count and first failing position."""

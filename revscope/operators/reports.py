@@ -186,3 +186,67 @@ def dump_changes(later: DataFrame, base: DataFrame) -> DataFrame:
     )
     return joined.select("index", "review_id", change.alias("change"),
                          F.coalesce(flipped, F.lit(False)).alias("flipped"))
+
+
+def worst_review_weeks(full: DataFrame) -> DataFrame:
+    """Each game's seven days with the most negative reviews, beside its usual week.
+
+    Rows equal in all columns count once; a digest stands for them in the shuffle. What
+    remains per game is one row per day.
+    """
+    digest = F.sha2(F.concat_ws(",", *full.columns), 256)  # no field holds a comma
+    reviews = full.select(
+        "app_id", F.unix_date(epoch_day(F.col("timestamp_created"))).alias("day"),
+        (~bool_value(F.col("recommended"))).cast("int").alias("negative"), digest.alias("digest")).distinct()
+    days = reviews.groupBy("app_id", "day").agg(F.sum("negative").alias("negative"), F.count("*").alias("reviews"))
+    week = Window.partitionBy("app_id").orderBy("day").rangeBetween(0, 6)
+    runs = days.select("*", F.sum("negative").over(week).alias("week_negative"), F.sum("reviews").over(week).alias("week_reviews"))
+    start = F.struct((-F.col("week_negative")).alias("order"), "day", "week_negative", "week_reviews")
+    span = F.greatest(F.max("day") - F.min("day") + 1, F.lit(7))
+    return runs.groupBy("app_id").agg(
+        F.min(F.when(F.col("negative") > 0, start)).alias("worst"), (F.sum("negative") * 7 / span).alias("usual_negative"),
+    ).where("worst is not null").select(
+        "app_id", F.date_from_unix_date("worst.day").alias("week_start"), F.col("worst.week_negative").alias("negative_reviews"),
+        F.col("worst.week_reviews").alias("reviews"), "usual_negative")
+
+
+def author_bias(full: DataFrame, approval: DataFrame, least_reviews: int = 10) -> DataFrame:
+    """How much more often than others an account recommends the games it reviews.
+
+    ``approval`` has ``percentage_liked`` per ``app_id``. Repeated reviews count once.
+    """
+    reviews = full.select("authorSteamid", "review_id", "app_id", bool_value(F.col("recommended")).alias("liked")).distinct()
+    return reviews.join(approval.select("app_id", "percentage_liked"), "app_id", "left").groupBy("authorSteamid").agg(
+        F.count("*").alias("reviews"), (F.count_if("liked") / F.count("*") * 100).alias("approval_pct"),
+        F.avg("percentage_liked").alias("expected_pct"),
+    ).where(F.col("reviews") >= least_reviews).withColumn("bias", F.round(F.col("approval_pct") - F.col("expected_pct"), 6))
+
+
+def games_liked_together(full: DataFrame, k: int = 10, block: int = 1000) -> DataFrame:
+    """For each game, the ``k`` games whose recommending accounts overlap most with its own.
+
+    Similarity is the share of accounts liking both among those liking either. The games of
+    an account are cut into blocks of about ``block``, and every two blocks meet in a join
+    group of their own, so an account that likes very many games is spread over many tasks.
+    """
+    likes = full.where(bool_value(F.col("recommended"))).select(
+        F.col("authorSteamid").alias("account"), int_value(F.col("app_id")).alias("app_id")).distinct()
+    accounts = likes.groupBy("account").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("games"))
+    placed = likes.join(accounts.where("games > 1"), "account").withColumn("own", F.pmod(F.hash("app_id"), "blocks"))
+    first = placed.select("account", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"), F.col("app_id").alias("a"))
+    second = placed.select("account", F.explode(F.sequence(F.lit(0), "own")).alias("i"), F.col("own").alias("j"), F.col("app_id").alias("b"))
+    pairs = first.join(second, ["account", "i", "j"]).where("i < j or a < b")
+    shared = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("shared"))
+    fans = likes.groupBy("app_id").agg(F.count("*").alias("fans"))
+    counted = shared.join(fans.toDF("a", "fans_a"), "a").join(fans.toDF("b", "fans_b"), "b")
+    counted = counted.withColumn("similarity", F.col("shared") / (F.col("fans_a") + F.col("fans_b") - F.col("shared")))
+    both = [counted.select(F.col(x).alias("app_id"), F.col(y).alias("other_app_id"), "shared", "similarity") for x, y in ("ab", "ba")]
+    order = [F.desc("similarity"), F.desc("shared"), F.asc("other_app_id")]
+    ranked = top_k_per_group(both[0].union(both[1]), ["app_id"], order, k)
+    return ranked.select("app_id", F.col("rank").cast("int").alias("rank"), "other_app_id", "shared", "similarity")
+
+
+def label_shares(labelled: DataFrame, label: str = "predicted_sentiment") -> DataFrame:
+    """Per game, the rows that have a label and the percentage of them labelled positive."""
+    counts = labelled.groupBy("app_id").agg(F.count(label).alias("labelled"), F.count_if(F.col(label) == "positive").alias("_positive"))
+    return counts.select("app_id", "labelled", (F.try_divide("_positive", "labelled") * 100).alias("positive_pct"))

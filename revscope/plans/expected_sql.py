@@ -414,7 +414,65 @@ SENTIMENT_SHARE_BY_MONTH = (
     f"= 'negative') AS negative, positive / count(*) * 100 AS positive_pct FROM {_FULL_FIRST} "
     f"GROUP BY 1, 2")
 
+_FULL_CHECKS = " AND ".join(_check(f"f[{p + 1}]", k) for p, k in FULL.checks.items())
+REALIGNED_REVIEW_TABLE = (
+    f"WITH s AS (SELECT string_split(value, ',') AS f FROM review_lines), "
+    f"t AS (SELECT CASE WHEN len(f) > 23 AND f[len(f)] = '' THEN f[1:len(f) - 1] ELSE f END AS f FROM s), "
+    f"p AS (SELECT f, list_min(list_filter(range(4, len(f) - 18), lambda i: {_int('f[i]')} IS NOT NULL "
+    f"AND regexp_full_match(f[i + 1], '[a-z]+'))) AS i FROM t), "
+    f"r AS (SELECT len(f) > 23 AS realigned, CASE WHEN len(f) = 23 THEN f WHEN len(f) > 23 AND i IS NOT NULL THEN "
+    f"list_concat([f[1], f[2], array_to_string(f[3:i - 1], ','), f[i], f[i + 1], array_to_string(f[i + 2:len(f) - 17], ',')], "
+    f"f[len(f) - 16:len(f)]) END AS f FROM p) SELECT "
+    + ", ".join(f'f[{i + 1}] AS "{n}"' for i, n in enumerate(FIELD_NAMES)) + f", realigned FROM r WHERE {_FULL_CHECKS}")
+REFRESHED_APPROVAL_TABLE = (
+    f"WITH m AS ({FULL_APPROVAL_TABLE_UPDATE}) SELECT {_FULL_SELECT} FROM m r LEFT JOIN "
+    f"({_approval('m', 'app_id')}) a USING (app_id)")
+_UPDATED = _int("timestamp_updated", "BIGINT")
+REVIEW_HISTORY_TABLE = (
+    f"SELECT * EXCLUDE (dump), CAST(row_number() OVER w AS INTEGER) AS version, {_UPDATED} AS valid_from, "
+    f"lead({_UPDATED}) OVER w AS valid_to, lead({_UPDATED}) OVER w IS NULL AS is_current FROM ("
+    f"SELECT * FROM (SELECT *, 1 AS dump FROM {FULL_ROWS} UNION ALL SELECT *, 2 FROM {FULL_LATER_ROWS}) "
+    f"QUALIFY row_number() OVER (PARTITION BY review_id, {_UPDATED} ORDER BY dump DESC, concat_ws(',', {_ALL})) = 1) "
+    f"WINDOW w AS (PARTITION BY review_id ORDER BY {_UPDATED})")
+WORST_REVIEW_WEEK_BY_APP = (
+    f"WITH r AS (SELECT app_id, {_DAY} AS day, NOT {_bool('recommended')} AS bad FROM (SELECT DISTINCT * FROM {FULL_ROWS})), "
+    f"u AS (SELECT app_id, count(*) FILTER (WHERE bad) * 7 / greatest(max(day) - min(day) + 1, 7) AS usual_negative "
+    f"FROM r GROUP BY app_id) SELECT s.app_id, s.day AS week_start, count(*) FILTER (WHERE bad) AS negative_reviews, "
+    f"count(*) AS reviews, any_value(usual_negative) AS usual_negative "
+    f"FROM (SELECT DISTINCT app_id, day FROM r WHERE bad) s JOIN r ON r.app_id = s.app_id AND r.day - s.day BETWEEN 0 AND 6 "
+    f"JOIN u ON u.app_id = s.app_id GROUP BY s.app_id, s.day "
+    f"QUALIFY row_number() OVER (PARTITION BY s.app_id ORDER BY negative_reviews DESC, s.day) = 1")
+AUTHOR_APPROVAL_BIAS = (
+    f"SELECT *, round(approval_pct - expected_pct, 6) AS bias FROM (SELECT authorSteamid, count(*) AS reviews, "
+    f"count(*) FILTER (WHERE liked) / count(*) * 100 AS approval_pct, avg(percentage_liked) AS expected_pct "
+    f"FROM (SELECT DISTINCT authorSteamid, review_id, app_id, {_bool('recommended')} AS liked FROM {FULL_ROWS}) "
+    f"JOIN ({APPROVAL_BY_APP_FULL}) USING (app_id) GROUP BY authorSteamid HAVING count(*) >= 10)")
+GAMES_LIKED_TOGETHER = (
+    f"WITH l AS (SELECT DISTINCT authorSteamid AS account, {_int('app_id')} AS app FROM {FULL_ROWS} WHERE {_bool('recommended')}), "
+    f"n AS (SELECT app, count(*) AS n FROM l GROUP BY app), s AS (SELECT a.app AS a, b.app AS b, count(*) AS shared "
+    f"FROM l a JOIN l b ON a.account = b.account AND a.app <> b.app GROUP BY ALL) "
+    f"SELECT a AS app_id, CAST(row_number() OVER (PARTITION BY a ORDER BY shared / (x.n + y.n - shared) DESC, shared DESC, b) "
+    f"AS INTEGER) AS rank, b AS other_app_id, shared, shared / (x.n + y.n - shared) AS similarity "
+    f"FROM s JOIN n x ON x.app = a JOIN n y ON y.app = b QUALIFY rank <= 10")
+_FIRST_LATER = _FIRST.replace("FROM review_lines", "FROM review_update_lines")
+_CORE_COLUMNS = ", ".join(f'"{c}"' for c in CORE.columns)
+SENTIMENT_CHANGE_AFTER_UPDATE = (
+    f"WITH t AS (SELECT * FROM {_FIRST}), s AS (SELECT DISTINCT {_CORE_COLUMNS}, predicted_sentiment FROM {_FIRST_LATER}), "
+    f"m AS (SELECT s.app_id, s.predicted_sentiment FROM t JOIN s USING (index) UNION ALL "
+    f"SELECT app_id, predicted_sentiment FROM t ANTI JOIN s USING (index) UNION ALL "
+    f"SELECT app_id, predicted_sentiment FROM s ANTI JOIN t USING (index)), "
+    + ", ".join(f"{side} AS (SELECT app_id, count(predicted_sentiment) AS n, count(*) FILTER (WHERE predicted_sentiment = "
+                f"'positive') / nullif(n, 0) * 100 AS pct FROM {rows} GROUP BY app_id)" for side, rows in (("b", "t"), ("a", "m")))
+    + " SELECT app_id, coalesce(b.n, 0), b.pct, coalesce(a.n, 0), a.pct FROM b FULL JOIN a USING (app_id)")
+
 EXPECTED_SQL = {
+    "realigned_review_table": REALIGNED_REVIEW_TABLE,
+    "refreshed_approval_table": REFRESHED_APPROVAL_TABLE,
+    "review_history_table": REVIEW_HISTORY_TABLE,
+    "worst_review_week_by_app": WORST_REVIEW_WEEK_BY_APP,
+    "author_approval_bias": AUTHOR_APPROVAL_BIAS,
+    "games_liked_together": GAMES_LIKED_TOGETHER,
+    "sentiment_change_after_update": SENTIMENT_CHANGE_AFTER_UPDATE,
     "approval_by_early_access": APPROVAL_BY_EARLY_ACCESS,
     "language_share_by_app": LANGUAGE_SHARE_BY_APP,
     "rejected_lines_by_cause": REJECTED_LINES_BY_CAUSE,

@@ -7,6 +7,8 @@
 * :func:`sentiment_rows` - text-profile reviews with a label, nothing stored.
 * :func:`upsert_table` - create a table or merge new rows into it.
 * :func:`replay_by_day` - merge a later dump one UTC day at a time.
+* :func:`refresh_approval` - recompute the approval stored with every review.
+* :func:`add_to_history` / :func:`read_history` - every version of each review over time.
 
 Stored tables are versioned snapshots (:mod:`revscope.sources.tables`): a job
 that fails leaves the previous version current, and a job given a transaction
@@ -19,9 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.operators.approval import reviews_with_approval
+from revscope.operators.approval import APPROVAL_COLUMNS, reviews_with_approval
+from revscope.operators.history import VERSION_COLUMNS, review_versions
 from revscope.operators.merge import merge_rows
-from revscope.operators.parse import CORE, FULL, TEXT, drop_incomplete, parse_reviews
+from revscope.operators.parse import CORE, FIELD_NAMES, FULL, TEXT, drop_incomplete, parse_reviews
 from revscope.operators.reports import epoch_day
 from revscope.operators.sentiment import label_first_sentences
 from revscope.session import cached
@@ -92,6 +95,41 @@ def store_enriched(spark: SparkSession, lines: DataFrame, weights: DataFrame,
     return record
 
 
+def refresh_approval(spark: SparkSession, path: str) -> dict:
+    """Replace the approval in a stored table by that of all the rows it holds now.
+
+    Merges leave old rows with the approval of their time; afterwards all reviews of a game agree.
+    """
+    table = VersionedTable(spark, path)
+    latest = table.latest()
+    rows = table.read(latest["version"])
+    fresh = reviews_with_approval(rows.drop(*APPROVAL_COLUMNS)).select(*rows.columns)
+    return table.commit(fresh, "refresh approval", expected_version=latest["version"], keys=latest["keys"])
+
+
+def add_to_history(spark: SparkSession, lines: DataFrame, path: str, delivery: int) -> dict:
+    """Add the reviews of a dump to the stored history at ``path``, or start one.
+
+    ``delivery`` numbers the dumps; where two bring the same version of a review, the higher
+    one counts, in whatever order they are loaded. Only buckets with new rows are rewritten.
+    """
+    table, keys = VersionedTable(spark, path), ("review_id",)
+    latest = table.latest()
+    incoming = parse_reviews(lines, FULL).withColumn("delivery", F.lit(delivery))
+    if latest is None:
+        return table.commit(review_versions(incoming), "history", expected_version=0, keys=keys)
+    with cached(incoming) as rows:
+        buckets = {r[0] for r in rows.select(bucket_of(keys)).distinct().collect()}
+        known = table.read(latest["version"], buckets).select(*FIELD_NAMES, "delivery")
+        return table.commit(review_versions(known.unionByName(rows)), "history",
+                            expected_version=latest["version"], keys=keys, buckets=buckets)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """All versions of all reviews in a stored history."""
+    return VersionedTable(spark, path).read().select(*FIELD_NAMES, *VERSION_COLUMNS)
+
+
 def replay_by_day(spark: SparkSession, later_lines: DataFrame, path: str, staging: str,
                   run_id: str) -> list[dict]:
     """Merge the later dump into the table one UTC day of update time at a time.

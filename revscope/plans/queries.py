@@ -24,8 +24,10 @@ from revscope.operators.parse import (
     drop_incomplete,
     parse_reviews,
     profile_summary,
+    realigned_reviews,
     rejected_lines,
     split_fields,
+    unrecoverable_lines,
 )
 from revscope.operators.sentiment import label_first_sentences
 from revscope.plans import pipelines
@@ -101,6 +103,14 @@ def rejected_lines_report(spark, data_dir):
     return read_table(spark, location)
 
 
+def realigned_review_table(spark, data_dir):
+    """Store the intact reviews with those that commas had shifted; quarantine all other lines."""
+    location, dump = new_location(spark, "realigned_reviews"), lines(spark, data_dir)
+    VersionedTable(spark, new_location(spark, "unrecoverable_lines")).commit(unrecoverable_lines(dump), "quarantine")
+    VersionedTable(spark, location).commit(realigned_reviews(dump), "create")
+    return read_table(spark, location)
+
+
 def rejected_lines_by_cause(spark, data_dir):
     """Rejected dump lines counted by first failing position and number of fields."""
     return rejected_lines(lines(spark, data_dir), FULL).groupBy(
@@ -262,6 +272,21 @@ def approval_change_after_update(spark, data_dir):
     )
 
 
+def refreshed_approval_table(spark, data_dir):
+    """The merged table after its approval was computed anew over all its rows."""
+    location = _updated_full_table(spark, data_dir, "full_approval_table")
+    pipelines.refresh_approval(spark, location)
+    return read_table(spark, location)
+
+
+def review_history_table(spark, data_dir):
+    """Every version of each review over both dumps, with the time it was valid."""
+    location = new_location(spark, "review_history")
+    for delivery, dump in enumerate([lines, update_lines]):
+        pipelines.add_to_history(spark, dump(spark, data_dir), location, delivery)
+    return pipelines.read_history(spark, location)
+
+
 def daily_batch_replay(spark, data_dir):
     location = _base_table(spark, data_dir, "full_approval_table")
     pipelines.replay_by_day(spark, update_lines(spark, data_dir), location,
@@ -292,6 +317,14 @@ def enriched_review_table_update(spark, data_dir):
     return read_table(spark, _enriched_update(spark, data_dir, new_location(spark, "enriched_csv")))
 
 
+def sentiment_change_after_update(spark, data_dir):
+    """Share of positive labels per game before and after the later dump is merged."""
+    location = _enriched_update(spark, data_dir)
+    before, after = (reports.label_shares(read_table(spark, location, version)).toDF("app_id", f"labelled_{side}", f"positive_pct_{side}")
+                     for version, side in ((1, "before"), (None, "after")))
+    return before.join(after, "app_id", "full_outer").na.fill(0, ["labelled_before", "labelled_after"])
+
+
 def reference_column_merge(spark, data_dir):
     cols = pipelines.TWELVE_MERGE_COLUMNS
     return read_table(spark, _enriched_update(spark, data_dir, None,
@@ -352,6 +385,18 @@ def review_length_by_app(spark, data_dir):
     return reports.review_length_by_app(core_rows(spark, data_dir))
 
 
+def worst_review_week_by_app(spark, data_dir):
+    return reports.worst_review_weeks(full_rows(spark, data_dir))
+
+
+def author_approval_bias(spark, data_dir, least_reviews: int = 10):
+    return reports.author_bias(full_rows(spark, data_dir), approval_by_app_full(spark, data_dir), least_reviews)
+
+
+def games_liked_together(spark, data_dir, k: int = 10):
+    return reports.games_liked_together(full_rows(spark, data_dir), k)
+
+
 # -- approximate -------------------------------------------------------------
 def approx_distinct_authors_by_app(spark, data_dir, rsd: float = 0.01):
     return full_rows(spark, data_dir).groupBy("app_id").agg(
