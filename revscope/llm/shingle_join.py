@@ -53,34 +53,48 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
 
 
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """True for every value that occurs more than once."""
+    order = np.argsort(values, kind="stable")
+    same = values[order[1:]] == values[order[:-1]]
+    found = np.zeros(len(values), bool)
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
+
+
 def _fragments(docs: DataFrame, bits: int) -> DataFrame:
     """All sets, cut at the same places: one row per batch and fragment.
 
     A row packs the parts of many sets: their ids, their sizes, and 32 bits of each
-    shingle's hash below the ``bits`` that number the fragment.
+    shingle's hash below the ``bits`` that number the fragment. Shingles that several sets
+    of a batch share are only counted (``known``); one more set, made up of them, tells
+    other batches. A passage on a third of all documents is thus sent once per batch.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [s for s in shingle_sets(batch["text"]) if len(s)]
+            sets = {_set_id(s): s for s in shingle_sets(batch["text"]) if len(s)}
             if not sets:
                 continue
-            ids, hashes = np.array([_set_id(s) for s in sets]), np.concatenate(sets)
+            hashes = np.concatenate(list(sets.values()))
+            several = _repeated(hashes)
+            common = np.unique(hashes[several])
+            ids, hashes = np.array([*sets, ~_set_id(common)]), np.concatenate([hashes, common])
+            owner = np.repeat(np.arange(len(ids)), [*map(len, sets.values()), len(common)])
             fragment = (hashes >> np.uint64(64 - bits)).astype(np.uint32)
             order = np.argsort(fragment, kind="stable")
-            fragment, owner = fragment[order], np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
-            low = (hashes[order] >> np.uint64(32 - bits)).astype(np.uint32)
-            part = _runs(fragment.astype(np.int64) * len(sets) + owner)
-            sizes, first = np.diff(np.append(part, len(order))).astype(np.uint32), _runs(fragment)
+            fragment, owner, sent = fragment[order], owner[order], np.append(~several, np.ones(len(common), bool))[order]
+            low = (hashes[order][sent] >> np.uint64(32 - bits)).astype(np.uint32)
+            part, first = _runs(fragment.astype(np.int64) * len(ids) + owner), _runs(fragment)
+            sizes = np.add.reduceat(sent, part, dtype=np.uint32)
+            known = np.diff(np.append(part, len(order))).astype(np.uint32) - sizes
             cut = np.searchsorted(part, np.append(first, len(order)))
-            edge = np.append(first, len(order))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(fragment[first].astype(np.int64)),
-                pa.array([ids[owner[part[a:b]]].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary()),
-                pa.array([sizes[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary()),
-                pa.array([low[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary()),
-            ], ["fragment", "ids", "sizes", "shingles"])
+            edge = np.append(0, np.cumsum(sent))[np.append(first, len(order))]
+            packed = [[values[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
+                      for values, at in ((ids[owner[part]], cut), (sizes, cut), (known, cut), (low, edge))]
+            yield pa.RecordBatch.from_arrays([pa.array(fragment[first].astype(np.int64)), *(pa.array(p, pa.binary()) for p in packed)],
+                                             ["fragment", "ids", "sizes", "known", "shingles"])
 
-    return docs.mapInArrow(run, "fragment long, ids binary, sizes binary, shingles binary")
+    return docs.mapInArrow(run, "fragment long, ids binary, sizes binary, known binary, shingles binary")
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -89,19 +103,15 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 def _count_shared(table: pa.Table, parts: int) -> pa.Table:
     """In one fragment, how many shingles of each set occur in another set too."""
-    ids, sizes, shingles = _joined(table["ids"], np.int64), _joined(table["sizes"], np.uint32), _joined(table["shingles"], np.uint32)
-    ids, first = np.unique(ids, return_index=True)  # equal sets count once
-    chosen = np.zeros(len(sizes), bool)
-    chosen[first] = True
-    shingles = shingles[np.repeat(chosen, sizes)]
-    back = np.argsort(np.argsort(first))  # sets stand in the order of their first part
-    order = np.argsort(shingles)
-    same = shingles[order[1:]] == shingles[order[:-1]]
-    shared = np.zeros(len(shingles), bool)
-    shared[order[1:][same]] = shared[order[:-1][same]] = True
-    sizes = sizes[np.sort(first)].astype(np.int64)
-    counts = np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64)[back]
-    sizes, found = sizes[back], counts > 0
+    ids, shingles = _joined(table["ids"], np.int64), _joined(table["shingles"], np.uint32)
+    sizes, known = (_joined(table[c], np.uint32).astype(np.int64) for c in ("sizes", "known"))
+    chosen = np.zeros(len(ids), bool)
+    chosen[np.unique(ids, return_index=True)[1]] = True  # equal sets count once
+    shared = np.append(0, np.cumsum(_repeated(shingles[np.repeat(chosen, sizes)])))
+    ids, sizes, known = ids[chosen], sizes[chosen], known[chosen]
+    end = np.cumsum(sizes)
+    counts, sizes = shared[end] - shared[end - sizes] + known, sizes + known
+    found = counts > 0
     ids, counts, sizes = ids[found], counts[found], sizes[found]
     part = ids % parts
     order = np.argsort(part, kind="stable")
