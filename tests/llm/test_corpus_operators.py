@@ -87,6 +87,23 @@ def test_similar_groups_equal_brute_force(spark, monkeypatch, block):
     assert {r["doc_id"] for r in left.collect()} == {e[2] for e in expected}
 
 
+@pytest.mark.parametrize("partitions", [1, 30])
+def test_shared_shingles_do_not_depend_on_batches(spark, partitions):
+    """One passage that all texts share, and copies of whole texts, dealt over few or many batches."""
+    passage = " ".join(f"p{k}" for k in range(40))
+    rows = [(k, f"{passage} own{k % 20} " + " ".join(f"w{k % 20}-{j}" for j in range(k % 20))) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+    found = shingle_join._fragments(docs, 3).toPandas()
+    shared = {}
+    for _, group in found.groupby("fragment"):
+        counts = shingle_join._count_shared(pa.Table.from_pandas(group, preserve_index=False), 1).to_pydict()
+        for ids, n in zip(counts["ids"], counts["shared"], strict=True):
+            for key, count in zip(np.frombuffer(ids, np.int64), np.frombuffer(n, np.uint32), strict=True):
+                shared[int(key)] = shared.get(int(key), 0) + int(count)
+    sets = {r["set_id"] for r in shingle_join._describe(docs).collect()}
+    assert len(sets) == 20 and {shared[s] for s in sets} == {36}
+
+
 def test_components(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     found = components(spark.createDataFrame(random.Random(1).sample(edges, len(edges)), "a long, b long")).collect()
