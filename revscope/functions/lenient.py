@@ -28,6 +28,21 @@ DOUBLE_PATTERN = (
 )
 
 
+def _digits_up_to(limit: str) -> str:
+    """A pattern for the digits of all numbers from 0 to ``limit``."""
+    after = len(limit) - 1
+    smaller = [rf"{limit[:k]}[0-{int(d) - 1}]\d{{{after - k}}}" for k, d in enumerate(limit) if d != "0"]
+    return "|".join([rf"\d{{1,{after}}}", *smaller, limit])
+
+
+#: The same rules for one field inside a longer pattern; ints must fit 32 bits.
+FIELD_PATTERNS = {
+    "int": rf"\s*(?:(?:[+-]?0*(?:{_digits_up_to('2147483647')})|-0*2147483648)(?:\.\d*)?|[+-]?\.\d*)\s*",
+    "boolean": f"(?i:{BOOL_PATTERN[5:-1]})",
+    "double": f"(?i:{DOUBLE_PATTERN[5:-1]})",
+}
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -44,14 +59,20 @@ def _integer_text(c) -> Column:
     return F.when(rewritten != c, rewritten)
 
 
+def _integer_value(c, kind: str) -> Column:
+    """The integer a text denotes; only texts in an odd form need the regex."""
+    plain = _col(c).try_cast(kind)
+    return F.coalesce(F.when(plain.cast("string") == _col(c), plain), _integer_text(c).try_cast(kind))
+
+
 def int_value(c) -> Column:
     """32-bit integer part of a lenient int, NULL if invalid or out of range."""
-    return _integer_text(c).try_cast("int")
+    return _integer_value(c, "int")
 
 
 def long_value(c) -> Column:
     """64-bit integer part of a lenient int, NULL if invalid or out of range."""
-    return _integer_text(c).try_cast("bigint")
+    return _integer_value(c, "bigint")
 
 
 def int_valid(c) -> Column:

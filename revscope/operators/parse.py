@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.lenient import (
+    FIELD_PATTERNS,
     bool_valid,
     bool_value,
     double_valid,
@@ -128,6 +129,15 @@ def profile_predicate(fields: Column, profile: Profile) -> Column:
     return pred
 
 
+def line_check(line: Column, profile: Profile) -> Column:
+    """The same predicate on an unsplit comma-separated line, as a single pattern.
+
+    Much cheaper than one check per field, and lines that fail are never split.
+    """
+    fields = [FIELD_PATTERNS.get(profile.checks.get(p), "[^,]*+") for p in range(max(profile.checks) + 1)]
+    return line.rlike("^" + ",".join(fields) + r"(?:,|\z)")
+
+
 def first_failure(fields: Column, profile: Profile) -> Column:
     """Lowest position failing ``profile``'s checks, NULL when the line passes."""
     out = F.lit(None).cast("int")
@@ -153,9 +163,12 @@ def parse_reviews(lines: DataFrame, profile: Profile | str = "core",
     Narrow transformation: split, filter, project; repeats are kept.
     """
     profile = PROFILES[profile] if isinstance(profile, str) else profile
-    split = _split_once(lines, value_col, sep)
     fields = F.col("fields")
-    return split.where(profile_predicate(fields, profile)).select(
+    if sep == SEPARATOR:
+        split = _split_once(lines.where(line_check(F.col(value_col), profile)), value_col, sep)
+    else:
+        split = _split_once(lines, value_col, sep).where(profile_predicate(fields, profile))
+    return split.select(
         *[F.get(fields, p).alias(FIELD_NAMES[p]) for p in profile.keep]
     )
 
@@ -223,12 +236,12 @@ def rejected_lines(lines: DataFrame, profile: Profile | str = "full",
 def profile_summary(lines: DataFrame, profiles=("full", "core", "text"),
                     value_col: str = "value", sep: str = SEPARATOR) -> DataFrame:
     """Per profile: lines, kept and rejected, in one pass over the lines."""
-    split = _split_once(lines, value_col, sep)
-    fields = F.col("fields")
-    aggs = [F.count(F.lit(1)).alias("lines")]
-    for name in profiles:
-        aggs.append(F.count_if(profile_predicate(fields, PROFILES[name])).alias(name))
-    counts = split.agg(*aggs)
+    if sep == SEPARATOR:
+        checks = [line_check(F.col(value_col), PROFILES[name]) for name in profiles]
+    else:
+        lines = _split_once(lines, value_col, sep)
+        checks = [profile_predicate(F.col("fields"), PROFILES[name]) for name in profiles]
+    counts = lines.agg(F.count(F.lit(1)).alias("lines"), *[F.count_if(c).alias(n) for n, c in zip(profiles, checks, strict=True)])
     stacked = ", ".join(f"'{n}', `{n}`" for n in profiles)
     return counts.select(
         F.col("lines"),

@@ -1,7 +1,9 @@
 """Edge lines: each changes one field of a base line that every profile accepts."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from revscope.operators import parse
 from revscope.operators.parse import apply_types, parse_reviews, rejected_lines, split_fields
 
 BASE = ("0,10,Game,500,english,nice,1600000000,1600000001,True,2,0,0.5,1,True,False,False,"
@@ -83,3 +85,18 @@ def test_parsing_never_throws_under_ansi(spark):
     for profile in ("full", "core", "text"):
         parse_reviews(df, profile).collect()
     apply_types(parse_reviews(df, "full")).collect()
+
+
+@pytest.mark.parametrize("profile", list(parse.PROFILES.values()), ids=lambda p: p.name)
+def test_line_pattern_agrees_with_field_checks(spark, profile):
+    """Every odd form (made up for the test) at every position, and lines of every length."""
+    good = "1,2,n,3,l,r,4,5,True,1,1,0.5,0,True,False,0,77,1,1,1.0,2.0,NaN,5.0".split(",")
+    odd = [" 12", "12\n", "+7", "-2147483648", "-2147483649", "2147483647", "2147483648", "0002147483647", "1.", ".5", ".", "", "-", "1e3",
+           " \t5\r", "٤", "99999999999", "true", " T ", "yEs", "-Inf", "1e5d", "x"]
+    lines = [",".join([*good[:p], text, *good[p + 1:]]) for p in range(23) for text in odd]
+    lines += [",".join(good[:k]) for k in range(24)] + [",".join(good) + ",,", None]
+    found = spark.createDataFrame([(x,) for x in lines], "value string").select(
+        F.coalesce(parse.line_check(F.col("value"), profile), F.lit(False)).alias("line"),
+        F.coalesce(parse.profile_predicate(F.split("value", ",", -1), profile), F.lit(False)).alias("fields")).collect()
+    assert all(r["line"] == r["fields"] for r in found)
+    assert 100 < sum(r["line"] for r in found) < len(lines) - 50
