@@ -8,7 +8,9 @@ holds text of two documents, and batches are drawn from one length at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,10 @@ END_OF_DOCUMENT = 0
 SCHEMA = "doc_id long, start long, length long, token_ids binary, doc_tokens long"
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space runs of this length would exhaust the stack of the split pattern. The class is
+#: that of the split pattern, where the separators U+001C to U+001F are no white space.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 def read_vocabulary(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a byte-level BPE vocabulary in JSON.
@@ -39,6 +45,26 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
 
 
+def encoder(vocabulary: dict[bytes, int], pattern: str = _PATTERN) -> tiktoken.Encoding:
+    """A byte-level BPE encoder that merges within the pieces that ``pattern`` finds."""
+    return tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=vocabulary, special_tokens={})
+
+
+def encode(coder: tiktoken.Encoding, one_piece: Callable[[], tiktoken.Encoding], text: str) -> list[int]:
+    """Token ids of a text with white space runs of any length.
+
+    The split pattern makes a run one piece, but for its last character when a word follows.
+    ``one_piece`` gives the encoder that takes any text as a single piece.
+    """
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += coder.encode_ordinary(text[at : run.start()])
+        ids += one_piece().encode_ordinary(text[run.start() : end])
+        at = end
+    return ids + coder.encode_ordinary(text[at:])
+
+
 def binary_lengths(n: int, longest: int = MAX_LENGTH) -> list[int]:
     """Lengths of the pieces of a document of ``n`` tokens; their sum is ``n``."""
     rest = n % longest
@@ -54,12 +80,12 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
     Repeated rows are packed each on its own.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("vocabulary", pat_str=_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        coder, one_piece = encoder(vocabulary), cache(lambda: encoder(vocabulary, "(?s).+"))
         end = np.array([END_OF_DOCUMENT], "<u4")
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = np.concatenate([np.array(coder.encode_ordinary(text or ""), "<u4"), end])
+                ids = np.concatenate([np.array(encode(coder, one_piece, text or ""), "<u4"), end])
                 data, start = ids.tobytes(), 0
                 for length in binary_lengths(len(ids)):
                     rows.append((doc_id, start, length, data[4 * start : 4 * (start + length)], len(ids)))
