@@ -2,8 +2,8 @@
 
 A template is plain wording in which ``[words]`` may be left out and ``{n}`` stands for
 one to n words of any kind. Everything else must occur exactly, word after word. Each
-template compiles into an automaton over word hashes that starts wherever its first
-word occurs in a text.
+template, a plain license name too, compiles into an automaton over word hashes that
+starts wherever its first word occurs in a text.
 """
 
 from __future__ import annotations
@@ -91,29 +91,24 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     0.5 with a name alone, else 0. Null and empty texts have no words and no labels.
     """
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [(_hashes(name), label) for name, label in NAMES.items()]
-        automata = [(compile_template(t), label) for label, t in STATEMENTS]
+        automata = [(compile_template(t), label, True) for t, label in NAMES.items()]
+        automata += [(compile_template(t), label, False) for label, t in STATEMENTS]
         for batch in slices(batches):
             words, bounds = word_hashes(batch["text"], PUNCTUATION)
             size = len(batch)
             base: list[set[str]] = [set() for _ in range(size)]
             more: list[set[str]] = [set() for _ in range(size)]
             places: list[list[int]] = [[] for _ in range(size)]
-            for phrase, label in names:
-                last = len(words) - len(phrase) + 1
-                fits = np.ones(max(last, 0), bool)
-                for k, word in enumerate(phrase):
-                    fits &= words[k : last + k] == np.uint64(word) if last > 0 else fits
-                for at in np.flatnonzero(fits).tolist():
-                    row = int(np.searchsorted(bounds, at, "right")) - 1
-                    if at + len(phrase) <= bounds[row + 1]:
-                        base[row].add(label)
-                        places[row].append(at - int(bounds[row]))
-            for steps, label in automata:
-                for at in np.flatnonzero(words == np.uint64(steps[0][0])).tolist():
-                    row = int(np.searchsorted(bounds, at, "right")) - 1
-                    if label not in more[row] and accepts(steps, words[at : min(at + len(steps), bounds[row + 1])].tolist()):
-                        more[row].add(label)
+            for steps, label, is_name in automata:
+                starts = np.flatnonzero(words == np.uint64(steps[0][0]))
+                rows = np.searchsorted(bounds, starts, "right") - 1
+                for at, row in zip(starts.tolist(), rows.tolist(), strict=True):
+                    if not is_name and label in more[row]:
+                        continue
+                    if accepts(steps, words[at : min(at + len(steps), bounds[row + 1])].tolist()):
+                        (base if is_name else more)[row].add(label)
+                        if is_name:
+                            places[row].append(at - int(bounds[row]))
             join = [",".join(sorted(x)) for x in base]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(np.diff(bounds), pa.int64()), pa.array([len(p) for p in places], pa.int64()),
