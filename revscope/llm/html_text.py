@@ -67,7 +67,7 @@ def read_blocks(page: str) -> tuple[list[str], bool]:
             (article if opened[-1][2] else others).append(block)
 
     end = 0
-    for tag in _TAG.finditer(page):
+    for tag in _TAG.finditer(page, 0, page.rfind(">") + 1):  # no tag ends later, however many begin
         text.append(page[end : tag.start()])
         end = tag.end()
         name = (tag[2] or "").lower()
