@@ -29,13 +29,18 @@ PAGES_PER_ARRAY = 1000
 
 #: Elements that never belong to the article.
 OTHER_ELEMENTS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "head", "button", "select"}
-#: Words in class, id or role that name a part outside the article.
+#: Whole names in class, id or role that tell a part outside the article.
 OTHER_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "disclaimer", "footer", "header", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "replies", "search", "share", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+OTHER_NAMES |= {f"{place}-{name}" for place in ("bottom", "left", "main", "page", "right", "site", "top") for name in OTHER_NAMES}
+OTHER_NAMES |= {f"{name}-{kind}" for kind in ("area", "bar", "box", "list", "links", "section") for name in OTHER_NAMES}
+#: Elements that hold the article, and those that no name rules out.
+ARTICLES = {"article", "main"}
+NEVER_OTHER = ARTICLES | {"html", "body"}
 #: Elements that start and end a block of text.
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "dd", "div", "dl", "dt", "fieldset", "figcaption", "figure", "h1",
@@ -53,18 +58,20 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 def read_blocks(page: str) -> tuple[list[str], bool]:
     """The blocks of a page that may be its main text, and whether an article element holds them.
 
-    Without an article (or ``main``) element, all blocks that markup does not rule out are
-    returned. Character references are decoded and white space runs become one space.
+    An article (or ``main``) element within a part that its name rules out counts when no
+    other one has text. Without any, all blocks that markup does not rule out are returned.
+    Character references are decoded and white space runs become one space.
     """
     page = _HIDDEN.sub(" ", page)
-    article, others, text = [], [], []
-    opened: list[tuple[str, bool, bool]] = [("", False, False)]  # element, outside the article, inside it
+    others, article, wrapped, text = [], [], [], []
+    # element, what rules it out (1: a name, 2: an element), the article around it (2: one in a named part)
+    opened: list[tuple[str, int, int]] = [("", 0, 0)]
 
     def close_block() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if block and not opened[-1][1]:
-            (article if opened[-1][2] else others).append(block)
+            (others, article, wrapped)[opened[-1][2]].append(block)
 
     end = 0
     for tag in _TAG.finditer(page, 0, page.rfind(">") + 1):  # no tag ends later, however many begin
@@ -82,15 +89,21 @@ def read_blocks(page: str) -> tuple[list[str], bool]:
             if at:
                 del opened[at:]
         elif name in BLOCKS or tag[3].strip():
-            names = {w for m in _NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+            names = {w for m in _NAMES.finditer(tag[3]) for w in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
             _, outside, inside = opened[-1]
             if name in ("p", "li") and opened[-1][0] == name:
                 opened.pop()
                 _, outside, inside = opened[-1]
-            opened.append((name, outside or name in OTHER_ELEMENTS or bool(names & OTHER_NAMES), inside or name in ("article", "main")))
+            if name in ARTICLES and not inside:
+                outside, inside = (0, 2) if outside == 1 else (outside, 1)
+            elif name in OTHER_ELEMENTS:
+                outside = 2
+            elif name not in NEVER_OTHER and names & OTHER_NAMES:
+                outside = outside or 1
+            opened.append((name, outside, inside))
     text.append(re.sub(r"<[a-zA-Z/!?][^>]*\Z", "", page[end:]))
     close_block()
-    return (article, True) if article else (others, False)
+    return (article or wrapped, True) if article or wrapped else (others, False)
 
 
 def repeated_words(words: np.ndarray, page: np.ndarray) -> np.ndarray:

@@ -99,6 +99,21 @@ def test_blocks_by_markup():
     assert html_text.read_blocks("") == ([], False)
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><article>Text</article>', '<div class="has-header"><article>Text</article></div>', '<article class="post comments-open">Text</article>',
+    '<body class="search"><main id="menu">Text</main>', '<div class="widget"><div><article>Text<p class="ad">Buy</p></article></div></div>',
+    '<article>Text</article><div class="comments-area"><article class="comment">Nice!</article></div>',
+    '<main>Text<div id="comments"><article>Nice!</article></div></main>', '<article>Text</article><aside><article>More</article></aside>',
+])
+def test_names_around_an_article(page):
+    assert html_text.read_blocks(f"<html>{page}") == (["Text"], True)
+
+
+def test_names_without_an_article():
+    page = '<div class="has-sidebar">Text<div class="site-footer">Contact</div><ul class="top_menu main"><li>Home</ul><div class="ad">Buy</div></div>'
+    assert html_text.read_blocks(page) == (["Text"], False)
+
+
 def test_repeated_passages_go_where_markup_does_not_tell(spark):
     menu = "home news sport weather travel culture shop contact about us"
     pages = [(k, f"http://a.org/{k}", f"<div>{menu}</div><div>{' '.join(f'own{k}w{n}' for n in range(12))}</div>") for k in range(3)]
