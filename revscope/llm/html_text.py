@@ -1,14 +1,15 @@
 """Main text of web pages, told from boilerplate by markup and by a suffix array per host.
 
 Markup settles most blocks: menus, adverts or comments name themselves, and an article
-element holds the article. What no markup tells apart is decided by repetition: the texts
-of a host's pages are joined into one stream of words, a suffix array finds the long
-passages that stand on several distinct pages, and undecided blocks keep only their words
-outside such passages.
+element holds the article. What no markup tells apart is decided by repetition: a suffix
+array over the words of all pages finds the long passages that stand on several distinct
+pages of a host, and undecided blocks keep only their words outside such passages. The
+array is cut into ranges by the suffixes' leading words, so every range sees all pages.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterable, Iterator
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 
 from revscope.llm.storage import slices, store
 from revscope.llm.url_rules import split_url
-from revscope.llm.wordhash import word_hashes
+from revscope.llm.wordhash import mix, word_hashes
 
 #: A passage of this many words on two distinct pages is a repeated one (a power of two).
 PASSAGE_WORDS = 8
-#: Pages whose words meet in one suffix array; larger hosts are dealt over several.
-PAGES_PER_ARRAY = 1000
+#: Pages per range of the suffix array, and the least number of ranges.
+PAGES_PER_RANGE, LEAST_RANGES = 4096, 32
+#: Bytes of a suffix's rank that are compared within its range.
+RANK_BYTES = 6
 
 #: Elements that never belong to the article.
 OTHER_ELEMENTS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "head", "button", "select"}
@@ -106,55 +109,152 @@ def read_blocks(page: str) -> tuple[list[str], bool]:
     return (article or wrapped, True) if article or wrapped else (others, False)
 
 
-def repeated_words(words: np.ndarray, page: np.ndarray) -> np.ndarray:
-    """True for words in passages of PASSAGE_WORDS or more that stand on two distinct pages.
+def suffix_ranks(words: np.ndarray) -> np.ndarray:
+    """Ranks of all suffixes by their first PASSAGE_WORDS words, found by prefix doubling.
 
-    Prefix doubling ranks all suffixes by their first PASSAGE_WORDS words; neighbours of
-    equal rank in the suffix array are repeats.
+    Ranks are 64-bit hashes, so the suffixes of different pages compare without meeting.
+    Shorter suffixes have none.
     """
-    covered = np.zeros(len(words) + 1, np.int64)
-    if len(words) < PASSAGE_WORDS:
-        return covered[:-1] > 0
-    rank, step = np.unique(words, return_inverse=True)[1], 1
+    rank, step = words, 1
     while step < PASSAGE_WORDS:
-        after = np.concatenate([rank[step:] + 1, np.zeros(step, rank.dtype)])
-        rank, step = np.unique(rank * (len(words) + 1) + after, return_inverse=True)[1], 2 * step
-    whole = np.arange(len(words) - PASSAGE_WORDS + 1)
-    whole = whole[page[whole] == page[whole + PASSAGE_WORDS - 1]]
-    suffixes = whole[np.argsort(rank[whole], kind="stable")]
-    if len(suffixes):
-        first = np.flatnonzero(np.concatenate([[True], np.diff(rank[suffixes]) != 0]))
-        pages = page[suffixes]
+        rank, step = mix(rank[:-step] * np.uint64(0x9E3779B97F4A7C15) + rank[step:]), 2 * step
+    return rank
+
+
+def on_several_pages(rank: np.ndarray, page: np.ndarray) -> np.ndarray:
+    """True for suffixes whose neighbours of equal rank in the suffix array are of another page."""
+    found = np.zeros(len(rank), bool)
+    if len(rank):
+        order = np.argsort(rank, kind="stable")
+        first = np.flatnonzero(np.concatenate([[True], np.diff(rank[order]) != 0]))
+        pages = page[order]
         several = np.minimum.reduceat(pages, first) != np.maximum.reduceat(pages, first)
-        starts = suffixes[np.repeat(several, np.diff(np.append(first, len(suffixes))))]
-        np.add.at(covered, starts, 1)
-        np.add.at(covered, starts + PASSAGE_WORDS, -1)
+        found[order] = np.repeat(several, np.diff(np.append(first, len(order))))
+    return found
+
+
+def cover(starts: np.ndarray, size: int) -> np.ndarray:
+    """True for each of ``size`` words that lies in a passage beginning at one of ``starts``."""
+    covered = np.zeros(size + 1, np.int64)
+    np.add.at(covered, starts, 1)
+    np.add.at(covered, starts + PASSAGE_WORDS, -1)
     return np.cumsum(covered[:-1]) > 0
 
 
-def _settle(table: pa.Table) -> pa.Table:
-    """Decide the pages of one suffix array: join their blocks, without repeated passages where undecided."""
-    pages, sure = table["blocks"].to_pylist(), table["in_article"].to_pylist()
-    joined = pa.array(["\n".join(blocks) for blocks in pages], pa.large_string())
-    words, bounds = word_hashes(joined)
-    # copies of a whole page count as one page
-    _, same = np.unique([hash(words[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], return_inverse=True)
-    repeated = repeated_words(words, np.repeat(same, np.diff(bounds)))
-    texts = []
-    for k, text in enumerate(joined.to_pylist()):
-        marks = repeated[bounds[k] : bounds[k + 1]]
-        if not sure[k] and marks.any() and not marks.all():
-            left, at = [], 0
-            for block in pages[k]:
-                own = word_hashes(pa.array([block]))[0]
-                keep = ~marks[at : at + len(own)]
-                at += len(own)
-                left.append(" ".join(w for w, kept in zip(re.split(r"[ \t-\r]+", block), keep, strict=True) if kept))
-            text = "\n".join(b for b in left if b)
-        texts.append(text)
-    counts = np.add.reduceat(np.append(repeated, False), np.minimum(bounds[:-1], len(repeated))) * (np.diff(bounds) > 0)
-    return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(texts, pa.string()),
-                     "repeated_words": pa.array(counts.astype(np.int64))})
+class _Pages:
+    """The suffixes of a batch of texts that lie within one page, by page, range and place.
+
+    Pages of one host with the same words have the same ``ids``: copies count as one page.
+    """
+
+    def __init__(self, text: pa.Array, site: pa.Array, bits: int):
+        words, self.bounds = word_hashes(text)
+        site = site.to_numpy().view(np.uint64)
+        digests = [hashlib.blake2b(words[a:b].tobytes(), digest_size=8, key=site[k].tobytes()).digest()
+                   for k, (a, b) in enumerate(zip(self.bounds[:-1], self.bounds[1:], strict=True))]
+        self.ids = np.frombuffer(b"".join(digests), np.int64)
+        rank = suffix_ranks(words)
+        at = np.arange(len(rank))
+        row = np.searchsorted(self.bounds, at, "right") - 1
+        inside = at + PASSAGE_WORDS <= self.bounds[row + 1]
+        at, row = at[inside], row[inside]
+        rank = mix(rank[inside] + site[row])
+        part = (rank >> np.uint64(64 - bits)).astype(np.int64)
+        order = np.lexsort((part, row))
+        self.at, self.row, self.rank, self.part = at[order], row[order], rank[order], part[order]
+
+
+def _deal(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """The suffixes of all pages by range: one row per batch and range, with packed columns."""
+    for batch in slices(batches):
+        pages = _Pages(batch["text"], batch["site"], bits)
+        once = np.zeros(len(batch), bool)
+        once[np.unique(pages.ids, return_index=True)[1]] = True
+        chosen = np.flatnonzero(once[pages.row])
+        chosen = chosen[np.argsort(pages.part[chosen], kind="stable")]
+        part, row = pages.part[chosen], pages.row[chosen]
+        ranks = np.ascontiguousarray(pages.rank[chosen].view(np.uint8).reshape(-1, 8)[:, :RANK_BYTES])
+        _, share, sizes = np.unique(part * len(batch) + row, return_index=True, return_counts=True)
+        parts, first = np.unique(part, return_index=True)
+        edge = np.append(first, len(part))
+        cut = np.searchsorted(share, edge)
+        ids, sizes = pages.ids[row[share]], sizes.astype(np.uint32)
+        packed = [[values[a:b].tobytes() for a, b in zip(to[:-1], to[1:], strict=True)] for values, to in ((ids, cut), (sizes, cut), (ranks, edge))]
+        yield pa.RecordBatch.from_arrays([pa.array(parts), *(pa.array(p, pa.binary()) for p in packed)], ["range", "ids", "sizes", "ranks"])
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _compare(table: pa.Table, groups: int) -> pa.Table:
+    """In one range, which suffixes of each page stand on another page too; pages are dealt over ``groups``."""
+    ids, sizes = _joined(table["ids"], np.int64), _joined(table["sizes"], np.uint32).astype(np.int64)
+    rank = np.zeros((int(sizes.sum()), 8), np.uint8)
+    rank[:, :RANK_BYTES] = _joined(table["ranks"], np.uint8).reshape(-1, RANK_BYTES)
+    found = on_several_pages(rank.view(np.uint64).ravel(), np.repeat(ids, sizes))
+    once = np.zeros(len(ids), bool)
+    once[np.unique(ids, return_index=True)[1]] = True
+    found, ids, sizes = found[np.repeat(once, sizes)], ids[once], sizes[once]
+    group = ids % groups
+    order, of_suffix = np.argsort(group, kind="stable"), np.argsort(np.repeat(group, sizes), kind="stable")
+    ids, sizes, found = ids[order], sizes[order].astype(np.uint32), found[of_suffix]
+    names, first = np.unique(group[order], return_index=True)
+    cut = np.append(first, len(ids))
+    edge = np.append(0, np.cumsum(sizes, dtype=np.int64))[cut]
+    return pa.table({
+        "group": pa.array(names), "range": pa.array([table["range"][0].as_py()] * len(names), pa.int64()),
+        "ids": pa.array([ids[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary()),
+        "sizes": pa.array([sizes[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary()),
+        "found": pa.array([np.packbits(found[a:b]).tobytes() for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary())})
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """One bit per suffix, by range and place, for every page with a repeated passage."""
+    table = table.sort_by("range")
+    ids, found = _joined(table["ids"], np.int64), []
+    sizes = [np.frombuffer(s, np.uint32).astype(np.int64) for s in table["sizes"].to_pylist()]
+    for bits, size in zip(table["found"].to_pylist(), sizes, strict=True):
+        found.append(np.unpackbits(np.frombuffer(bits, np.uint8), count=int(size.sum())))
+    owner = np.repeat(ids, np.concatenate(sizes))
+    order = np.argsort(owner, kind="stable")
+    found, (pages, first) = np.concatenate(found)[order], np.unique(owner[order], return_index=True)
+    marks = [(int(p), np.packbits(bits).tobytes()) for p, bits in zip(pages, np.split(found, first[1:]), strict=True) if bits.any()]
+    return pa.table({"id": pa.array([m[0] for m in marks], pa.int64()), "marks": pa.array([m[1] for m in marks], pa.binary())})
+
+
+def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of every page, one line a block, before repeated passages are known."""
+    for batch in slices(batches, "html"):
+        found = [read_blocks(page or "") for page in batch["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch["page_id"], batch["url"], batch["site"], pa.array(["\n".join(f[0]) for f in found], pa.string()), pa.array([f[1] for f in found])],
+            ["page_id", "url", "site", "text", "in_article"])
+
+
+def _identify(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        yield batch.append_column("id", pa.array(_Pages(batch["text"], batch["site"], bits).ids))
+
+
+def _settle(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """Count the repeated words of every page, and take them from texts that markup doesn't settle."""
+    for batch in slices(batches):
+        pages = _Pages(batch["text"], batch["site"], bits)
+        edge = np.searchsorted(pages.row, np.arange(len(batch) + 1))
+        texts, counts = batch["text"].to_pylist(), np.zeros(len(batch), np.int64)
+        for k, (marks, sure) in enumerate(zip(batch["marks"].to_pylist(), batch["in_article"].to_pylist(), strict=True)):
+            if marks is None:
+                continue
+            found = np.unpackbits(np.frombuffer(marks, np.uint8), count=int(edge[k + 1] - edge[k])) > 0
+            repeated = cover(pages.at[edge[k] : edge[k + 1]][found] - pages.bounds[k], int(pages.bounds[k + 1] - pages.bounds[k]))
+            counts[k] = repeated.sum()
+            if not sure and not repeated.all():
+                own = iter(repeated.tolist())
+                blocks = [" ".join([w for w in block.split(" ") if not next(own)]) for block in texts[k].split("\n")]
+                texts[k] = "\n".join(b for b in blocks if b)
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(counts)],
+                                         ["page_id", "url", "text", "repeated_words"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -165,21 +265,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     ``repeated_words`` counts its words that other pages of the host have as well. A page
     whose undecided words are all repeated is a copy and keeps them.
     """
-    host = split_url(F.col("url"))[0]
-    sizes = store(pages.groupBy(host.alias("host")).count(), "hosts").select(
-        "host", F.ceil(F.col("count") / PAGES_PER_ARRAY).alias("arrays"))
-
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html"):
-            found = [read_blocks(page or "") for page in batch["html"].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], batch["url"], batch["host"], pa.array([f[0] for f in found], pa.list_(pa.string())), pa.array([f[1] for f in found])],
-                ["page_id", "url", "host", "blocks", "in_article"])
-
-    blocks = pages.select("page_id", "url", "html", host.alias("host")).mapInArrow(
-        parse, "page_id long, url string, host string, blocks array<string>, in_article boolean")
-    settled = (
-        blocks.join(sizes, "host").groupBy("host", F.pmod(F.xxhash64("page_id", "url"), "arrays"))
-        .applyInArrow(_settle, "page_id long, url string, text string, repeated_words long")
-    )
+    bits = max(LEAST_RANGES, pages.count() // PAGES_PER_RANGE).bit_length() - 1
+    schema = "page_id long, url string, site long, text string, in_article boolean"
+    texts = pages.select("page_id", "url", "html", F.xxhash64(split_url(F.col("url"))[0]).alias("site")).mapInArrow(_parse, schema)
+    suffixes = texts.mapInArrow(lambda batches: _deal(batches, bits), "range long, ids binary, sizes binary, ranks binary")
+    compared = suffixes.groupBy("range").applyInArrow(
+        lambda table: _compare(table, 1 << bits), "group long, range long, ids binary, sizes binary, found binary")
+    marks = store(compared.groupBy("group").applyInArrow(_gather, "id long, marks binary"), "repeated-passages")
+    marked = texts.mapInArrow(lambda batches: _identify(batches, bits), f"{schema}, id long").join(marks, "id", "left")
+    settled = marked.select("page_id", "url", "site", "text", "in_article", "marks").mapInArrow(
+        lambda batches: _settle(batches, bits), "page_id long, url string, text string, repeated_words long")
     return settled.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "repeated_words")

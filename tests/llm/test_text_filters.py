@@ -132,7 +132,20 @@ def test_repeated_words_equal_brute_force():
         if any(page[a] != page[b] and (words[a : a + size] == words[b : b + size]).all() for b in starts):
             expected[a : a + size] = True
     assert expected.any() and not expected.all()
-    assert (html_text.repeated_words(words, page) == expected).all()
+    rank = html_text.suffix_ranks(words.astype(np.uint64))
+    within = np.array(starts)
+    repeated = within[html_text.on_several_pages(rank[within], page[within])]
+    assert (html_text.cover(repeated, 300) == expected).all()
+
+
+def test_every_repeat_on_a_large_host_is_found(spark):
+    """Each passage stands on two of 2,400 pages, wherever these are read."""
+    passage = {k: " ".join(f"p{k}w{n}" for n in range(9)) for k in range(1200)}
+    rows = [(k, f"http://a.org/{k}", f"<div>{passage[k % 1200]}</div><div>own{k}</div>") for k in range(2400)]
+    rows.append((2400, "http://b.org/", f"<div>{passage[0]}</div><div>other</div>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(6)
+    found = {r["page_id"]: (r["text"], r["repeated_words"]) for r in html_text.extract_text(pages).collect()}
+    assert found == {k: (f"own{k}", 9) for k in range(2400)} | {2400: (f"{passage[0]}\nother", 0)}
 
 
 def test_language_of_unseen_documents(spark, data_dir):
