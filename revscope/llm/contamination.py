@@ -101,7 +101,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns.
 
-    Rows that repeat an id stay or go together; rows with a null id stay.
+    Each row is judged by its own text, whatever its id: a hash of the text stands for it.
     """
-    leaks = store(find_leaks(docs, benchmark, least).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = store(find_leaks(texts, benchmark, least).select(F.col("doc_id").alias("leak")).distinct(), "leaks")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak"], "left_anti")

@@ -37,15 +37,16 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _describe(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` (null for an empty set) of every row."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (null for an empty set) and ``row``, a hash of id and text, of every row."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = list(shingle_sets(batch["text"]))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())],
-                ["doc_id", "n_shingles", "set_id"])
+                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                 batch["row"]], ["doc_id", "n_shingles", "set_id", "row"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    return rows.mapInArrow(run, "doc_id long, n_shingles long, set_id long, row long")
 
 
 def _runs(values: np.ndarray) -> np.ndarray:
@@ -162,15 +163,8 @@ def _link(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[other], "b": ids[root[other]]})
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
-    """Which documents hang together by similarity links: one row per row of ``docs``.
-
-    Reads ``doc_id`` and ``text``. A set holds the distinct shingles of five words (runs
-    without ASCII white space, A-Z lower-cased); a shorter text is one shingle. Returns
-    ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links
-    lead to. Null and empty texts have no shingles and stand alone. Rows that repeat an id
-    are compared each by its own text.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The rows of ``_describe`` with ``component``, a number that linked sets share; null without shingles."""
     docs = docs.select("doc_id", "text")
     sets = store(_describe(docs), "shingle-sets")
     bits = max(LEAST_FRAGMENTS, sets.count() // DOCUMENTS_PER_FRAGMENT).bit_length() - 1
@@ -213,16 +207,37 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = placed.groupBy("component", F.least("block", "other"), F.greatest("block", "other")).applyInArrow(_link, "a long, b long")
     groups = components(links).select(F.col("node").alias("set_id"), "component")
 
-    named = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    return sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
+def similar_groups(docs: DataFrame) -> DataFrame:
+    """Which documents hang together by similarity links: one row per row of ``docs``.
+
+    Reads ``doc_id`` and ``text``. A set holds the distinct shingles of five words (runs
+    without ASCII white space, A-Z lower-cased); a shorter text is one shingle. Returns
+    ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links
+    lead to. Null and empty texts have no shingles and stand alone. Rows that repeat an id
+    are compared each by its own text.
+    """
+    named = _grouped(docs)
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """One document of each group of similar ones, with all columns: the smallest ``doc_id``.
+    """One row of each group of similar documents, with all columns: that of the smallest ``doc_id``.
 
-    Rows that repeat an id stay or go together; rows with a null id stay.
+    A null id loses to any other. Texts without shingles all stay.
     """
-    beaten = similar_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    beaten = store(beaten, "similar-documents")
-    return docs.join(beaten, docs["doc_id"] == beaten["doc_id"], "left_anti")
+    rows = _grouped(docs).where("component is not null")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    groups = rows.groupBy("component").agg(first.alias("first"), F.count("*").alias("size")).where("size > 1")
+    judged = rows.join(groups, "component").groupBy(F.col("row").alias("judged"))
+    judged = judged.agg(F.max(F.col("row") == F.col("first")).alias("stays"), F.count("*").alias("copies"))
+    judged = store(judged.where("not stays or copies > 1"), "similar-documents")
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    repeated = judged.where("stays")
+    if repeated.isEmpty():
+        return docs.join(judged, row == judged["judged"], "left_anti")
+    one = docs.join(repeated, row == repeated["judged"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(judged, row == judged["judged"], "left_anti").unionByName(one)

@@ -87,6 +87,18 @@ def test_similar_groups_equal_brute_force(spark, monkeypatch, block):
     assert {r["doc_id"] for r in left.collect()} == {e[2] for e in expected}
 
 
+def test_one_row_of_each_similar_group_stays(spark):
+    """Ids that repeat or are null neither save a near copy nor cost a clean document."""
+    words = [f"w{k}" for k in range(60)]
+    near = [" ".join([*words, f"end{k}"]) for k in range(5)]
+    docs = [(1, near[0]), (1, near[1]), (1, near[1]), (2, near[2]), (2, "a clean text of its own"), (None, near[3]), (None, near[4]), (None, "another clean text"),
+            (None, "only null ids here"), (None, "only null ids here"), (3, None), (3, None), (4, "")]
+    left = shingle_join.drop_similar(spark.createDataFrame(docs, "doc_id long, text string").withColumn("row", F.lit("clash"))).collect()
+    similar = [r for r in left if r["text"] in near]
+    assert [r["doc_id"] for r in similar] == [1]
+    assert sorted((r["text"] or "" for r in left if r not in similar)) == ["", "", "", "a clean text of its own", "another clean text", "only null ids here"]
+
+
 @pytest.mark.parametrize("partitions", [1, 30])
 def test_shared_shingles_do_not_depend_on_batches(spark, partitions):
     """One passage that all texts share, and copies of whole texts, dealt over few or many batches."""
@@ -123,7 +135,7 @@ def test_leaks_in_any_order(spark):
     assert rows == {(1, 9): (1.0, 1), (2, 9): (1.0, 2), (None, 9): (1.0, 1)}
     left = contamination.drop_leaks(docs, tests)
     assert left.columns == docs.columns
-    assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 3, 4, 5, 6, 7]
+    assert sorted((r["doc_id"], r["text"] == other) for r in left.collect()) == [(1, True), (3, False), (4, True), (5, False), (6, False), (7, False)]
     assert contamination.find_leaks(docs, tests.limit(0)).count() == 0
 
 
