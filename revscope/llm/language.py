@@ -3,14 +3,14 @@
 Two texts are alike when they share many character n-grams, whatever how often they
 occur: a blended-spectrum presence kernel over one to three characters. Landmark texts
 stand for the training set (Nyström approximation), and one ridge regression per language
-turns the kernel values into scores. Texts are cut into windows, and a batch of windows is
-scored by two matrix products.
+turns the kernel values into scores. Both are linear in the n-grams, so the fitted model is
+one weight per n-gram and language. N-grams of any script are hashed into one wide table.
+Texts are cut into windows, and a batch of windows is scored by one matrix product.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,12 +22,15 @@ from revscope.llm.storage import slices
 
 #: Code points per window; a text's score is the mean over its windows.
 WINDOW = 1000
-#: Labelled documents that are read for training, and landmark windows among them.
+#: Labelled documents that are read for training, and landmark windows of each language.
 TRAINING_DOCUMENTS = 6000
-LANDMARKS = 160
+LANGUAGE_LANDMARKS = 40
 RIDGE = 0.1
-LETTER_CODES = 64
-BATCH_WINDOWS = 1024
+#: Bits of an n-gram's hash, and the odd factors of its letters for each length.
+GRAM_BITS = 22
+FACTORS = [[0x9E3779B1], [0x85EBCA77, 0xC2B2AE3D], [0x27D4EB2F, 0x165667B1, 0xD3A2646D]]
+#: Windows scored at once, and the n-gram cells that they may take.
+BATCH_WINDOWS, BATCH_CELLS = 1024, 1 << 26
 UNDETERMINED = "und"
 SCHEMA = "doc_id long, lang_pred string, score double"
 
@@ -55,55 +58,54 @@ class LanguageModel:
         rng = np.random.default_rng(seed)
         self.is_letter = letters()
         self.languages = sorted(set(languages))
-        counts = sum((Counter(text) for text in _lowered(texts)), Counter())
-        common = sorted((-n, ord(c)) for c, n in counts.items() if c.isalpha())[: LETTER_CODES - 2]
-        self.alphabet = np.sort(np.array([c for _, c in common], np.uint32))
         landmarks: list[str] = []
         for name in self.languages:
             places = [(text, at) for text, own in zip(texts, languages, strict=True) if own == name for at in range(0, len(text), WINDOW)]
-            chosen = rng.permutation(len(places))[: LANDMARKS // len(self.languages)]
+            chosen = rng.permutation(len(places))[:LANGUAGE_LANDMARKS]
             landmarks += [places[k][0][places[k][1] : places[k][1] + WINDOW] for k in chosen]
         # only n-grams of landmarks can add to a kernel value
         grams, window, owner = self._grams(*self._read(landmarks))
         known = np.unique(np.concatenate(grams))
-        self.columns = np.full(3 * LETTER_CODES**3, -1, np.int32)
+        self.columns = np.full(1 << GRAM_BITS, -1, np.int32)
         self.columns[known] = np.arange(len(known))
         presence = self._presence(grams, window, len(owner))
-        self.landmarks = presence.T.copy()
-        values, vectors = np.linalg.eigh(self._kernel(presence).astype(float))
+        landmarks = presence.T / np.sqrt(np.maximum(presence.sum(1), 1))
+        values, vectors = np.linalg.eigh(self._product(presence, landmarks).astype(float))
         root = vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
         inner, target = RIDGE * np.eye(len(root)), np.zeros((len(root), len(self.languages)))
         label = np.where(np.array(languages)[:, None] == np.array(self.languages), 1.0, -1.0)
         for at in range(0, len(texts), 250):
-            for owner, kernel in self._kernels(*self._read(texts[at : at + 250])):
+            for owner, kernel in self._products(*self._read(texts[at : at + 250]), landmarks):
                 features = kernel @ root
                 inner += features.T @ features
                 target += features.T @ label[at + owner]
-        self.weights = (root @ np.linalg.solve(inner, target)).astype(np.float32)
+        self.weights = landmarks @ (root @ np.linalg.solve(inner, target)).astype(np.float32)
 
     def _read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         points, bounds = _code_points(_lowered(texts))
         return self._codes(points), bounds
 
     def _codes(self, points: np.ndarray) -> np.ndarray:
-        """0 for anything but letters, then the frequent letters, then one code for all others."""
-        at = np.minimum(np.searchsorted(self.alphabet, points), len(self.alphabet) - 1)
-        codes = np.where(self.alphabet[at] == points, at + 1, LETTER_CODES - 1)
-        return np.where(self.is_letter[points], codes, 0).astype(np.int32)
+        """The code point of every letter, and 0 for anything else."""
+        return points * self.is_letter[points]
 
     @staticmethod
     def _grams(codes: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """N-gram numbers for each length, the window of each position, and each window's text."""
+        """N-gram hashes for each length, the window of each position, and each window's text."""
         per_text = -(-np.diff(bounds) // WINDOW)
         owner = np.repeat(np.arange(len(per_text)), per_text)
         first = np.concatenate([[0], np.cumsum(per_text)])[:-1]
         text = np.repeat(np.arange(len(per_text)), np.diff(bounds))
         window = first[text] + (np.arange(len(codes)) - bounds[:-1][text]) // WINDOW
         # a gram may reach into the next window or text by two characters; its start decides
-        pairs = codes[:-1] * LETTER_CODES + codes[1:]
-        triples = pairs[:-1] * LETTER_CODES + codes[2:]
-        size = LETTER_CODES**3
-        return [codes, pairs + size, triples + 2 * size], window, owner
+        grams = []
+        for factors in FACTORS:
+            size = max(0, len(codes) - len(factors) + 1)
+            total = np.full(size, len(factors) * 0x2545F491 & 0xFFFFFFFF, np.uint32)
+            for k, factor in enumerate(factors):
+                total += codes[k : k + size] * np.uint32(factor)
+            grams.append(total >> np.uint32(32 - GRAM_BITS))
+        return grams, window, owner
 
     def _presence(self, grams: list[np.ndarray], window: np.ndarray, windows: int) -> np.ndarray:
         table = np.zeros((windows, int(self.columns.max()) + 2), np.float32)
@@ -111,24 +113,25 @@ class LanguageModel:
             table[window[: len(g)], self.columns[g]] = 1  # unknown grams go to the last column
         return table[:, :-1]
 
-    def _kernel(self, presence: np.ndarray) -> np.ndarray:
-        sizes = np.sqrt(np.maximum(presence.sum(1), 1))
-        return presence @ self.landmarks / sizes[:, None] / np.sqrt(self.landmarks.sum(0))
+    @staticmethod
+    def _product(presence: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return presence @ columns / np.sqrt(np.maximum(presence.sum(1), 1))[:, None]
 
-    def _kernels(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of windows: each window's text, and its kernel value with every landmark."""
+    def _products(self, codes: np.ndarray, bounds: np.ndarray, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of windows: each window's text, and the product of its n-grams with ``columns``."""
         grams, window, owner = self._grams(codes, bounds)
-        for at in range(0, len(owner), BATCH_WINDOWS):
-            a, b = np.searchsorted(window, [at, at + BATCH_WINDOWS])
-            part = owner[at : at + BATCH_WINDOWS]
-            yield part, self._kernel(self._presence([g[a:b] for g in grams], window[a:b] - at, len(part)))
+        size = min(BATCH_WINDOWS, max(1, BATCH_CELLS // len(columns)))
+        for at in range(0, len(owner), size):
+            a, b = np.searchsorted(window, [at, at + size])
+            part = owner[at : at + size]
+            yield part, self._product(self._presence([g[a:b] for g in grams], window[a:b] - at, len(part)), columns)
 
     def scores(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the share of each language, and whether the text has a letter."""
         codes, bounds = self._read(texts)
         total, windows = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
-        for owner, kernel in self._kernels(codes, bounds):
-            np.add.at(total, owner, kernel @ self.weights)
+        for owner, score in self._products(codes, bounds, self.weights):
+            np.add.at(total, owner, score)
             np.add.at(windows, owner, 1)
         share = np.exp(4 * total / np.maximum(windows, 1)[:, None])
         lettered = np.bincount(np.searchsorted(bounds, np.flatnonzero(codes), "right") - 1, minlength=len(texts)) > 0

@@ -160,6 +160,28 @@ def test_language_of_unseen_documents(spark, data_dir):
     assert all(0 <= r[2] <= 1 for r in rows)
 
 
+def test_languages_of_many_scripts():
+    """Made-up words: each language has 300 syllables or letters of its own script, or fewer."""
+    scripts = {"ar": (0x627, 28), "el": (0x3B1, 25), "en": (0x61, 26), "ja": (0x3041, 80), "ko": (0xAC00, 300), "ru": (0x430, 32), "th": (0xE01, 46), "zh": (0x4E00, 300)}
+    rng = np.random.default_rng(5)
+
+    def text(name):
+        first, size = scripts[name]
+        return " ".join("".join(chr(first + k) for k in rng.integers(0, size, 4)) for _ in range(40))
+
+    names = sorted(scripts) * 12
+    model = language.LanguageModel([text(name) for name in names], names)
+    share, lettered = model.scores([text(name) for name in names])
+    assert lettered.all() and [model.languages[k] for k in share.argmax(1)] == names
+
+
+def test_more_languages_than_letters():
+    names = [f"l{k:03}" for k in range(170)]
+    texts = [" ".join(chr(0x4E00 + 20 * k + n) * 2 for n in range(20)) for k in range(170)]
+    model = language.LanguageModel(texts, names)
+    assert [model.languages[k] for k in model.scores(texts)[0].argmax(1)] == names
+
+
 def test_language_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert [tuple(r) for r in language.predict(docs, language.fit(docs)).collect()] == [(1, "und", 0.0)]
