@@ -132,9 +132,11 @@ def _able(table: pa.Table) -> pa.Table:
 
 
 def _link(table: pa.Table) -> pa.Table:
-    """Links among the sets of one block, as a forest: ``a`` and ``b`` belong together.
+    """Links among the sets of one block, or between those of two blocks.
 
-    The overlaps of all pairs are sums of one presence matrix product per fragment of the
+    They come as a forest, in which ``a`` and ``b`` belong together, with ``links``, the
+    number of documents that ``a`` is linked with. Two blocks count only the links from one
+    to the other, so each link counts once. The overlaps of all pairs are sums of one presence matrix product per fragment of the
     shingle order.
     """
     ids = table["set_id"].to_numpy()
@@ -151,6 +153,9 @@ def _link(table: pa.Table) -> pa.Table:
         overlap += present @ present.T
     overlap = overlap.astype(np.int64)
     linked = 100 * overlap >= PERCENT * (sizes[:, None] + sizes - overlap)
+    block, copies = table["block"].to_numpy(), table["copies"].to_numpy()
+    counted = linked & (block[:, None] != block if table["across"][0].as_py() else ~np.eye(len(ids), dtype=bool))
+    links = np.where(counted, copies, 0).sum(1)
     root = np.arange(len(ids))
     while True:  # every set takes the least number among its links until nothing changes
         least = np.where(linked, root, len(ids)).min(1, initial=len(ids))
@@ -159,12 +164,16 @@ def _link(table: pa.Table) -> pa.Table:
         if (least == root).all():
             break
         root = least
-    other = root != np.arange(len(ids))
-    return pa.table({"a": ids[other], "b": ids[root[other]]})
+    found = (root != np.arange(len(ids))) | (links > 0)
+    return pa.table({"a": ids[found], "b": ids[root[found]], "links": links[found]})
 
 
-def _grouped(docs: DataFrame) -> DataFrame:
-    """The rows of ``_describe`` with ``component``, a number that linked sets share; null without shingles."""
+def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``_describe`` with ``component``, and the links between different sets.
+
+    ``component`` is a number that linked sets share, null without shingles. The second
+    table is that of ``_link``.
+    """
     docs = docs.select("doc_id", "text")
     sets = store(_describe(docs), "shingle-sets")
     bits = max(LEAST_FRAGMENTS, sets.count() // DOCUMENTS_PER_FRAGMENT).bit_length() - 1
@@ -172,7 +181,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
         lambda table: _count_shared(table, 1 << bits), "part long, ids binary, shared binary, sizes binary")
     able = store(shared.groupBy("part").applyInArrow(_able, "set_id long"), "able-sets")
     # one document stands for all that have the same set
-    chosen = store(sets.join(able, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "chosen-sets")
+    chosen = store(sets.join(able, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "chosen-sets")
     wanted = hash_filter(chosen, "set_id", "doc_id")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +195,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
 
     texts = docs.mapInArrow(read, "set_id long, doc_id long, shingles array<long>").alias("t")
     same = (F.col("t.set_id") == F.col("c.set_id")) & F.col("t.doc_id").eqNullSafe(F.col("c.doc_id"))
-    members = store(texts.join(chosen.alias("c"), same, "left_semi").dropDuplicates(["set_id"]), "members")
+    members = store(texts.join(chosen.alias("c"), same).select("t.*", "copies").dropDuplicates(["set_id"]), "members")
 
     # two linked sets share one of their rarest shingles; sets that do meet in one cluster
     rows = members.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
@@ -204,10 +213,12 @@ def _grouped(docs: DataFrame) -> DataFrame:
         clusters.select(F.col("node").alias("set_id"), "component").union(clusters.select("component", "component").distinct()), "set_id"
     ).join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    links = placed.groupBy("component", F.least("block", "other"), F.greatest("block", "other")).applyInArrow(_link, "a long, b long")
-    groups = components(links).select(F.col("node").alias("set_id"), "component")
+    placed = placed.withColumn("across", F.col("block") != F.col("other"))
+    links = store(placed.groupBy("component", F.least("block", "other"), F.greatest("block", "other"))
+                  .applyInArrow(_link, "a long, b long, links long"), "links")
+    groups = components(links.select("a", "b")).select(F.col("node").alias("set_id"), "component")
 
-    return sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    return sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), links
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -215,13 +226,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     Reads ``doc_id`` and ``text``. A set holds the distinct shingles of five words (runs
     without ASCII white space, A-Z lower-cased); a shorter text is one shingle. Returns
-    ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links
-    lead to. Null and empty texts have no shingles and stand alone. Rows that repeat an id
+    ``doc_id``, ``n_shingles``, ``component_id``, the smallest ``doc_id`` that links lead to,
+    and ``n_links``, the number of other rows that are similar to this one itself. Null and empty texts have no shingles and stand alone. Rows that repeat an id
     are compared each by its own text.
     """
-    named = _grouped(docs)
+    named, links = _grouped(docs)
+    copies = named.where("set_id is not null").groupBy("set_id").agg((F.count("*") - 1).alias("links")).where("links > 0")
+    links = copies.union(links.where("links > 0").select("a", "links")).groupBy("set_id").agg(F.sum("links").alias("n_links"))
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(names, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return named.join(names, "component", "left").join(links, "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
@@ -229,7 +243,7 @@ def drop_similar(docs: DataFrame) -> DataFrame:
 
     A null id loses to any other. Texts without shingles all stay.
     """
-    rows = _grouped(docs).where("component is not null")
+    rows = _grouped(docs)[0].where("component is not null")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
     groups = rows.groupBy("component").agg(first.alias("first"), F.count("*").alias("size")).where("size > 1")
     judged = rows.join(groups, "component").groupBy(F.col("row").alias("judged"))

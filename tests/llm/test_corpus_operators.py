@@ -63,14 +63,16 @@ def brute_groups(rows):
         words = (text or "").lower().split()
         return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
-    sets, root = [shingles(t) for _, t in rows], list(range(len(rows)))
+    sets, root, links = [shingles(t) for _, t in rows], list(range(len(rows))), [0] * len(rows)
+    for a, x in enumerate(sets):
+        links[a] = sum(a != b and bool(x and y) and 100 * len(x & y) >= 80 * len(x | y) for b, y in enumerate(sets))
     for _ in rows:
         for a, x in enumerate(sets):
             for b, y in enumerate(sets):
                 if x and y and 100 * len(x & y) >= 80 * len(x | y):
                     root[a] = root[b] = min(root[a], root[b])
     ids = {r: min(d for (d, _), own in zip(rows, root) if own == r) for r in root}
-    return sorted((d, len(s), ids[r]) for (d, _), s, r in zip(rows, sets, root))
+    return sorted((d, len(s), ids[r], n) for (d, _), s, r, n in zip(rows, sets, root, links))
 
 
 @pytest.mark.parametrize("block", [1024, 4])
