@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import contamination, exact_dedup, html_text, language, licenses, packing, shingle_join, toxicity, url_rules, warc
+from revscope.llm import contamination, exact_dedup, html_text, language, licenses, packing, shingle_join, simhash, toxicity, url_rules, warc
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -101,3 +101,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return shingle_join.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near copies it belongs to."""
+    groups = simhash.fingerprint_groups(_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
