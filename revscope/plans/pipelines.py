@@ -10,10 +10,9 @@
 * :func:`refresh_approval` - recompute the approval stored with every review.
 * :func:`add_to_history` / :func:`read_history` - every version of each review over time.
 
-Stored tables are versioned snapshots (:mod:`revscope.sources.tables`): a job
-that fails leaves the previous version current, and a job given a transaction
-id does nothing when that id already committed, so a rerun after a stop gives
-the same table as one clean run.
+A job that fails leaves the stored table as it was. A job given a ``run`` name does nothing
+when a version of that run exists, so a rerun after a stop gives the same table as one clean
+run. A merge rewrites the whole table (:mod:`revscope.sources.tables`), so merge large batches.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from revscope.operators.reports import epoch_day
 from revscope.operators.sentiment import label_first_sentences
 from revscope.session import cached
 from revscope.sources.csv_export import export_csv
-from revscope.sources.tables import VersionedTable, bucket_of, create_table
+from revscope.sources.tables import Version, read_table, versions, write_version
 
 # Twelve-column update and insert lists of tables written without the key column.
 TWELVE_MERGE_COLUMNS = (
@@ -58,100 +57,74 @@ def sentiment_rows(lines: DataFrame, weights: DataFrame, dictionary: DataFrame |
 
 def upsert_table(spark: SparkSession, df: DataFrame, path: str, keys=("index",),
                  update_cols=None, insert_cols=None, update: bool = True,
-                 insert: bool = True, txn: tuple | None = None) -> dict:
+                 insert: bool = True, run: str = "") -> Version:
     """Create the table at ``path`` from ``df``, or merge ``df`` into it.
 
-    ``df`` is computed once. The merge reads and rewrites only the buckets that hold its
-    keys; a cardinality violation fails the write and the current version stays.
+    ``df`` is computed once. A cardinality violation fails the write and the table stays.
     """
-    table = VersionedTable(spark, path)
-    latest = table.latest()
-    if txn is not None and table.has_txn(txn, latest):
-        return latest
-    if latest is None:
-        return create_table(spark, df, path, txn=txn, keys=keys)
+    before = versions(spark, path)
+    if not before:
+        return write_version(df, path, run)
+    if run in {version.run for version in before if run}:
+        return next(version for version in before if version.run == run)
     with cached(df) as source:
-        buckets = {r[0] for r in source.select(bucket_of(keys)).distinct().collect()}
-        target = table.read(latest["version"], buckets)
-        merged = merge_rows(target, source, keys, update_cols, insert_cols, update, insert)
-        return table.commit(merged, "merge", txn=txn, expected_version=latest["version"],
-                            keys=keys, buckets=buckets)
+        merged = merge_rows(read_table(spark, path), source, keys, update_cols, insert_cols, update, insert)
+        return write_version(merged, path, run)
 
 
-def store_full_approval(spark: SparkSession, lines: DataFrame, path: str,
-                        txn: tuple | None = None, **merge_options) -> dict:
-    return upsert_table(spark, full_approval_rows(lines), path, txn=txn, **merge_options)
+def store_full_approval(spark: SparkSession, lines: DataFrame, path: str, **merge_options) -> Version:
+    return upsert_table(spark, full_approval_rows(lines), path, **merge_options)
 
 
 def store_enriched(spark: SparkSession, lines: DataFrame, weights: DataFrame,
                    dictionary: DataFrame | None, path: str, csv_location: str | None = None,
-                   txn: tuple | None = None, **merge_options) -> dict:
+                   **merge_options) -> Version:
     """Store (create or merge) enriched rows, then export the stored table as CSV."""
-    record = upsert_table(spark, enriched_rows(lines, weights, dictionary), path,
-                          txn=txn, **merge_options)
+    stored = upsert_table(spark, enriched_rows(lines, weights, dictionary), path, **merge_options)
     if csv_location is not None:
-        stored = VersionedTable(spark, path).read(record["version"])
-        export_csv(spark, stored, csv_location)
-    return record
+        export_csv(spark, spark.read.parquet(stored.folder), csv_location)
+    return stored
 
 
-def refresh_approval(spark: SparkSession, path: str) -> dict:
+def refresh_approval(spark: SparkSession, path: str) -> Version:
     """Replace the approval in a stored table by that of all the rows it holds now.
 
     Merges leave old rows with the approval of their time; afterwards all reviews of a game agree.
     """
-    table = VersionedTable(spark, path)
-    latest = table.latest()
-    rows = table.read(latest["version"])
-    fresh = reviews_with_approval(rows.drop(*APPROVAL_COLUMNS)).select(*rows.columns)
-    return table.commit(fresh, "refresh approval", expected_version=latest["version"], keys=latest["keys"])
+    rows = read_table(spark, path)
+    return write_version(reviews_with_approval(rows.drop(*APPROVAL_COLUMNS)).select(*rows.columns), path)
 
 
-def add_to_history(spark: SparkSession, lines: DataFrame, path: str, delivery: int) -> dict:
+def add_to_history(spark: SparkSession, lines: DataFrame, path: str, delivery: int) -> Version:
     """Add the reviews of a dump to the stored history at ``path``, or start one.
 
     ``delivery`` numbers the dumps; where two bring the same version of a review, the higher
-    one counts, in whatever order they are loaded. Only buckets with new rows are rewritten.
+    one counts, in whatever order they are loaded.
     """
-    table, keys = VersionedTable(spark, path), ("review_id",)
-    latest = table.latest()
-    incoming = parse_reviews(lines, FULL).withColumn("delivery", F.lit(delivery))
-    if latest is None:
-        return table.commit(review_versions(incoming), "history", expected_version=0, keys=keys)
-    with cached(incoming) as rows:
-        buckets = {r[0] for r in rows.select(bucket_of(keys)).distinct().collect()}
-        known = table.read(latest["version"], buckets).select(*FIELD_NAMES, "delivery")
-        return table.commit(review_versions(known.unionByName(rows)), "history",
-                            expected_version=latest["version"], keys=keys, buckets=buckets)
+    rows = parse_reviews(lines, FULL).withColumn("delivery", F.lit(delivery))
+    if versions(spark, path):
+        rows = rows.unionByName(read_table(spark, path).select(*FIELD_NAMES, "delivery"))
+    return write_version(review_versions(rows), path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """All versions of all reviews in a stored history."""
-    return VersionedTable(spark, path).read().select(*FIELD_NAMES, *VERSION_COLUMNS)
+    return read_table(spark, path).select(*FIELD_NAMES, *VERSION_COLUMNS)
 
 
-def replay_by_day(spark: SparkSession, later_lines: DataFrame, path: str, staging: str,
-                  run_id: str) -> list[dict]:
+def replay_by_day(spark: SparkSession, later_lines: DataFrame, path: str, staging: str, run: str) -> None:
     """Merge the later dump into the table one UTC day of update time at a time.
 
     The parsed rows are first written once, partitioned by day, so each daily
-    merge reads only its own partition. ``run_id`` names this replay and must be new for
-    every later dump; a restarted replay with the same id skips the days already committed.
+    merge reads only its own partition. ``run`` names this replay and must be new for
+    every later dump; a restarted replay of the same name skips the days that are in the table.
     A failing day stops the replay with the table as it was before that day.
     """
-    stage = VersionedTable(spark, staging)
-    if not stage.has_txn((run_id, 0)):
-        stage.commit(later_day_rows(later_lines), "stage", txn=(run_id, 0),
-                     partition_by=("_day",))
-    staged = spark.read.parquet(*stage.folders())
+    staged = spark.read.parquet(write_version(later_day_rows(later_lines), staging, run, ["_day"]).folder)
     # one row per calendar day: a bounded list, safe to bring to the driver
-    days = sorted(r["_day"] for r in staged.select("_day").distinct().collect())
-    records = []
-    for day in days:
+    for day in sorted(str(r["_day"]) for r in staged.select("_day").distinct().collect()):
         batch = staged.where(F.col("_day") == F.lit(day)).drop("_day")
-        records.append(upsert_table(spark, reviews_with_approval(batch), path,
-                                    txn=(run_id, str(day))))
-    return records
+        upsert_table(spark, reviews_with_approval(batch), path, run=f"{run}.{day}")
 
 
 def later_day_rows(later_lines: DataFrame) -> DataFrame:

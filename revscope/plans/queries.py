@@ -34,7 +34,7 @@ from revscope.plans import pipelines
 from revscope.session import materialize, new_location
 from revscope.sources.csv_export import read_csv_export
 from revscope.sources.lines import read_lines, table_path
-from revscope.sources.tables import VersionedTable, read_table
+from revscope.sources.tables import read_table
 
 HOLDOUT_MODULUS = 5  # reviews whose id is divisible by this are held out
 
@@ -98,17 +98,14 @@ def parse_text_profile(spark, data_dir):
 
 def rejected_lines_report(spark, data_dir):
     """Quarantine: store the lines the full profile rejects, then read them back."""
-    location = new_location(spark, "rejected_lines")
-    VersionedTable(spark, location).commit(rejected_lines(lines(spark, data_dir), FULL), "quarantine")
-    return read_table(spark, location)
+    return materialize(rejected_lines(lines(spark, data_dir), FULL), "rejected_lines")
 
 
 def realigned_review_table(spark, data_dir):
     """Store the intact reviews with those that commas had shifted; quarantine all other lines."""
-    location, dump = new_location(spark, "realigned_reviews"), lines(spark, data_dir)
-    VersionedTable(spark, new_location(spark, "unrecoverable_lines")).commit(unrecoverable_lines(dump), "quarantine")
-    VersionedTable(spark, location).commit(realigned_reviews(dump), "create")
-    return read_table(spark, location)
+    dump = lines(spark, data_dir)
+    materialize(unrecoverable_lines(dump), "unrecoverable_lines")
+    return materialize(realigned_reviews(dump), "realigned_reviews")
 
 
 def rejected_lines_by_cause(spark, data_dir):
@@ -252,7 +249,7 @@ def upsert_insert_only(spark, data_dir):
 
 def approval_change_after_update(spark, data_dir):
     location = _updated_full_table(spark, data_dir, "full_approval_table")
-    before = appr.vote_counts(read_table(spark, location, version=1))
+    before = appr.vote_counts(read_table(spark, location, 1))
     after = appr.vote_counts(read_table(spark, location))
 
     def side(df, suffix):
@@ -290,7 +287,7 @@ def review_history_table(spark, data_dir):
 def daily_batch_replay(spark, data_dir):
     location = _base_table(spark, data_dir, "full_approval_table")
     pipelines.replay_by_day(spark, update_lines(spark, data_dir), location,
-                            staging=new_location(spark, "replay_staging"), run_id="later dump")
+                            staging=new_location(spark, "replay_staging"), run="later dump")
     return read_table(spark, location)
 
 

@@ -1,179 +1,79 @@
-"""Keyed review tables stored as numbered Parquet snapshots.
+"""Review tables stored as Parquet folders, one for each version.
 
-A table at ``path`` is a folder of immutable data folders plus a commit record per
-version::
+A version of the table at ``path`` is a folder that Spark writes as a whole::
 
-    path/v00000001-<id>/_bucket=7/part-*.parquet   data written by Spark
-    path/_commits/00000001.json                    {"version": 1, "data": [...], ...}
+    path/v00000002-<run>-<id>/part-*.parquet, _SUCCESS
 
-A record lists the folders that make up its version. Tables with keys are cut into
-buckets of the key, so a merge writes new folders only for the buckets it touches and
-lists the old ones of all others.
+Spark adds ``_SUCCESS`` once all files are in place, and readers take the newest folder
+that has it. So nobody reads half a version, and a job that fails leaves the table as it was.
+``<run>`` names the piece of work that wrote the version, such as a batch of a stream. Work
+that is started again finds its finished version and is skipped.
 
-New data lies in a folder nobody reads until the commit record names it. A record is
-written under a draft name and then renamed without overwriting: it is there completely
-or not at all, and two writers cannot both claim one version. A job that dies before
-leaves the previous version in place.
-
-A write may carry a transaction id ``(source, number)``. The record keeps the last number
-of each source, and a write whose number is not above it is skipped, so a rerun after a
-stop repeats nothing.
-
-Files go through the Hadoop file system API, so any store Spark can write to works. Old
-snapshots are never deleted here.
+Only one job at a time may write a table. Older versions stay until somebody removes them.
 """
 
 from __future__ import annotations
 
-import json
+import re
 import uuid
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-COMMITS = "_commits"
-BUCKETS = 32  # parts of a keyed table that merges rewrite on their own
+from pyspark.sql import DataFrame, SparkSession
 
 
 class TableExistsError(RuntimeError):
     pass
 
 
-def bucket_of(keys) -> Column:
-    """The bucket of a row, by its key columns."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(BUCKETS)).cast("int")
-
-
-class VersionedTable:
-    """A table folder of committed Parquet snapshots."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._Path = self._hadoop.Path
-        self._fs = self._Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._io = spark._jvm.org.apache.commons.io.IOUtils
-
-    # -- reading -----------------------------------------------------------
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending (from file names only)."""
-        folder = self._Path(f"{self.path}/{COMMITS}")
-        if not self._fs.exists(folder):
-            return []
-        names = (st.getPath().getName() for st in self._fs.listStatus(folder))
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json"))
-
-    def record(self, version: int) -> dict:
-        stream = self._fs.open(self._Path(f"{self.path}/{COMMITS}/{version:08d}.json"))
-        try:
-            return json.loads(self._io.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-
-    def latest(self) -> dict | None:
-        versions = self.versions()
-        return self.record(versions[-1]) if versions else None
-
-    def has_txn(self, txn: tuple, latest: dict | None = None) -> bool:
-        """Whether the write ``(source, number)``, or a later one of its source, is committed."""
-        latest = self.latest() if latest is None else latest
-        last = latest["applied"].get(txn[0]) if latest else None
-        return last is not None and txn[1] <= last
-
-    def folders(self, version: int | None = None) -> list[str]:
-        """Folders holding the data of the current (or the given) version."""
-        record = self.latest() if version is None else self.record(version)
-        if record is None:
-            raise FileNotFoundError(f"no committed table at {self.path}")
-        return [f"{self.path}/{d}" for d in record["data"]]
-
-    def read(self, version: int | None = None, buckets=None) -> DataFrame:
-        """The current (or the given) version; of a keyed table, all or only some buckets."""
-        record = self.latest() if version is None else self.record(version)
-        if record is None:
-            raise FileNotFoundError(f"no committed table at {self.path}")
-        schema = StructType.fromJson(record["schema"])
-        chosen = record["data"] if buckets is None else [
-            d for d in record["data"] if int(d.rpartition("=")[2]) in buckets]
-        if not chosen:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{d}" for d in chosen])
-
-    # -- writing -----------------------------------------------------------
-    def commit(self, df: DataFrame, operation: str, txn: tuple | None = None,
-               expected_version: int | None = None, partition_by=(), append: bool = False,
-               keys=(), buckets=None) -> dict:
-        """Write ``df`` as the next version and commit it.
-
-        With ``append=True`` the new version is the current one plus ``df``. With ``keys``
-        the rows are stored in buckets, and ``buckets`` names those that ``df`` replaces
-        (None: all); the others stay as they are.
-
-        ``expected_version`` is the version ``df`` was derived from; if another
-        writer committed since, the commit fails instead of losing its work.
-        """
-        latest = self.latest()
-        if txn is not None and self.has_txn(txn, latest):
-            return latest
-        current = latest["version"] if latest else 0
-        if expected_version is not None and expected_version != current:
-            raise RuntimeError(
-                f"table {self.path} moved from version {expected_version} to {current}")
-        version = current + 1
-        folder = f"v{version:08d}-{uuid.uuid4().hex}"
-        schema = df.schema
-        if keys:
-            # adaptive execution splits large buckets over several tasks and files
-            df = df.withColumn("_bucket", bucket_of(keys)).hint("rebalance", "_bucket")
-            partition_by = ("_bucket",)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{folder}")
-        data = [folder]
-        if keys:
-            parts = self._fs.listStatus(self._Path(f"{self.path}/{folder}"))
-            names = sorted(p.getPath().getName() for p in parts if p.isDirectory())
-            data = [f"{folder}/{n}" for n in names if n.startswith("_bucket=")]
-            if buckets is not None:
-                data += [d for d in latest["data"] if int(d.rpartition("=")[2]) not in buckets]
-        if append and latest:
-            data = latest["data"] + data
-        record = {"version": version, "data": data, "operation": operation, "schema": schema.jsonValue(),
-                  "keys": list(keys), "applied": (latest["applied"] if latest else {}) | dict([txn] if txn else [])}
-        self._publish(self._draft(record), version)
-        return record
-
-    def _draft(self, record: dict):
-        """Write a commit record under a name that readers ignore."""
-        draft = self._Path(f"{self.path}/{COMMITS}/draft-{uuid.uuid4().hex}")
-        out = self._fs.create(draft, False)
-        try:
-            out.write(bytearray(json.dumps(record).encode("utf-8")))
-        finally:
-            out.close()
-        return draft
-
-    def _publish(self, draft, version: int) -> None:
-        """Give a complete record its final name; fail if the version is taken."""
-        files = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self.spark._jsc.hadoopConfiguration())
-        keep_existing = self.spark.sparkContext._gateway.new_array(getattr(self._hadoop, "Options$Rename"), 0)
-        files.rename(draft, self._Path(f"{self.path}/{COMMITS}/{version:08d}.json"), keep_existing)
-
-
-def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """Current (or the given) committed version of a stored table."""
-    return VersionedTable(spark, path).read(version)
-
-
-def create_table(spark: SparkSession, df: DataFrame, path: str, txn: tuple | None = None, keys=()) -> dict:
+class Version(NamedTuple):
+    number: int
+    run: str
+    folder: str
+
+
+def versions(spark: SparkSession, path: str) -> list[Version]:
+    """The finished versions of a table, oldest first; none if there is no table."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v*-*/_SUCCESS")
+    found = []
+    for marker in pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []:
+        folder = marker.getPath().getParent()
+        name = re.fullmatch(r"v(\d+)-(.*)-[0-9a-f]{32}", folder.getName())
+        if name:
+            found.append(Version(int(name[1]), unquote(name[2]), folder.toString()))
+    return sorted(found)
+
+
+def write_version(df: DataFrame, path: str, run: str = "", partition_by=()) -> Version:
+    """Write ``df`` as the next version, unless a finished one comes from the same ``run``."""
+    before = versions(df.sparkSession, path)
+    for version in before:
+        if run and version.run == run:
+            return version
+    number = before[-1].number + 1 if before else 1
+    folder = f"{path.rstrip('/')}/v{number:08d}-{quote(run, safe='')}-{uuid.uuid4().hex}"
+    df.write.parquet(folder, partitionBy=list(partition_by) or None)
+    return Version(number, run, folder)
+
+
+def create_table(df: DataFrame, path: str) -> Version:
     """Store ``df`` as a new table; fail if a table already exists at ``path``."""
-    table = VersionedTable(spark, path)
-    latest = table.latest()
-    if txn is not None and table.has_txn(txn, latest):
-        return latest
-    if latest is not None:
+    if versions(df.sparkSession, path):
         raise TableExistsError(f"a table already exists at {path}")
-    return table.commit(df, "create", txn=txn, expected_version=0, keys=keys)
+    return write_version(df, path)
+
+
+def read_table(spark: SparkSession, path: str, number: int | None = None) -> DataFrame:
+    """The newest version of a table, or the one with the given number."""
+    for version in reversed(versions(spark, path)):
+        if number in (None, version.number):
+            return spark.read.parquet(version.folder)
+    raise FileNotFoundError(f"no finished table at {path}")
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """All versions together, for tables whose versions each hold only new rows."""
+    folders = [version.folder for version in versions(spark, path)]
+    if not folders:
+        raise FileNotFoundError(f"no finished table at {path}")
+    return spark.read.parquet(*folders)

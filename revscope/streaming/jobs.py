@@ -5,9 +5,9 @@ checkpoint folder, so a stopped job resumes where it stopped:
 
 * appends go to Spark's file sink, whose commit log makes each micro-batch
   land exactly once;
-* running aggregates and upserts merge each micro-batch into a versioned table under
-  the stream's own id and the batch number, so a replayed batch is skipped rather than
-  applied twice, and several streams can feed one table.
+* running aggregates and upserts merge each micro-batch into a stored table. The version
+  that a batch writes is named after the stream's own id and the batch number, so a replayed
+  batch is skipped rather than applied twice, and several streams can feed one table.
 
 Sources are folders of Parquet files with one string column ``value``;
 ``pattern`` picks the files of a folder to read (a glob on the file name) and
@@ -29,7 +29,7 @@ from revscope.operators.sentiment import label_first_sentences, prepare_lexicon
 from revscope.plans import pipelines
 from revscope.session import cached, new_location
 from revscope.sources.lines import table_path
-from revscope.sources.tables import VersionedTable, read_table
+from revscope.sources.tables import read_appended, read_table, versions, write_version
 
 LINE_SCHEMA = StructType([StructField("value", StringType(), True)])
 
@@ -87,11 +87,10 @@ def _merge_batches(spark: SparkSession, table: str, keys, checkpoint: str, sole:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stream = _stream_id(spark, checkpoint)
-        latest = VersionedTable(spark, table).latest()
-        if sole and latest and set(latest["applied"]) != {stream}:
+        if sole and any(not version.run.startswith(f"{stream}.") for version in versions(spark, table)):
             raise RuntimeError(f"{table} holds the aggregates of another stream")
         with cached(batch) as rows:
-            pipelines.upsert_table(spark, rows, table, keys=keys, txn=(stream, batch_id))
+            pipelines.upsert_table(spark, rows, table, keys=keys, run=f"{stream}.{batch_id}")
 
     return handle
 
@@ -132,16 +131,18 @@ def daily_volume(spark: SparkSession, source: str, table: str, checkpoint: str,
 def labelled_appends(spark: SparkSession, source: str, table: str, checkpoint: str,
                      dictionary: DataFrame, lexicon: DataFrame,
                      max_files: int | None = None, pattern: str | None = None) -> None:
-    """Label each arriving core-profile review and append it to ``table``, once."""
+    """Label each arriving core-profile review and append it to ``table``, once.
+
+    Each batch is stored on its own; :func:`read_appended` reads them all.
+    """
     rows = parse_reviews(line_stream(spark, source, max_files, pattern), CORE)
     weights = prepare_lexicon(lexicon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as reviews:
             labelled = label_first_sentences(reviews, weights, dictionary)
-            VersionedTable(spark, table).commit(
-                labelled.select("index", "review_id", "review", "predicted_sentiment"), "append",
-                txn=(_stream_id(spark, checkpoint), batch_id), append=True)
+            write_version(labelled.select("index", "review_id", "review", "predicted_sentiment"), table,
+                          run=f"{_stream_id(spark, checkpoint)}.{batch_id}")
 
     _run(rows.writeStream.foreachBatch(handle), checkpoint)
 
@@ -201,7 +202,7 @@ def streaming_sentiment_labels(spark, data_dir):
                      spark.read.parquet(table_path(data_dir, "spelling_dictionary")),
                      spark.read.parquet(table_path(data_dir, "sentiment_lexicon")),
                      pattern=DUMP)
-    return read_table(spark, f"{out}/table")
+    return read_appended(spark, f"{out}/table")
 
 
 def streaming_upsert(spark, data_dir):

@@ -74,5 +74,5 @@ def test_a_second_replay_of_the_same_days_applies(spark, folder, scratch):
     pipelines.upsert_table(spark, pipelines.full_approval_rows(q.lines(spark, folder)), f"{scratch}/t")
     for run, text in (("first", "one"), ("second", "two")):
         later = spark.createDataFrame([(line(1, 10, text, True),)], "value string")
-        pipelines.replay_by_day(spark, later, f"{scratch}/t", f"{scratch}/staging", run_id=run)
+        pipelines.replay_by_day(spark, later, f"{scratch}/t", f"{scratch}/staging", run=run)
     assert ("1", "two") in rows(read_table(spark, f"{scratch}/t"), "review")

@@ -4,7 +4,7 @@ import pytest
 
 from revscope.operators.merge import merge_rows
 from revscope.plans.pipelines import upsert_table
-from revscope.sources.tables import VersionedTable, read_table
+from revscope.sources.tables import read_table, versions
 
 SCHEMA = "index string, review string, language string"
 
@@ -81,24 +81,24 @@ def test_empty_source_changes_nothing(spark):
 def test_table_create_merge_and_failed_merge(spark, scratch):
     path = f"{scratch}/t"
     upsert_table(spark, frame(spark, [("1", "old", "en"), ("2", "stay", "fr")]), path)
-    assert VersionedTable(spark, path).latest()["version"] == 1
+    assert len(versions(spark, path)) == 1
     upsert_table(spark, frame(spark, [("1", "new", "de")]), path)
     assert rows(read_table(spark, path)) == [("1", "new", "de"), ("2", "stay", "fr")]
     with pytest.raises(Exception):
         upsert_table(spark, frame(spark, [("2", "a", "x"), ("2", "b", "x")]), path)
     # the failed merge committed nothing: readers still see version 2
-    assert VersionedTable(spark, path).latest()["version"] == 2
+    assert len(versions(spark, path)) == 2
     assert rows(read_table(spark, path)) == [("1", "new", "de"), ("2", "stay", "fr")]
 
 
-def test_rerun_with_the_same_transaction_is_a_no_op(spark, scratch):
+def test_second_run_of_the_same_name_is_a_no_op(spark, scratch):
     path = f"{scratch}/t"
     src = frame(spark, [("1", "a", "en")])
-    upsert_table(spark, src, path, txn=("load", 1))
-    upsert_table(spark, frame(spark, [("1", "b", "en")]), path, txn=("load", 2))
-    upsert_table(spark, src, path, txn=("load", 1))
+    upsert_table(spark, src, path, run="load 1")
+    upsert_table(spark, frame(spark, [("1", "b", "en")]), path, run="load 2")
+    upsert_table(spark, src, path, run="load 1")
     assert rows(read_table(spark, path)) == [("1", "b", "en")]
-    assert VersionedTable(spark, path).latest()["version"] == 2
+    assert len(versions(spark, path)) == 2
 
 
 def _line(index, app, review, updated, rec="True"):
@@ -120,11 +120,11 @@ def test_daily_replay_applies_days_in_order_and_resumes(spark, scratch):
     ], "value string")
     path = f"{scratch}/t"
     upsert_table(spark, full_approval_rows(base), path)
-    replay_by_day(spark, later, path, staging=f"{scratch}/stage", run_id="r1")
+    replay_by_day(spark, later, path, staging=f"{scratch}/stage", run="r1")
     got = {r["index"]: (r.review, r.percentage_liked) for r in read_table(spark, path).collect()}
     assert got == {"1": ("second", 0.0), "2": ("new", 100.0)}
-    versions = VersionedTable(spark, path).latest()["version"]
+    before = len(versions(spark, path))
     # a restarted replay with the same run id commits nothing new
-    replay_by_day(spark, later, path, staging=f"{scratch}/stage", run_id="r1")
-    assert VersionedTable(spark, path).latest()["version"] == versions
+    replay_by_day(spark, later, path, staging=f"{scratch}/stage", run="r1")
+    assert len(versions(spark, path)) == before
     assert read_table(spark, path).where(F.col("index") == "1").count() == 1

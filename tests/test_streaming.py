@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oracle_compare import diff, spark_rows
 from revscope.operators.approval import approval, reviews_with_approval
 from revscope.operators.parse import parse_reviews
-from revscope.sources.tables import read_table
+from revscope.sources.tables import read_appended, read_table
 from revscope.streaming import jobs
 
 
@@ -133,7 +133,7 @@ def test_labels_stay_when_the_word_list_changes(spark, scratch):
         write_file(f"{scratch}/in/{run}.parquet", [review(run, "goood game"), review(10 + run, "")])
         jobs.labelled_appends(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/chk", words,
                               spark.createDataFrame(terms, "term string, weight int"))
-    got = {(r["index"], r["predicted_sentiment"]) for r in read_table(spark, f"{scratch}/t").collect()}
+    got = {(r["index"], r["predicted_sentiment"]) for r in read_appended(spark, f"{scratch}/t").collect()}
     assert got == {("0", "positive"), ("10", None), ("1", "negative"), ("11", None)}
 
 

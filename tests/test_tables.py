@@ -1,12 +1,10 @@
 """Stored tables and the CSV export round trip."""
 
-import math
-
 import pytest
+from pyspark.sql import functions as F
 
-from revscope.plans.pipelines import upsert_table
 from revscope.sources.csv_export import READ_OPTIONS, export_csv, read_csv_export
-from revscope.sources.tables import TableExistsError, VersionedTable, create_table, read_table
+from revscope.sources.tables import TableExistsError, create_table, read_appended, read_table, versions, write_version
 
 # made-up review texts that are hard to write as CSV
 HARD_TEXTS = ["", None, "  padded  ", 'say "hi"', "a,b", "tab\there", "cr\rhere", "line\nbreak",
@@ -32,59 +30,37 @@ def test_export_location_is_plain_csv(spark, scratch):
         assert back.columns == ["a", "b"] and sorted(map(tuple, back.collect())) == rows
 
 
-def test_a_stop_during_a_commit_leaves_the_table_readable(spark, scratch, monkeypatch):
-    t = VersionedTable(spark, f"{scratch}/t")
-    t.commit(spark.createDataFrame([("1",)], "a string"), "create")
-    later = spark.createDataFrame([("2",)], "a string")
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as stopped:
-        stopped.setattr(VersionedTable, "_publish", stop)
-        with pytest.raises(KeyboardInterrupt):
-            t.commit(later, "rewrite", txn=("job", 1))
-    assert [r.a for r in read_table(spark, f"{scratch}/t").collect()] == ["1"]
-    t.commit(later, "rewrite", txn=("job", 1))
-    assert [r.a for r in read_table(spark, f"{scratch}/t").collect()] == ["2"]
-
+def column(df):
+    return sorted(r["a"] for r in df.collect())
 
-def test_two_writers_cannot_claim_one_version(spark, scratch):
-    t = VersionedTable(spark, f"{scratch}/t")
-    record = t.commit(spark.createDataFrame([("1",)], "a string"), "create")
-    with pytest.raises(Exception, match="(?i)exist"):
-        t._publish(t._draft(record), 1)
-    assert t.latest() == record
 
-
-def test_small_merge_leaves_most_files_in_place(spark, scratch):
-    rows = spark.range(2000).selectExpr("cast(id as string) AS index", "'old' AS x")
-    before = upsert_table(spark, rows, f"{scratch}/t")
-    after = upsert_table(spark, rows.limit(5).selectExpr("index", "'new' AS x"), f"{scratch}/t")
-    assert len(set(before["data"]) & set(after["data"])) >= len(before["data"]) - 5
-    table = read_table(spark, f"{scratch}/t")
-    assert table.count() == 2000 and table.where("x = 'new'").count() == 5
+def test_readers_skip_unfinished_versions(spark, scratch):
+    path = f"{scratch}/t"
+    one, two = (spark.createDataFrame([(x,)], "a string") for x in "12")
+    write_version(one, path)
+    broken = two.select(F.raise_error(F.lit("stopped")).cast("string").alias("a"))
+    with pytest.raises(Exception, match="stopped"):
+        write_version(broken, path, "load/1 é")
+    assert column(read_table(spark, path)) == ["1"]
+    for df in (two, one):  # the second run of the same name is skipped
+        assert write_version(df, path, "load/1 é").number == 2
+    assert column(read_table(spark, path)) == ["2"]
 
 
 def test_create_refuses_existing_table(spark, scratch):
     df = spark.createDataFrame([("1",)], "a string")
-    create_table(spark, df, f"{scratch}/t")
+    create_table(df, f"{scratch}/t")
     with pytest.raises(TableExistsError):
-        create_table(spark, df, f"{scratch}/t")
+        create_table(df, f"{scratch}/t")
 
 
 def test_versions_stay_readable(spark, scratch):
-    t = VersionedTable(spark, f"{scratch}/t")
-    t.commit(spark.createDataFrame([("1",)], "a string"), "create")
-    t.commit(spark.createDataFrame([("2",), ("3",)], "a string"), "rewrite")
-    t.commit(spark.createDataFrame([("4",)], "a string"), "append", append=True)
-    assert read_table(spark, f"{scratch}/t", version=1).count() == 1
-    assert sorted(r.a for r in read_table(spark, f"{scratch}/t").collect()) == ["2", "3", "4"]
-
-
-def test_commit_refuses_a_stale_base(spark, scratch):
-    t = VersionedTable(spark, f"{scratch}/t")
-    t.commit(spark.createDataFrame([("1",)], "a string"), "create")
-    with pytest.raises(RuntimeError):
-        t.commit(spark.createDataFrame([("2",)], "a string"), "merge", expected_version=0)
-    assert not math.isnan(t.latest()["version"])
+    path = f"{scratch}/t"
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, path)
+    for values in ("1", "23"):
+        write_version(spark.createDataFrame([(x,) for x in values], "a string"), path)
+    assert column(read_table(spark, path, 1)) == ["1"]
+    assert column(read_table(spark, path)) == ["2", "3"]
+    assert column(read_appended(spark, path)) == ["1", "2", "3"]
+    assert [v.number for v in versions(spark, path)] == [1, 2]
