@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^\s*(?<s>[+-]?)(?:(?<d>\d+)(?:\.\d*)?|\.\d*)\s*$"
+INT_PATTERN = r"^\s*(?<s>[+-]?)(?:(?<d>\d+)(?:\.\d*)?|\.\d+)\s*$"
 INT_REWRITE = "${s}0${d}"  # sign, a guard zero, the integer digits
 TRUE_PATTERN = r"(?i)^\s*(true|t|yes|y|1)\s*$"
 FALSE_PATTERN = r"(?i)^\s*(false|f|no|n|0)\s*$"
@@ -37,7 +37,7 @@ def _digits_up_to(limit: str) -> str:
 
 #: The same rules for one field inside a longer pattern; ints must fit 32 bits.
 FIELD_PATTERNS = {
-    "int": rf"\s*(?:(?:[+-]?0*(?:{_digits_up_to('2147483647')})|-0*2147483648)(?:\.\d*)?|[+-]?\.\d*)\s*",
+    "int": rf"\s*(?:(?:[+-]?0*(?:{_digits_up_to('2147483647')})|-0*2147483648)(?:\.\d*)?|[+-]?\.\d+)\s*",
     "boolean": f"(?i:{BOOL_PATTERN[5:-1]})",
     "double": f"(?i:{DOUBLE_PATTERN[5:-1]})",
 }

@@ -21,6 +21,8 @@ SENTENCE_PATTERN = r"[^.!?]+[.!?]*"
 WORD_CLASS = r"[\p{L}\p{Nd}\p{No}]"
 TOKEN_PATTERN = WORD_CLASS + "+"
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
+# what stands before the first sentence with a word character, then that sentence
+FIRST_SENTENCE_PATTERN = r"^(?:[^\p{L}\p{Nd}\p{No}]*[.!?])?+([^.!?\p{L}\p{Nd}\p{No}]*+[\p{L}\p{Nd}\p{No}][^.!?]*+[.!?]*+)"
 NEGATORS = ("not", "no", "never")  # a token right after one of these is negated
 NEGATION_PREFIX = "not_"
 
@@ -37,8 +39,9 @@ def sentences_of(text) -> Column:
 
 
 def first_sentence(text) -> Column:
-    """The first sentence of ``text``, NULL when it has none."""
-    return F.get(sentences_of(text), 0)
+    """The first sentence of ``text``, NULL when it has none. The rest of the text isn't looked at."""
+    found = F.regexp_extract(_col(text), FIRST_SENTENCE_PATTERN, 1)
+    return F.nullif(F.regexp_replace(found, EDGE_SPACE_PATTERN, ""), F.lit(""))
 
 
 def lower_chars(text) -> Column:

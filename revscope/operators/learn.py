@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from revscope.functions.lenient import bool_value
 from revscope.functions.text import TOKEN_PATTERN, first_sentence, negated_terms, tokens_of
 from revscope.operators.sentiment import label_of
+from revscope.operators.trends import totals_before
 
 SCALE = 1_000_000  # weights are integer millionths
 
@@ -138,6 +139,22 @@ def evaluate_labels(df: DataFrame, truth_col: str = "truth", prediction_col: str
     )
 
 
+def ranking_quality(df: DataFrame, truth_col: str = "truth", score_col: str = "score") -> DataFrame:
+    """One row: positives, negatives and the area under the ROC curve of the integer scores.
+
+    That is the share of pairs of a positive and a negative row in which the positive one has the
+    higher score; equal scores count half. Rows without a score don't count. Rows are summed per
+    score first, and the sums of lower scores come slice by slice, so no task sorts them all.
+    """
+    scores = df.where(F.col(score_col).isNotNull()).groupBy(F.col(score_col).cast("bigint").alias("score")).agg(
+        F.count_if(F.col(truth_col) == "positive").alias("positives"), F.count_if(F.col(truth_col) == "negative").alias("negatives"))
+    lower = totals_before(scores.select("score", F.col("negatives").alias("lower")), "score", SCALE, ["lower"])
+    won = F.sum(F.col("positives") * (F.col("lower") + F.col("negatives") / 2))
+    sums = scores.join(lower, "score").agg(F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"),
+                                           F.coalesce(F.sum("negatives"), F.lit(0)).alias("negatives"), won.alias("won"))
+    return sums.select("positives", "negatives", F.try_divide("won", F.col("positives").cast("double") * F.col("negatives")).alias("auc"))
+
+
 def tfidf(docs: DataFrame, text_col: str = "review", id_cols=("index", "review_id")) -> DataFrame:
     """One row per document and distinct term: tf, idf = ln((N+1)/(df+1)), tf*idf.
 

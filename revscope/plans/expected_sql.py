@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from revscope.operators.parse import CORE, FIELD_NAMES, FULL, TEXT
 
-_INT = r"^\s*([+-]?)(?:(\d+)(?:\.\d*)?|\.\d*)\s*$"
+_INT = r"^\s*([+-]?)(?:(\d+)(?:\.\d*)?|\.\d+)\s*$"
 _TRUE = r"(?i)^\s*(true|t|yes|y|1)\s*$"
 _FALSE = r"(?i)^\s*(false|f|no|n|0)\s*$"
 _DOUBLE = r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?[df]?|nan|inf|infinity)\s*$"
@@ -91,6 +91,24 @@ TOP_APPS_BY_APPROVAL = (
     f"percentage_liked, recommended_count + not_recommended_count AS reviews FROM "
     f"({APPROVAL_BY_APP})) QUALIFY rank <= 10")
 
+# -- development over time ---------------------------------------------------
+_CREATED = _int("timestamp_created", "BIGINT")
+_VOTES = f"(SELECT *, {_CREATED} AS created, {_bool('recommended')} AS liked FROM {FULL_ROWS})"
+APPROVAL_WHEN_WRITTEN = (
+    "SELECT index, review_id, app_id, created, liked AS recommended, yes, no, yes / nullif(yes + no, 0) * 100 "
+    "FROM (SELECT *, count(*) FILTER (WHERE liked) OVER earlier AS yes, count(*) FILTER (WHERE NOT liked) OVER earlier AS no "
+    f"FROM {_VOTES} WINDOW earlier AS (PARTITION BY app_id ORDER BY created RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))")
+ADJUSTED_APPROVAL_BY_APP = (
+    "WITH games AS (SELECT app_id, recommended_count AS y, recommended_count + not_recommended_count AS n, percentage_liked "
+    f"FROM ({APPROVAL_BY_APP_FULL})), mean AS (SELECT sum(y) / sum(n) AS m FROM games), fit AS (SELECT any_value(m) AS m, "
+    "(sum(n * (y / n - m) ** 2) - (count(*) - 1) * any_value(m * (1 - m))) / nullif(sum(n) - sum(n * n) / sum(n) - (count(*) - 1), 0) "
+    "AS v FROM games, mean) SELECT app_id, n, percentage_liked, CASE WHEN v > 0 THEN (y + greatest(m * (1 - m) / v - 1, 0) * m) "
+    "/ (n + greatest(m * (1 - m) / v - 1, 0)) ELSE m END * 100 FROM games, fit")
+STREAMING_REVIEW_BURSTS = (
+    "SELECT app_id, min(created), max(created), count(*), count(*) FILTER (WHERE liked) FROM (SELECT *, sum(new) OVER "
+    "(PARTITION BY app_id ORDER BY created RANGE UNBOUNDED PRECEDING) AS burst FROM (SELECT *, CASE WHEN created - lag(created) OVER "
+    f"(PARTITION BY app_id ORDER BY created) < 3600 THEN 0 ELSE 1 END AS new FROM {_VOTES})) GROUP BY app_id, burst")
+
 # -- parsing -----------------------------------------------------------------
 SPLIT_LINE_FIELDS = (
     "SELECT value, string_split(value, ',') AS fields, "
@@ -465,12 +483,54 @@ SENTIMENT_CHANGE_AFTER_UPDATE = (
                 f"'positive') / nullif(n, 0) * 100 AS pct FROM {rows} GROUP BY app_id)" for side, rows in (("b", "t"), ("a", "m")))
     + " SELECT app_id, coalesce(b.n, 0), b.pct, coalesce(a.n, 0), a.pct FROM b FULL JOIN a USING (app_id)")
 
+CLASSIFIER_RANKING_QUALITY = (
+    f"WITH r AS (SELECT score, {_TRUTH} AS truth FROM {_LEARNED} WHERE score IS NOT NULL), "
+    "p AS (SELECT score FROM r WHERE truth = 'positive'), n AS (SELECT score FROM r WHERE truth = 'negative') "
+    "SELECT (SELECT count(*) FROM p), (SELECT count(*) FROM n), "
+    "(SELECT avg(CASE WHEN p.score > n.score THEN 1 WHEN p.score = n.score THEN 0.5 ELSE 0 END) FROM p, n)")
+
+
+def _association(total: str, **cells: str) -> str:
+    """Twice the sum of count * ln(count / expected); each cell is 'count, row total, column total'."""
+    parts = []
+    for cell in cells.values():
+        n, row, column = cell.split(", ")
+        parts.append(f"CASE WHEN {n} > 0 THEN {n} * ln({n} / (({row})::DOUBLE * ({column}) / {total})) ELSE 0 END")
+    return f"2 * ({' + '.join(parts)})"
+
+
+COMMON_PHRASES = (
+    f"WITH p AS (SELECT token AS a, lead(token) OVER (PARTITION BY rid, sentence_no ORDER BY token_no) AS b FROM {TOKENS}), "
+    "k AS (SELECT a, b, count(*) AS k FROM p WHERE b IS NOT NULL GROUP BY ALL), "
+    "t AS (SELECT *, sum(k) OVER (PARTITION BY a) AS r, sum(k) OVER (PARTITION BY b) AS c, sum(k) OVER () AS n FROM k) "
+    "SELECT a, b, k, " + _association("n", both="k, r, c", one="(r-k), r, n-c", two="(c-k), n-r, c", none="(n-r-c+k), n-r, n-c")
+    + " AS strength FROM t WHERE k >= 5 AND k * n > r * c AND strength >= 10.83")
+PRAISE_AND_COMPLAINTS_BY_APP = (
+    f"WITH d AS (SELECT row_number() OVER () AS id, * FROM (SELECT DISTINCT * FROM {CORE_ROWS})), "
+    f"v AS (SELECT id, app_id, {_bool('recommended')} AS side, unnest(list_distinct(regexp_extract_all(lower(review), '{_WORD}+'))) AS word FROM d), "
+    f"g AS (SELECT app_id, {_bool('recommended')} AS side, count(*) AS n FROM d GROUP BY ALL), "
+    "s AS (SELECT x.app_id, x.side, x.n AS own, y.n AS other FROM g x JOIN g y ON x.app_id = y.app_id AND x.side <> y.side), "
+    "w AS (SELECT app_id, side, word, count(*) AS a FROM v GROUP BY ALL), "
+    "t AS (SELECT s.*, w.word, w.a, coalesce(o.a, 0) AS c FROM w JOIN s USING (app_id, side) LEFT JOIN w o "
+    "ON o.app_id = w.app_id AND o.word = w.word AND o.side <> w.side), "
+    "r AS (SELECT *, round(" + _association(
+        "(own+other)", a="a, own, a+c", b="(own-a), own, own+other-a-c", c="c, other, a+c", d="(other-c), other, own+other-a-c")
+    + ", 6) AS strength FROM t WHERE a >= 3 AND a * other > c * own) "
+    "SELECT app_id, side, CAST(row_number() OVER (PARTITION BY app_id, side ORDER BY strength DESC, word) AS INTEGER) AS rank, word, a, strength "
+    "FROM r QUALIFY rank <= 10")
+
 EXPECTED_SQL = {
+    "classifier_ranking_quality": CLASSIFIER_RANKING_QUALITY,
+    "common_phrases": COMMON_PHRASES,
+    "praise_and_complaints_by_app": PRAISE_AND_COMPLAINTS_BY_APP,
     "realigned_review_table": REALIGNED_REVIEW_TABLE,
     "refreshed_approval_table": REFRESHED_APPROVAL_TABLE,
     "review_history_table": REVIEW_HISTORY_TABLE,
     "worst_review_week_by_app": WORST_REVIEW_WEEK_BY_APP,
     "author_approval_bias": AUTHOR_APPROVAL_BIAS,
+    "approval_when_written": APPROVAL_WHEN_WRITTEN,
+    "adjusted_approval_by_app": ADJUSTED_APPROVAL_BY_APP,
+    "streaming_review_bursts": STREAMING_REVIEW_BURSTS,
     "games_liked_together": GAMES_LIKED_TOGETHER,
     "sentiment_change_after_update": SENTIMENT_CHANGE_AFTER_UPDATE,
     "approval_by_early_access": APPROVAL_BY_EARLY_ACCESS,

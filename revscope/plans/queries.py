@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.lenient import bool_value, double_value, int_value
 from revscope.operators import approval as appr
-from revscope.operators import learn, reports, sentiment, text
+from revscope.operators import learn, phrases, ratings, reports, sentiment, text, trends
 from revscope.operators.parse import (
     CORE,
     FULL,
@@ -390,10 +390,32 @@ def author_approval_bias(spark, data_dir, least_reviews: int = 10):
     return reports.author_bias(full_rows(spark, data_dir), approval_by_app_full(spark, data_dir), least_reviews)
 
 
+def account_and_game_ratings(spark, data_dir):
+    return ratings.mutual_ratings(full_rows(spark, data_dir))
+
+
 def games_liked_together(spark, data_dir, k: int = 10):
     return reports.games_liked_together(full_rows(spark, data_dir), k)
 
 
+# -- development over time ---------------------------------------------------
+def approval_when_written(spark, data_dir):
+    return trends.approval_when_written(full_rows(spark, data_dir))
+
+
+def adjusted_approval_by_app(spark, data_dir):
+    return trends.adjusted_approval(materialize(approval_by_app_full(spark, data_dir), "approval"))
+
+
+def approval_periods_by_app(spark, data_dir):
+    return trends.approval_periods(full_rows(spark, data_dir))
+
+
+def rolling_audience_by_app(spark, data_dir):
+    """Each game's audience over 28 days, read from stored daily summaries."""
+    return trends.rolling_audience(materialize(trends.daily_summaries(full_rows(spark, data_dir)), "daily_audience"))
+
+
 # -- approximate -------------------------------------------------------------
 def approx_distinct_authors_by_app(spark, data_dir, rsd: float = 0.01):
     return full_rows(spark, data_dir).groupBy("app_id").agg(
@@ -521,6 +543,14 @@ def top_terms_by_app(spark, data_dir, k: int = 10):
     return ranked.select("app_id", F.col("rank").cast("int"), "token", "occurrences")
 
 
+def common_phrases(spark, data_dir):
+    return phrases.common_phrases(text.review_sentences(core_rows(spark, data_dir)))
+
+
+def praise_and_complaints_by_app(spark, data_dir):
+    return phrases.praise_and_complaints(core_rows(spark, data_dir))
+
+
 def negated_terms_count(spark, data_dir):
     rows = core_rows(spark, data_dir)
     sents = text.review_sentences(rows)
@@ -553,6 +583,10 @@ def classifier_evaluation(spark, data_dir):
     return learn.evaluate_labels(rows)
 
 
+def classifier_ranking_quality(spark, data_dir):
+    return learn.ranking_quality(_learned(spark, data_dir).withColumn("truth", learn.truth_label(F.col("recommended"))))
+
+
 def held_out_accuracy_by_app(spark, data_dir):
     rows = _learned(spark, data_dir)
     hit = F.col("predicted") == learn.truth_label(F.col("recommended"))

@@ -26,6 +26,7 @@ from revscope.functions.lenient import bool_value, long_value
 from revscope.operators.approval import percentage, reviews_with_approval
 from revscope.operators.parse import CORE, FULL, parse_reviews
 from revscope.operators.sentiment import label_first_sentences, prepare_lexicon
+from revscope.operators.trends import bursts, hourly_reviews
 from revscope.plans import pipelines
 from revscope.session import cached, new_location
 from revscope.sources.lines import table_path
@@ -78,6 +79,14 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
+def _sole_stream(spark: SparkSession, table: str, checkpoint: str) -> str:
+    """The stream's id; refuse a table that another stream has written."""
+    stream = _stream_id(spark, checkpoint)
+    if any(not version.run.startswith(f"{stream}.") for version in versions(spark, table)):
+        raise RuntimeError(f"{table} holds the aggregates of another stream")
+    return stream
+
+
 def _merge_batches(spark: SparkSession, table: str, keys, checkpoint: str, sole: bool = False):
     """foreachBatch handler: upsert each micro-batch into ``table`` exactly once.
 
@@ -86,9 +95,7 @@ def _merge_batches(spark: SparkSession, table: str, keys, checkpoint: str, sole:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stream = _stream_id(spark, checkpoint)
-        if sole and any(not version.run.startswith(f"{stream}.") for version in versions(spark, table)):
-            raise RuntimeError(f"{table} holds the aggregates of another stream")
+        stream = _sole_stream(spark, table, checkpoint) if sole else _stream_id(spark, checkpoint)
         with cached(batch) as rows:
             pipelines.upsert_table(spark, rows, table, keys=keys, run=f"{stream}.{batch_id}")
 
@@ -106,6 +113,23 @@ def running_approval(spark: SparkSession, source: str, table: str, checkpoint: s
     _run(counts.writeStream.outputMode("update").foreachBatch(handler), checkpoint)
 
 
+def review_bursts(spark: SparkSession, source: str, table: str, checkpoint: str,
+                  max_files: int | None = None, pattern: str | None = None) -> None:
+    """Keep each game's bursts of reviews current in ``table`` (:func:`revscope.operators.trends.bursts`).
+
+    A late review may extend a burst or join two, so the stream's state keeps every game's
+    hours with reviews, and each batch writes all bursts anew. The result doesn't depend on
+    the order in which lines arrive.
+    """
+    hours = hourly_reviews(parse_reviews(line_stream(spark, source, max_files, pattern), FULL))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stream = _sole_stream(spark, table, checkpoint)
+        write_version(bursts(batch), table, run=f"{stream}.{batch_id}")
+
+    _run(hours.writeStream.outputMode("complete").foreachBatch(handle), checkpoint)
+
+
 def daily_volume(spark: SparkSession, source: str, table: str, checkpoint: str,
                  lateness: str = "2 days", max_files: int | None = None, pattern: str | None = None) -> None:
     """Reviews and recommending reviews per UTC creation day.
@@ -189,6 +213,12 @@ def streaming_approval(spark, data_dir):
                     .alias("percentage_liked"))
 
 
+def streaming_review_bursts(spark, data_dir):
+    out = new_location(spark, "stream_bursts")
+    review_bursts(spark, data_dir, f"{out}/table", f"{out}/_checkpoint", pattern=DUMP)
+    return read_table(spark, f"{out}/table")
+
+
 def streaming_daily_volume_late_drop(spark, data_dir):
     out = new_location(spark, "stream_daily")
     daily_volume(spark, data_dir, f"{out}/table", f"{out}/_checkpoint", pattern=DUMP)

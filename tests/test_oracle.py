@@ -5,14 +5,19 @@ import pytest
 from oracle_compare import diff, duck, duck_rows, spark_rows
 from revscope.plans import queries as q
 from revscope.plans.expected_sql import EXPECTED_SQL
+from revscope.streaming import jobs
 
 FAST = sorted(EXPECTED_SQL)
 
 
+def query(name):
+    return getattr(q, name, None) or getattr(jobs, name)
+
+
 @pytest.mark.parametrize("name", FAST)
 def test_matches_expected_sql_small(spark, data_dir, name):
     folder = data_dir("sf0.001")
-    got = spark_rows(getattr(q, name)(spark, folder))
+    got = spark_rows(query(name)(spark, folder))
     want = duck_rows(duck(folder), EXPECTED_SQL[name])
     assert diff(got, want) == ""
 
@@ -20,7 +25,7 @@ def test_matches_expected_sql_small(spark, data_dir, name):
 @pytest.mark.parametrize("name", FAST)
 def test_matches_expected_sql_odd_rows(spark, data_dir, name):
     folder = data_dir("odd")
-    got = spark_rows(getattr(q, name)(spark, folder))
+    got = spark_rows(query(name)(spark, folder))
     want = duck_rows(duck(folder), EXPECTED_SQL[name])
     assert diff(got, want) == ""
 
@@ -30,6 +35,6 @@ def test_matches_expected_sql_odd_rows(spark, data_dir, name):
                                   "naive_bayes_weights", "dump_changes"])
 def test_matches_expected_sql_larger(spark, data_dir, name):
     folder = data_dir("sf0.01")
-    got = spark_rows(getattr(q, name)(spark, folder))
+    got = spark_rows(query(name)(spark, folder))
     want = duck_rows(duck(folder), EXPECTED_SQL[name])
     assert diff(got, want) == ""
