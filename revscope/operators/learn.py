@@ -49,7 +49,7 @@ def naive_bayes_weights(train: DataFrame, text_col: str = "review",
     rows = with_first_sentence_terms(
         train.select(F.coalesce(bool_value(F.col(label_col)), F.lit(False)).alias("_pos"),
                      F.col(text_col)), text_col, "_terms")
-    terms = rows.select("_pos", F.explode("_terms").alias("term"))
+    terms = rows.select("_pos", F.explode_outer("_terms").alias("term")).where("term is not null")
     counts = terms.groupBy("term").agg(
         F.count_if(F.col("_pos")).alias("p"), F.count_if(~F.col("_pos")).alias("n")
     )
@@ -163,7 +163,8 @@ def tfidf(docs: DataFrame, text_col: str = "review", id_cols=("index", "review_i
     move data.
     """
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
-    sorted_tokens = docs.select(*id_cols, F.array_sort(tokens_of(F.col(text_col))).alias("_t")).where(F.size("_t") > 0)
+    # as a generator's output, the list isn't built again for the filter
+    sorted_tokens = docs.select(*id_cols, F.explode(F.array(F.array_sort(tokens_of(F.col(text_col))))).alias("_t")).where(F.size("_t") > 0)
     starts = F.filter(F.sequence(F.lit(0), F.size("_t") - 1),
                       lambda i: (i == 0) | (F.get(F.col("_t"), i) != F.get(F.col("_t"), i - 1)))
     runs = sorted_tokens.select(*id_cols, "_t", starts.alias("_s"))
@@ -171,7 +172,7 @@ def tfidf(docs: DataFrame, text_col: str = "review", id_cols=("index", "review_i
     counted = F.transform(F.sequence(F.lit(0), F.size("_s") - 1), lambda k: F.struct(
         F.get(F.col("_t"), F.get(F.col("_s"), k)).alias("term"),
         (F.coalesce(F.get(F.col("_s"), k + 1), F.size("_t")) - F.get(F.col("_s"), k)).cast("bigint").alias("tf")))
-    tf = runs.select(*id_cols, F.inline(counted))
+    tf = runs.select(*id_cols, F.inline_outer(counted)).where("term is not null")
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = df_.select("term", F.ln((n_docs + F.lit(1.0)) / (F.col("df") + 1)).alias("idf"))
     return tf.join(idf, on="term").select(

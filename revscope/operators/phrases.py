@@ -27,7 +27,7 @@ def common_phrases(sentences: DataFrame, least: int = 5, least_strength: float =
     At the default strength, chance would make one pair in a thousand look as strong.
     """
     tokens = sentences.select(tokens_of("sentence").alias("_words"))
-    pairs = tokens.select(F.inline(F.transform("_words", lambda word, i: F.struct(
+    pairs = tokens.select(F.inline_outer(F.transform("_words", lambda word, i: F.struct(
         word.alias("first_word"), F.get("_words", i + 1).alias("second_word"))))).where("second_word is not null")
     counts = pairs.groupBy("first_word", "second_word").agg(F.count("*").alias("occurrences"))
     total = counts.agg(F.sum("occurrences")).scalar()
@@ -48,7 +48,7 @@ def praise_and_complaints(core: DataFrame, k: int = 10, least: int = 3) -> DataF
     reviews = core.distinct().select("app_id", bool_value(F.col("recommended")).alias("liked"), F.array_distinct(tokens_of("review")).alias("words"))
     sides = [F.count_if("liked").alias("yes"), F.count_if(~F.col("liked")).alias("no")]
     games = reviews.groupBy("app_id").agg(*sides).toDF("app_id", "_yes", "_no").where("_yes > 0 and _no > 0")
-    words = reviews.select("app_id", "liked", F.explode("words").alias("word")).groupBy("app_id", "word").agg(*sides)
+    words = reviews.select("app_id", "liked", F.explode_outer("words").alias("word")).where("word is not null").groupBy("app_id", "word").agg(*sides)
     both = words.where(F.greatest("yes", "no") >= least).join(games, "app_id")
     ahead = F.col("yes") * F.col("_no") - F.col("no") * F.col("_yes")
     strength = association(F.col("yes"), F.col("_yes"), F.col("yes") + F.col("no"), F.col("_yes") + F.col("_no"))

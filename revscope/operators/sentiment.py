@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.text import first_sentence, lower_chars, sentences_of, tokens_of
-from revscope.operators.text import review_sentences, sentence_terms, spelling_corrections
+from revscope.operators.text import review_sentences, sentence_terms, spelling_corrections, text_tokens
 from revscope.session import materialize
 
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
@@ -102,7 +102,7 @@ def label_first_sentences(rows: DataFrame, weights: DataFrame, dictionary: DataF
     if dictionary is None:
         fixes = rows.sparkSession.createDataFrame([], "token string, corrected string")
     else:
-        tokens = rows.select(F.explode(tokens_of(first_sentence(F.col(text_col)))).alias("token"))
+        tokens = text_tokens(rows.select(first_sentence(F.col(text_col)).alias("first")), "first")
         fixes = materialize(spelling_corrections(tokens, dictionary), "spelling-fixes")
     return first_sentence_labels(rows, fixes, weights, text_col, label_col)
 
@@ -118,7 +118,7 @@ def overall_scores(rows: DataFrame, corrections: DataFrame, weights: DataFrame,
         "_keys", F.transform(sentences_of(F.col(text_col)), lambda s: token_key(s)))
     keyed = keyed.withColumn("_rkey", F.array_join(F.col("_keys"), "\n"))
     per_review = keyed.select("_rkey", "_keys").where(F.size("_keys") > 0).distinct()
-    sent = per_review.select("_rkey", F.explode("_keys").alias("tkey"))
+    sent = per_review.select("_rkey", F.explode_outer("_keys").alias("tkey"))
     scores = score_keys(sent, corrections, weights)
     totals = sent.join(scores, on="tkey", how="left").groupBy("_rkey").agg(
         F.sum("score").alias("total_score"))

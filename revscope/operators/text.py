@@ -7,6 +7,9 @@ occurrence and never by comparing every token with every word: candidate pairs
 come from an equi-join on single-character-deletion keys (a token and a word at
 edit distance 1 always share one), and each pair is then confirmed with
 ``levenshtein``.
+
+Lists are unfolded by the outer generators, whose empty rows are then dropped. For the plain
+ones Spark first filters by the list's size, and so builds every list a second time.
 """
 
 from __future__ import annotations
@@ -41,15 +44,15 @@ def review_documents(df: DataFrame, text_col: str = "review", id_cols=("index",
 def review_sentences(df: DataFrame, text_col: str = "review", id_cols=("index", "review_id")) -> DataFrame:
     """One row per sentence: the id columns, ``sentence_no`` and ``sentence``."""
     return df.select(
-        *id_cols, F.posexplode(sentences_of(F.col(text_col))).alias("sentence_no", "sentence")
-    )
+        *id_cols, F.posexplode_outer(sentences_of(F.col(text_col))).alias("sentence_no", "sentence")
+    ).where("sentence is not null")
 
 
 def sentence_tokens(sentences: DataFrame, id_cols=("index", "review_id", "sentence_no")) -> DataFrame:
     """One row per token of each sentence: ``token_no`` and ``token``."""
     return sentences.select(
-        *id_cols, F.posexplode(tokens_of(F.col("sentence"))).alias("token_no", "token")
-    )
+        *id_cols, F.posexplode_outer(tokens_of(F.col("sentence"))).alias("token_no", "token")
+    ).where("token is not null")
 
 
 def text_tokens(df: DataFrame, text_col: str = "review", keep=()) -> DataFrame:
@@ -58,7 +61,7 @@ def text_tokens(df: DataFrame, text_col: str = "review", keep=()) -> DataFrame:
     Sentence splitting never cuts or joins a token, so this equals the tokens of
     all its sentences without building the sentences.
     """
-    return df.select(*keep, F.explode(tokens_of(F.col(text_col))).alias("token"))
+    return df.select(*keep, F.explode_outer(tokens_of(F.col(text_col))).alias("token")).where("token is not null")
 
 
 def corpus_dictionary(tokens: DataFrame, min_count: int = 50) -> DataFrame:
@@ -116,7 +119,8 @@ def negated_term_counts(sentences: DataFrame, corrections: DataFrame) -> DataFra
     Only tokens after a negator, or after a token that is corrected to one, go on to a
     join; those few tokens that mean a negator fit into one small table.
     """
-    toks = sentences.select(tokens_of("sentence").alias("_all")).select("_all", F.posexplode("_all").alias("pos", "token"))
+    toks = sentences.select(tokens_of("sentence").alias("_all")).select(
+        "_all", F.posexplode_outer("_all").alias("pos", "token")).where("token is not null")
     pairs = toks.select("token", F.get(F.col("_all"), F.col("pos") - 1).alias("prev"))
     plain = corrections.sparkSession.createDataFrame([(n,) for n in NEGATORS], "prev string")
     negating = plain.join(corrections.select(F.col("token").alias("prev")), "prev", "left_anti").union(
@@ -133,8 +137,8 @@ def sentence_terms(sentences: DataFrame, corrections: DataFrame, keep=()) -> Dat
     equi-join on the token, so no per-sentence regrouping is needed.
     """
     toks = sentences.select(*keep, tokens_of("sentence").alias("_all")).select(
-        *keep, "_all", F.posexplode("_all").alias("pos", "token")
-    ).select(*keep, "pos", "token", F.get(F.col("_all"), F.col("pos") - 1).alias("prev"))
+        *keep, "_all", F.posexplode_outer("_all").alias("pos", "token")
+    ).where("token is not null").select(*keep, "pos", "token", F.get(F.col("_all"), F.col("pos") - 1).alias("prev"))
     fix = corrections.select(F.col("token").alias("_k"), F.col("corrected").alias("_v"))
     fix_prev = corrections.select(F.col("token").alias("_pk"), F.col("corrected").alias("_pv"))
     toks = (
