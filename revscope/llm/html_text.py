@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,7 +29,9 @@ PASSAGE_WORDS = 8
 #: Pages per range of the suffix array, and the least number of ranges.
 PAGES_PER_RANGE, LEAST_RANGES = 4096, 32
 #: Bytes of a suffix's rank that are compared within its range.
-RANK_BYTES = 6
+RANK_BYTES = 5
+#: Stands for all pages whose text is settled: others may repeat it, but it needs no marks.
+SETTLED = 0
 
 #: Elements that never belong to the article.
 OTHER_ELEMENTS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "head", "button", "select"}
@@ -50,12 +53,18 @@ BLOCKS = {
     "h2", "h3", "h4", "h5", "h6", "hr", "html", "legend", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody",
     "td", "tfoot", "th", "thead", "tr", "ul",
 } | OTHER_ELEMENTS
+#: Elements inside which a paragraph goes on; all other blocks end it.
+WITHIN_PARAGRAPHS = {"button", "select"}
+#: Elements that the start of another one ends, unless a list or table has begun since.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+LISTS = ("ul", "ol", "dl", "menu", "table")
 #: Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# a quoted attribute value may hold >
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*(?:"[^"]*"|'[^']*')|=)*+)>|<[!?][^>]*>""")
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 def read_blocks(page: str) -> tuple[list[str], bool]:
@@ -69,6 +78,7 @@ def read_blocks(page: str) -> tuple[list[str], bool]:
     others, article, wrapped, text = [], [], [], []
     # element, what rules it out (1: a name, 2: an element), the article around it (2: one in a named part)
     opened: list[tuple[str, int, int]] = [("", 0, 0)]
+    places: dict[str, list[int]] = defaultdict(list)  # where each element stands in opened; "": the blocks
 
     def close_block() -> None:
         block = " ".join(html.unescape("".join(text)).split())
@@ -76,6 +86,16 @@ def read_blocks(page: str) -> tuple[list[str], bool]:
         if block and not opened[-1][1]:
             (others, article, wrapped)[opened[-1][2]].append(block)
 
+    def last(*names: str) -> int:
+        return max(places[n][-1] if places[n] else 0 for n in names)
+
+    def close(at: int) -> None:
+        while at and len(opened) > at:
+            name = opened.pop()[0]
+            places[name].pop()
+            if name in BLOCKS:
+                places[""].pop()
+
     end = 0
     for tag in _TAG.finditer(page, 0, page.rfind(">") + 1):  # no tag ends later, however many begin
         text.append(page[end : tag.start()])
@@ -85,24 +105,26 @@ def read_blocks(page: str) -> tuple[list[str], bool]:
             close_block()
         elif name == "br":
             text.append(" ")
-        if not name or name in VOID or name in ("p", "li") and not tag[3].strip():
+        if not name or name in VOID:
             continue
         if tag[1]:
-            at = next((k for k in range(len(opened) - 1, 0, -1) if opened[k][0] == name), 0)
-            if at:
-                del opened[at:]
+            close(last(name))
         elif name in BLOCKS or tag[3].strip():
+            if name in BLOCKS and name not in WITHIN_PARAGRAPHS and opened[last("")][0] == "p":
+                close(last("p"))
+            if name in ENDED_BY and last(*ENDED_BY[name]) > last(*LISTS):
+                close(last(*ENDED_BY[name]))
             names = {w for m in _NAMES.finditer(tag[3]) for w in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
             _, outside, inside = opened[-1]
-            if name in ("p", "li") and opened[-1][0] == name:
-                opened.pop()
-                _, outside, inside = opened[-1]
             if name in ARTICLES and not inside:
                 outside, inside = (0, 2) if outside == 1 else (outside, 1)
             elif name in OTHER_ELEMENTS:
                 outside = 2
             elif name not in NEVER_OTHER and names & OTHER_NAMES:
                 outside = outside or 1
+            places[name].append(len(opened))
+            if name in BLOCKS:
+                places[""].append(len(opened))
             opened.append((name, outside, inside))
     text.append(re.sub(r"<[a-zA-Z/!?][^>]*\Z", "", page[end:]))
     close_block()
@@ -165,20 +187,29 @@ class _Pages:
 
 
 def _deal(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """The suffixes of all pages by range: one row per batch and range, with packed columns."""
+    """The suffixes of all pages by range: one row per batch and range, with packed columns.
+
+    The settled pages of a batch count as one page, which has every passage once.
+    """
     for batch in slices(batches):
         pages = _Pages(batch["text"], batch["site"], bits)
+        settled = batch["in_article"].to_numpy(zero_copy_only=False)
+        ids = np.where(settled, SETTLED, pages.ids)
         once = np.zeros(len(batch), bool)
-        once[np.unique(pages.ids, return_index=True)[1]] = True
-        chosen = np.flatnonzero(once[pages.row])
-        chosen = chosen[np.argsort(pages.part[chosen], kind="stable")]
-        part, row = pages.part[chosen], pages.row[chosen]
+        once[np.unique(ids, return_index=True)[1]] = True
+        known = np.flatnonzero(settled[pages.row])
+        known = known[np.unique(pages.rank[known], return_index=True)[1]]
+        chosen = np.append(known, np.flatnonzero((once & ~settled)[pages.row]))
+        row = np.where(settled, np.argmax(settled), np.arange(len(batch)))[pages.row[chosen]]
+        order = np.lexsort((row, pages.part[chosen]))
+        chosen, row = chosen[order], row[order]
+        part = pages.part[chosen]
         ranks = np.ascontiguousarray(pages.rank[chosen].view(np.uint8).reshape(-1, 8)[:, :RANK_BYTES])
         _, share, sizes = np.unique(part * len(batch) + row, return_index=True, return_counts=True)
         parts, first = np.unique(part, return_index=True)
         edge = np.append(first, len(part))
         cut = np.searchsorted(share, edge)
-        ids, sizes = pages.ids[row[share]], sizes.astype(np.uint32)
+        ids, sizes = ids[row[share]], sizes.astype(np.uint32)
         packed = [[values[a:b].tobytes() for a, b in zip(to[:-1], to[1:], strict=True)] for values, to in ((ids, cut), (sizes, cut), (ranks, edge))]
         yield pa.RecordBatch.from_arrays([pa.array(parts), *(pa.array(p, pa.binary()) for p in packed)], ["range", "ids", "sizes", "ranks"])
 
@@ -195,6 +226,7 @@ def _compare(table: pa.Table, groups: int) -> pa.Table:
     found = on_several_pages(rank.view(np.uint64).ravel(), np.repeat(ids, sizes))
     once = np.zeros(len(ids), bool)
     once[np.unique(ids, return_index=True)[1]] = True
+    once &= ids != SETTLED
     found, ids, sizes = found[np.repeat(once, sizes)], ids[once], sizes[once]
     group = ids % groups
     order, of_suffix = np.argsort(group, kind="stable"), np.argsort(np.repeat(group, sizes), kind="stable")
@@ -238,18 +270,18 @@ def _identify(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.Recor
 
 
 def _settle(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """Count the repeated words of every page, and take them from texts that markup doesn't settle."""
+    """Count the repeated words of texts that markup doesn't settle, and take them out."""
     for batch in slices(batches):
         pages = _Pages(batch["text"], batch["site"], bits)
         edge = np.searchsorted(pages.row, np.arange(len(batch) + 1))
         texts, counts = batch["text"].to_pylist(), np.zeros(len(batch), np.int64)
-        for k, (marks, sure) in enumerate(zip(batch["marks"].to_pylist(), batch["in_article"].to_pylist(), strict=True)):
+        for k, marks in enumerate(batch["marks"].to_pylist()):
             if marks is None:
                 continue
             found = np.unpackbits(np.frombuffer(marks, np.uint8), count=int(edge[k + 1] - edge[k])) > 0
             repeated = cover(pages.at[edge[k] : edge[k + 1]][found] - pages.bounds[k], int(pages.bounds[k + 1] - pages.bounds[k]))
             counts[k] = repeated.sum()
-            if not sure and not repeated.all():
+            if not repeated.all():
                 own = iter(repeated.tolist())
                 blocks = [" ".join([w for w in block.split(" ") if not next(own)]) for block in texts[k].split("\n")]
                 texts[k] = "\n".join(b for b in blocks if b)
@@ -260,10 +292,11 @@ def _settle(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordB
 def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text``, ``n_chars`` and ``repeated_words``.
 
-    Reads ``page_id``, ``url`` and ``html``; null html gives an empty text. Blocks stand in
-    page order, one line each. An article element's text is kept whole, repeated or not;
-    ``repeated_words`` counts its words that other pages of the host have as well. A page
-    whose undecided words are all repeated is a copy and keeps them.
+    Reads ``page_id``, ``url`` and ``html``; null html gives an empty text, and repeated rows
+    one each. Blocks stand in page order, one line each. An article element's text is kept
+    whole, repeated or not, and has no ``repeated_words``. On other pages these are the words
+    found on another page of the host and taken out. A page whose words are all repeated is a
+    copy and keeps them.
     """
     bits = max(LEAST_RANGES, pages.count() // PAGES_PER_RANGE).bit_length() - 1
     schema = "page_id long, url string, site long, text string, in_article boolean"
@@ -272,7 +305,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     compared = suffixes.groupBy("range").applyInArrow(
         lambda table: _compare(table, 1 << bits), "group long, range long, ids binary, sizes binary, found binary")
     marks = store(compared.groupBy("group").applyInArrow(_gather, "id long, marks binary"), "repeated-passages")
-    marked = texts.mapInArrow(lambda batches: _identify(batches, bits), f"{schema}, id long").join(marks, "id", "left")
-    settled = marked.select("page_id", "url", "site", "text", "in_article", "marks").mapInArrow(
+    undecided = texts.where("not in_article").mapInArrow(lambda batches: _identify(batches, bits), f"{schema}, id long")
+    settled = undecided.join(marks, "id", "left").select("page_id", "url", "site", "text", "marks").mapInArrow(
         lambda batches: _settle(batches, bits), "page_id long, url string, text string, repeated_words long")
-    return settled.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "repeated_words")
+    whole = texts.where("in_article").select("page_id", "url", "text", F.lit(None).cast("long").alias("repeated_words"))
+    return whole.union(settled).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "repeated_words")

@@ -109,6 +109,23 @@ def test_names_around_an_article(page):
     assert html_text.read_blocks(f"<html>{page}") == (["Text"], True)
 
 
+@pytest.mark.parametrize("page, blocks", [
+    ('<p class="ad">Buy</p><p>One</p><p>Two</p>', ["One", "Two"]), ('<p class="ad">Buy<p>One<div>Two</div>', ["One", "Two"]),
+    ('<p class="ad">Buy <span title="x">now<p>One', ["One"]), ('<ul><li class="share">Send</li><li>One</li></ul>Two', ["One", "Two"]),
+    ('<ul><li class="share">Send<ul><li>it</li></ul>all<li>One</ul>Two', ["One", "Two"]), ('<table><td class="ad">Buy<td>One</table>', ["One"]),
+    ("<dl><dt class='ad'>Buy<dd>One<dt>Two</dl>", ["One", "Two"]), ('<p>One <img alt="a > b" src=x>two', ["One two"]),
+    ("<p>One <img alt = 'a > b' src=x>two", ["One two"]), ("""<p don't>One</p><a title="x>Two</a>""", ["One", "Two"]), ('<p data-class="ad">One', ["One"]),
+])
+def test_ends_of_named_parts(page, blocks):
+    assert html_text.read_blocks(f"<article>{page}</article>") == (blocks, True)
+
+
+def test_long_broken_pages():
+    for part in ("<a ", '<a x="', "<p class=ad><span id=x>", "<li><ul>", "</b>", "<td>", "<dt id=a><i id=b></dt>", "a='"):
+        html_text.read_blocks(part * 30_000)
+        html_text.read_blocks(part * 30_000 + ">")
+
+
 def test_names_without_an_article():
     page = '<div class="has-sidebar">Text<div class="site-footer">Contact</div><ul class="top_menu main"><li>Home</ul><div class="ad">Buy</div></div>'
     assert html_text.read_blocks(page) == (["Text"], False)
@@ -123,6 +140,15 @@ def test_repeated_passages_go_where_markup_does_not_tell(spark):
     assert rows == own | {7: own[0], 8: menu, 9: ""}
 
 
+def test_settled_pages_tell_what_others_repeat(spark):
+    shared = "one two three four five six seven eight nine"
+    pages = [(k, "http://a.org/", f"<article>{shared}</article>") for k in (1, 1, 2)] + [(3, "http://a.org/3", f"<div>{shared}</div><div>own</div>")]
+    pages += [(4, "http://b.org/", f"<div>{shared}</div><div>own</div>")]
+    rows = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted((r["page_id"], r["text"], r["repeated_words"]) for r in rows if r["page_id"] > 2) == [(3, "own", 9), (4, f"{shared}\nown", 0)]
+    assert [(r["text"], r["repeated_words"]) for r in rows if r["page_id"] < 3] == [(shared, None)] * 3
+
+
 def test_repeated_words_equal_brute_force():
     rng = np.random.default_rng(1)
     words, page = rng.integers(0, 2, 300), np.repeat(np.arange(10), 30)
