@@ -25,13 +25,13 @@ def text_digest(text: Column) -> Column:
 def frequent_winners(rows: DataFrame) -> DataFrame:
     """The winner and the size of every group that may hold FREQUENT_SHARE of the rows.
 
-    ``rows`` has ``digest`` and ``doc_id``. The summary keeps 1 / FREQUENT_SHARE
+    ``rows`` has ``digest`` and ``order``; the largest order wins. The summary keeps 1 / FREQUENT_SHARE
     digests at most, which bounds the result.
     """
     frequent = rows.stat.freqItems(["digest"], FREQUENT_SHARE).select(F.explode("digest_freqItems").alias("digest"))
     return (
         rows.join(F.broadcast(frequent), "digest").groupBy("digest")
-        .agg(F.max("doc_id").alias("winner"), F.count("*").alias("frequent_size"))
+        .agg(F.max("order").alias("winner"), F.count("*").alias("frequent_size"))
         .where("frequent_size > 1")
     )
 
@@ -39,12 +39,12 @@ def frequent_winners(rows: DataFrame) -> DataFrame:
 def _split(rows: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Beaten copies of frequent texts, and all other rows."""
     rows = rows.join(F.broadcast(winners), "digest", "left")
-    beaten = F.col("frequent_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("winner"))
+    beaten = F.col("frequent_size").isNotNull() & ~F.col("order").eqNullSafe(F.col("winner"))
     return rows.where(beaten), rows.where(~beaten)
 
 
 def _first_copy() -> Column:
-    return F.row_number().over(Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id"))) == 1
+    return F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("order"))) == 1
 
 
 def mark_duplicates(docs: DataFrame) -> DataFrame:
@@ -55,7 +55,9 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     stays. Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256``, one row per input row.
     """
-    rows = store(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "digests")
+    # a number of its own for every row, kept with the digests, breaks ties between equal ids
+    order = F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("order")
+    rows = store(docs.select("doc_id", order, text_digest(F.col("text")).alias("digest")), "digests")
     winners = store(frequent_winners(rows), "winners")
     beaten, others = _split(rows, winners)
     group = Window.partitionBy("digest")
@@ -63,7 +65,7 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", F.max("doc_id").over(group).alias("keep_id"),
         F.coalesce("frequent_size", F.count("*").over(group)).alias("group_size"), _first_copy().alias("kept"), "digest",
     )
-    beaten = beaten.select("doc_id", F.col("winner").alias("keep_id"), F.col("frequent_size").alias("group_size"),
+    beaten = beaten.select("doc_id", F.col("winner.doc_id").alias("keep_id"), F.col("frequent_size").alias("group_size"),
                            F.lit(False).alias("kept"), "digest")
     return settled.unionByName(beaten).withColumnRenamed("digest", "text_sha256")
 
@@ -72,7 +74,7 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay by the rules of ``mark_duplicates``, with all columns."""
     columns = docs.columns
     row = F.struct(*[docs[c] for c in columns]).alias("row")
-    rows = docs.select(row, docs["doc_id"], text_digest(docs["text"]).alias("digest"))
-    winners = store(frequent_winners(rows.select("doc_id", "digest")), "winners")
+    rows = docs.select(row, F.struct(docs["doc_id"]).alias("order"), text_digest(docs["text"]).alias("digest"))
+    winners = store(frequent_winners(rows.select("order", "digest")), "winners")
     _, others = _split(rows, winners)
     return others.select("row", _first_copy().alias("first_copy")).where("first_copy").select("row.*")

@@ -45,6 +45,12 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
 
 
+def read_special_tokens(path: str) -> dict[str, int]:
+    """Tokens of the vocabulary that stand for themselves wherever a text holds their name."""
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+
+
 def encoder(vocabulary: dict[bytes, int], pattern: str = _PATTERN) -> tiktoken.Encoding:
     """A byte-level BPE encoder that merges within the pieces that ``pattern`` finds."""
     return tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=vocabulary, special_tokens={})
@@ -71,9 +77,10 @@ def binary_lengths(n: int, longest: int = MAX_LENGTH) -> list[int]:
     return [longest] * (n // longest) + [1 << k for k in range(rest.bit_length() - 1, -1, -1) if rest >> k & 1]
 
 
-def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], special: dict[str, int] | None = None) -> DataFrame:
     """Cut every document into sequences of power-of-two length.
 
+    A text is first cut at the names of ``special`` tokens, which become their ids.
     Reads ``doc_id`` and ``text``; a null or empty text has only the end token. Returns
     one row per piece: ``doc_id``, ``start`` (tokens before it), ``length``,
     ``token_ids`` (little-endian 32-bit ids), ``doc_tokens`` and ``sequence_id``.
@@ -82,10 +89,12 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, one_piece = encoder(vocabulary), cache(lambda: encoder(vocabulary, "(?s).+"))
         end = np.array([END_OF_DOCUMENT], "<u4")
+        cuts = re.compile("(" + "|".join(map(re.escape, sorted(special or {}, key=len, reverse=True))) + ")" if special else r"(?!)")
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = np.concatenate([np.array(encode(coder, one_piece, text or ""), "<u4"), end])
+                parts = [[special[part]] if k % 2 else encode(coder, one_piece, part) for k, part in enumerate(cuts.split(text or ""))]
+                ids = np.concatenate([*(np.array(part, "<u4") for part in parts), end])
                 data, start = ids.tobytes(), 0
                 for length in binary_lengths(len(ids)):
                     rows.append((doc_id, start, length, data[4 * start : 4 * (start + length)], len(ids)))
@@ -97,6 +106,7 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, SCHEMA).withColumn("sequence_id", F.monotonically_increasing_id())
 
 
-def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Write sequences into one folder per length, from which equal-length batches are read."""
+def write_buckets(sequences: DataFrame, path: str) -> DataFrame:
+    """Write sequences into one folder per length, from which equal-length batches are read; return them all."""
     sequences.write.partitionBy("length").parquet(path)
+    return sequences.sparkSession.read.schema(sequences.schema).parquet(path).select(*sequences.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.llm import contamination, exact_dedup, html_text, language, licenses, packing, shingle_join, simhash, toxicity, url_rules, warc
+from revscope.session import new_location
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -51,10 +52,16 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.mark_duplicates(_table(spark, data_dir, "documents"))
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """Pack documents with the vocabulary in ``TOKENIZER_DIR`` and store them in a folder for each length."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    sequences = packing.pack_documents(docs, packing.read_vocabulary(path), packing.read_special_tokens(path))
+    return packing.write_buckets(sequences, new_location(docs.sparkSession, "sequences"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every piece of every document's tokens."""
-    vocabulary = packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return packing.pack_documents(_table(spark, data_dir, "documents"), vocabulary).select(
+    return pack(_table(spark, data_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
         F.lit(0).cast("long").alias("offset"),
     )

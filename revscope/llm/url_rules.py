@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revscope.llm.storage import store
+
 #: Hexadecimal digits of a digest that the first, cheap comparison uses.
 SHORT_DIGITS = 8
 
@@ -38,6 +40,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keep: list[str], default: str
     # at most one value per possible path length, however many rules there are
     lengths = sorted(r[0] for r in rules.select("path_length").distinct().collect())
     rules = rules.select("*", F.sha2("rule", 256).alias("digest")).withColumn("short", F.substring("digest", 1, SHORT_DIGITS))
+    rules = store(rules, "url-rules")  # Spark then knows their size, and moves no URL when they are few
 
     host, path = split_url(F.col("url"))
     urls = pages.select(*keep, host.alias("host"), path.alias("path"), F.monotonically_increasing_id().alias("_row"))

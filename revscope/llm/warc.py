@@ -1,7 +1,7 @@
 """WARC archives of crawled pages: a deterministic sharded writer and its reader.
 
-Records are range-sorted by page id into shards of a fixed id span, so the same pages
-give the same files on any cluster. One task writes a whole shard and starts a new file
+Records are range-sorted by page id into shards whose id span follows from the ids, so the
+same pages give the same files on any cluster. One task writes a whole shard and starts a new file
 when the compressed size passes a bound. Files are written under names that no other
 attempt uses; the manifest, stored last, lists the files of the attempts that counted.
 Readers open only those, so a lost executor or a repeated task leaves nothing visible.
@@ -25,8 +25,8 @@ from revscope.session import new_location
 
 #: Payloads shorter than this are always stored whole.
 LEAST_SHARED_BYTES = 1000
-#: Page ids per shard, and compressed bytes after which a shard starts a new file.
-SHARD_SPAN = 4096
+#: Pages per shard when ids are spread evenly, and compressed bytes after which a shard starts a new file.
+SHARD_PAGES = 4096
 FILE_BYTES = 64 << 20
 MANIFEST_SCHEMA = "shard long, part long, file string, records long, bytes long"
 READ_SCHEMA = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -54,7 +54,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
     Null html is an empty payload. Of equal payloads of LEAST_SHARED_BYTES or more, the
     record with the largest ``page_id`` holds the payload and the others revisit it; of
-    rows that repeat that id too, the first one written holds it. ``path`` is a URI that
+    rows that repeat that id too, the first one written holds it. Pages without an id are
+    dealt over shards of their own by payload. ``path`` is a URI that
     every executor can write, such as a shared mount or an object store.
     """
     digest = F.sha1(F.coalesce("html", F.lit("")))
@@ -62,11 +63,16 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     shared = store(
         pages.where(long_enough).groupBy(digest.alias("_digest"))
         .agg(F.max("page_id").alias("_holder"), F.count("*").alias("_copies")).where("_copies > 1"), "payloads")
+    ids = pages.agg(F.count("page_id").alias("n"), F.min("page_id").alias("low"), F.max("page_id").alias("high"), F.count_if(F.isnull("page_id")).alias("none")).first()
+    span = max(1, -(-(ids["high"] - ids["low"] + 1) * SHARD_PAGES // ids["n"])) if ids["n"] else 1
+    unnamed = -1 - F.pmod(F.xxhash64(digest), F.lit(ids["none"] // SHARD_PAGES + 1))
+    shard = F.coalesce(F.floor((F.col("page_id") - F.lit(ids["low"] or 0)) / span), unnamed)
     rows = (
-        pages.select("page_id", "url", "html", F.when(long_enough, digest).alias("_own"))
+        pages.select("page_id", "url", "html", shard.alias("shard"), F.when(long_enough, digest).alias("_own"))
         .join(shared, F.col("_own") == F.col("_digest"), "left")
-        .select("page_id", "url", "html", "_holder", "_digest", F.floor(F.col("page_id") / SHARD_SPAN).alias("shard"))
-        .repartitionByRange("shard").sortWithinPartitions("shard", "page_id", "url", "html")
+        .select("page_id", "url", "html", "_holder", "_digest", "shard")
+        # equal payloads of one id follow each other, so that only the first is stored
+        .repartitionByRange("shard").sortWithinPartitions("shard", "page_id", "_digest", "url", "html")
     )
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

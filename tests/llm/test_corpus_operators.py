@@ -173,13 +173,15 @@ def test_archives_give_back_all_records(spark, scratch, monkeypatch):
     monkeypatch.setattr(warc, "FILE_BYTES", 2000)
     html = {k: f"<p>é{random.Random(k).random()}" * 60 for k in range(40)}
     rows = [(k, f"http://x.org/{k}", html[k % 13]) for k in range(40)] + [(50, None, None), (51, "http://y\r\nz", "short"), (52, "", "short"), (39, "again", html[0])]
+    # one id with other payloads between equal ones, and pages without an id
+    rows += [(60, u, "<p>" + x * 1200) for u, x in ("ax", "by", "cx")] + [(None, u, "<p>" + x * 1200) for u, x in ("ax", "bz", "cz")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
     manifest = warc.write_archives(pages, f"file://{scratch}/warc")
     assert manifest.count() > 3
     found = sorted((tuple(r) for r in warc.read_archives(manifest, f"file://{scratch}/warc").drop("url").collect()), key=str)
     holder = {}
     for k, _, text in rows:
-        holder[text] = max(k, holder.get(text, k))
+        holder[text] = max((k, holder.get(text)), key=lambda i: -1 if i is None else i)
     expected, held = [], set()
     for k, _, text in rows:
         data = (text or "").encode()
@@ -187,6 +189,7 @@ def test_archives_give_back_all_records(spark, scratch, monkeypatch):
         held |= {text} if first else set()
         expected.append((k, len(data), hashlib.sha1(data).hexdigest(), "response" if first else "revisit", None if first else holder[text]))
     assert found == sorted(expected, key=str)
+    assert warc.read_archives(warc.write_archives(pages.limit(0), f"file://{scratch}/none"), f"file://{scratch}/none").count() == 0
     names = lambda m: sorted((r["shard"], r["part"], r["records"], r["bytes"]) for r in m.collect())
     assert names(warc.write_archives(pages.repartition(7), f"file://{scratch}/again")) == names(manifest)
 
@@ -196,10 +199,9 @@ def test_packing_gives_back_all_tokens(spark, odd):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     coder = Tokenizer.from_file(path)
-    coder.encode_special_tokens = True
-    more = [(20, "naïve 日本 text\t \n  x <|endoftext|> 'll I'd"), (21, "a" * 3000), (22, "    ")]
+    more = [(20, "<|endoftext|>"), (20, "a <|endoftext|><|endoftext|>\n"), (20, " " * 20000 + "<|endoftext|>" + " " * 20000 + "x"), (20, "naïve 日本 text\t \n  x <|endoftext|> 'll I'd"), (21, "a" * 3000), (22, "    ")]
     docs = odd.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
-    pieces = packing.pack_documents(docs, packing.read_vocabulary(path)).collect()
+    pieces = packing.pack_documents(docs.withColumn("length", F.lit("clash")), packing.read_vocabulary(path), packing.read_special_tokens(path)).collect()
     assert len({p["sequence_id"] for p in pieces}) == len(pieces)
     assert all(p["length"] in {1 << k for k in range(11)} and len(p["token_ids"]) == 4 * p["length"] for p in pieces)
     joined, at = [], 0
@@ -215,7 +217,8 @@ def test_packing_gives_back_all_tokens(spark, odd):
 
 def test_equal_lengths_share_a_folder(spark, odd, scratch):
     pieces = packing.pack_documents(odd, {bytes([b]): b for b in range(256)})
-    packing.write_buckets(pieces, f"{scratch}/buckets")
+    assert sorted(map(tuple, packing.write_buckets(pieces, f"{scratch}/buckets").collect()), key=str) == sorted(map(tuple, pieces.collect()), key=str)
+    assert packing.write_buckets(pieces.limit(0), f"{scratch}/none").count() == 0
     assert spark.read.parquet(f"{scratch}/buckets/length=1024").count() == pieces.where("length = 1024").count() > 0
 
 

@@ -1,5 +1,6 @@
 """URL rules, license statements, page text and language, against plain Python versions."""
 
+import re
 from html.parser import HTMLParser
 
 import numpy as np
@@ -37,11 +38,53 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), rules, ["page_id"]).count() == 0
 
 
-def test_license_automata():
-    steps = licenses.compile_template("gnu [lesser or] general {2} version 3")
-    for text, fits in [("gnu general x version 3", True), ("gnu lesser or general x y version 3 more", True), ("gnu lesser general x version 3", False),
-                       ("gnu general version 3", False), ("gnu general x y z version 3", False), ("gnu general x version", False)]:
-        assert licenses.accepts(steps, licenses._hashes(text)) == fits, text
+@pytest.mark.parametrize("template", ["a b {} a c", "a [b] [c a] b", "a {} [b] c {} b", "a [b c] {} [c] a a"])
+def test_license_automata_equal_patterns(template):
+    pattern = re.sub(r" ?\[([^]]*)\]", r"(?: \1)?", template).replace("{}", r"\w+(?: \w+)*?")
+    pattern, automaton, rng = re.compile(rf"\b{pattern}\b"), licenses.Automaton(template), np.random.default_rng(1)
+    found = set()
+    for _ in range(1500):
+        text = " ".join(rng.choice(list("abcd"), rng.integers(1, 14)))
+        words = np.array(licenses._hashes(text), np.uint64)
+        assert automaton.within(words) == bool(pattern.search(text)), text
+        assert automaton.begins(words.tolist()) == bool(pattern.match(text)), text
+        found.add(automaton.within(words))
+    assert found == {True, False}
+
+
+def labels(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("labels", F.lit("clash"))
+    return [r["labels"] for r in licenses.find_licenses(docs).orderBy("doc_id").collect()]
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE
+OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_whole_statements(spark):
+    notice = "Copyright (c) 1990, 1993 The Regents of the University of California. All rights reserved."
+    altered = MIT.replace("THE SOFTWARE IS PROVIDED", "The Software shall be used for Good, not Evil. THE SOFTWARE IS PROVIDED")
+    assert labels(spark, MIT, "x " * 50000 + MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "ACME, INC. AND ALL OF ITS MANY PARTNERS"), altered, MIT[:900],
+                  notice, "Creative Commons Attribution-ShareAlike 3.0 Unported License", "Creative Commons Attribution matters to a license") == [
+        "mit-text", "mit-text", "", "", "reserved", "cc-by", ""]
+    assert licenses.find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_license_names_of_a_whole_table(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    found = sorted(tuple(r)[:6] for r in licenses.find_licenses(docs).collect())
+    expected = []
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        places = {k: label for name, label in licenses.NAMES.items() for k in range(len(words)) if words[k : k + len(name.split())] == name.split()}
+        expected.append((doc_id, len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(set(places.values())))))
+    assert found == sorted(expected) and any(e[2] for e in expected)
 
 
 def test_licenses(spark):
