@@ -7,18 +7,15 @@ All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from revscope.llm import contamination, exact_dedup, packing, shingle_join, toxicity
-from revscope.llm.queries import fit_toxicity
+from revscope.llm import contamination, exact_dedup, queries, shingle_join, toxicity
 from revscope.llm.storage import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents that a model of ``labels`` finds toxic."""
-    return toxicity.drop_toxic(docs, fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+    return toxicity.drop_toxic(docs, queries.fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +35,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token sequences of power-of-two length."""
-    vocabulary = packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return packing.pack_documents(docs, vocabulary)
+    return queries.pack(docs)
 
 
 STAGES = [
