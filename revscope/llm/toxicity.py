@@ -22,6 +22,8 @@ from revscope.llm.wordhash import PUNCTUATION, mix, shingle_hashes, word_hashes,
 WINDOW, STRIDE = 48, 36
 #: Labelled documents that are read for training.
 TRAINING_DOCUMENTS = 8000
+#: Longer documents are left out of training, which bounds what the driver holds. Scoring reads all.
+TRAINING_CHARACTERS = 20_000
 #: A word needs this many training documents to get a vector of its own.
 LEAST_DOCUMENTS = 4
 VECTOR, STATES, TRIGRAM_BITS = 6, 8, 12
@@ -249,7 +251,7 @@ def _some_inputs(model: ToxicityModel, words: Words, chosen: np.ndarray) -> tupl
 
 
 def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel | None:
-    """Train on at most ``limit`` labelled documents, chosen by a hash of their id.
+    """Train on at most ``limit`` labelled documents of up to TRAINING_CHARACTERS, chosen by a hash of their id.
 
     Joins ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic``); rows with
     nulls or an empty text are left out. Without both toxic and clean documents there is
@@ -258,7 +260,7 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) ->
     chosen = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     rows = (
-        docs.where("length(text) > 0").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        docs.where(F.length("text").between(1, TRAINING_CHARACTERS)).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         .orderBy("doc_id", "text").limit(limit).collect()
     )
     if len({r["toxic"] for r in rows}) < 2:
