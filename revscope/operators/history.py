@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revscope.functions.lenient import int_value
-from revscope.operators.parse import FIELD_NAMES, SEPARATOR
+from revscope.operators.parse import FIELD_NAMES, SEPARATOR, apply_types
 
 VERSION_COLUMNS = ("version", "valid_from", "valid_to", "is_current")
 
@@ -29,3 +29,25 @@ def review_versions(rows: DataFrame) -> DataFrame:
     return numbered.select(
         *[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(FIELD_NAMES)],
         "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "delivery")
+
+
+def newest_reviews(rows: DataFrame) -> DataFrame:
+    """One typed row per review id, read as an int: the one that was updated last.
+
+    ``rows`` has the 23 text columns and ``realigned``. Of rows updated at the same time, the
+    one whose texts come first counts, compared column by column.
+    """
+    best = F.min(F.struct((-int_value(F.col("timestamp_updated"))).alias("order"), F.array(*FIELD_NAMES).alias("fields"), "realigned"))
+    winners = rows.groupBy(int_value(F.col("review_id")).alias("id")).agg(best.alias("best"))
+    return apply_types(winners.select(
+        *[F.get("best.fields", F.lit(i)).alias(name) for i, name in enumerate(FIELD_NAMES)], "best.realigned"))
+
+
+def with_newer_reviews(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``stored`` with the reviews of ``arrived`` that are new or were not updated earlier.
+
+    Both come from :func:`newest_reviews` or this function.
+    """
+    both = stored.withColumn("_arrived", F.lit(0)).unionByName(arrived.withColumn("_arrived", F.lit(1)))
+    newest = F.max_by(F.struct(*stored.columns), F.struct("timestamp_updated", "_arrived"))
+    return both.groupBy("review_id").agg(newest.alias("newest")).select("newest.*")

@@ -148,7 +148,7 @@ def ranking_quality(df: DataFrame, truth_col: str = "truth", score_col: str = "s
     """
     scores = df.where(F.col(score_col).isNotNull()).groupBy(F.col(score_col).cast("bigint").alias("score")).agg(
         F.count_if(F.col(truth_col) == "positive").alias("positives"), F.count_if(F.col(truth_col) == "negative").alias("negatives"))
-    lower = totals_before(scores.select("score", F.col("negatives").alias("lower")), "score", SCALE, ["lower"])
+    lower = totals_before(scores.select("score", F.col("negatives").alias("lower")), "score", F.floor(F.col("score") / SCALE), ["lower"])
     won = F.sum(F.col("positives") * (F.col("lower") + F.col("negatives") / 2))
     sums = scores.join(lower, "score").agg(F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"),
                                            F.coalesce(F.sum("negatives"), F.lit(0)).alias("negatives"), won.alias("won"))

@@ -222,15 +222,13 @@ def author_bias(full: DataFrame, approval: DataFrame, least_reviews: int = 10) -
     ).where(F.col("reviews") >= least_reviews).withColumn("bias", F.round(F.col("approval_pct") - F.col("expected_pct"), 6))
 
 
-def games_liked_together(full: DataFrame, k: int = 10, block: int = 1000) -> DataFrame:
-    """For each game, the ``k`` games whose recommending accounts overlap most with its own.
+def similar_games(likes: DataFrame, block: int = 1000) -> DataFrame:
+    """All pairs of games that an account likes both of, in both directions.
 
-    Similarity is the share of accounts liking both among those liking either. The games of
+    ``likes`` has distinct rows of ``account`` and ``app_id``. Similarity is the share of accounts liking both among those liking either. The games of
     an account are cut into blocks of about ``block``, and every two blocks meet in a join
     group of their own, so an account that likes very many games is spread over many tasks.
     """
-    likes = full.where(bool_value(F.col("recommended"))).select(
-        F.col("authorSteamid").alias("account"), int_value(F.col("app_id")).alias("app_id")).distinct()
     accounts = likes.groupBy("account").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("games"))
     placed = likes.join(accounts.where("games > 1"), "account").withColumn("own", F.pmod(F.hash("app_id"), "blocks"))
     first = placed.select("account", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"), F.col("app_id").alias("a"))
@@ -241,8 +239,15 @@ def games_liked_together(full: DataFrame, k: int = 10, block: int = 1000) -> Dat
     counted = shared.join(fans.toDF("a", "fans_a"), "a").join(fans.toDF("b", "fans_b"), "b")
     counted = counted.withColumn("similarity", F.col("shared") / (F.col("fans_a") + F.col("fans_b") - F.col("shared")))
     both = [counted.select(F.col(x).alias("app_id"), F.col(y).alias("other_app_id"), "shared", "similarity") for x, y in ("ab", "ba")]
+    return both[0].union(both[1])
+
+
+def games_liked_together(full: DataFrame, k: int = 10, block: int = 1000) -> DataFrame:
+    """For each game, the ``k`` games whose recommending accounts overlap most with its own."""
+    likes = full.where(bool_value(F.col("recommended"))).select(
+        F.col("authorSteamid").alias("account"), int_value(F.col("app_id")).alias("app_id")).distinct()
     order = [F.desc("similarity"), F.desc("shared"), F.asc("other_app_id")]
-    ranked = top_k_per_group(both[0].union(both[1]), ["app_id"], order, k)
+    ranked = top_k_per_group(similar_games(likes, block), ["app_id"], order, k)
     return ranked.select("app_id", F.col("rank").cast("int").alias("rank"), "other_app_id", "shared", "similarity")
 
 

@@ -73,14 +73,18 @@ def corpus_dictionary(tokens: DataFrame, min_count: int = 50) -> DataFrame:
     )
 
 
-def deletion_keys(word) -> F.Column:
-    """The word itself and each string made by deleting one of its characters."""
-    w = F.col(word) if isinstance(word, str) else word
+def with_one_deleted(w: F.Column) -> F.Column:
+    """The word itself, then at place i the word without its character i, counted from 1."""
     dels = F.transform(
         F.sequence(F.lit(1), F.char_length(w)),
         lambda i: F.concat(F.substring(w, F.lit(1), i - 1), F.substr(w, i + 1)),
     )
-    return F.array_distinct(F.concat(F.array(w), dels))
+    return F.concat(F.array(w), dels)
+
+
+def deletion_keys(word) -> F.Column:
+    """The word itself and each string made by deleting one of its characters."""
+    return F.array_distinct(with_one_deleted(F.col(word) if isinstance(word, str) else word))
 
 
 def eligible(token) -> F.Column:

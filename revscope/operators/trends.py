@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revscope.functions.lenient import bool_value, double_value, long_value
@@ -23,14 +23,14 @@ LEAST_REVIEWS, PENALTY = 20, 3.0
 REVIEWER_BITS, PLAYTIME_K = 12, 400
 
 
-def totals_before(rows: DataFrame, order: str, step: int, sums, keys=()) -> DataFrame:
+def totals_before(rows: DataFrame, order: str, slice_of: Column, sums, keys=()) -> DataFrame:
     """Replace each of ``sums`` by its total over the rows of the same keys with a smaller ``order``.
 
-    ``rows`` has one row for each value of the integer ``order`` and the keys. They are cut into
-    slices of ``step`` values. One window adds up the slices' totals, another the rows inside a
-    slice, so no task has to sort more than ``step`` rows or one row for each slice.
+    ``rows`` has one row for each value of ``order`` and the keys. ``slice_of`` cuts them into
+    slices and never falls where ``order`` grows. One window adds up the slices' totals, another
+    the rows inside a slice, so no task has to sort more than a slice or one row for each slice.
     """
-    sliced = rows.withColumn("_slice", F.floor(F.col(order) / step))
+    sliced = rows.withColumn("_slice", slice_of)
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
 
     def running(df, window):
@@ -52,7 +52,7 @@ def approval_when_written(full: DataFrame) -> DataFrame:
                        bool_value(F.col("recommended")).alias("recommended"))
     seconds = rows.groupBy("app_id", "created").agg(
         F.count_if("recommended").alias("recommended_before"), F.count_if(~F.col("recommended")).alias("not_recommended_before"))
-    before = totals_before(seconds, "created", DAY, ["recommended_before", "not_recommended_before"], ["app_id"])
+    before = totals_before(seconds, "created", F.floor(F.col("created") / DAY), ["recommended_before", "not_recommended_before"], ["app_id"])
     return rows.join(before, ["app_id", "created"]).select(
         *rows.columns, "recommended_before", "not_recommended_before",
         percentage(F.col("recommended_before"), F.col("not_recommended_before")).alias("percentage_before"))

@@ -442,6 +442,37 @@ REALIGNED_REVIEW_TABLE = (
     f"list_concat([f[1], f[2], array_to_string(f[3:i - 1], ','), f[i], f[i + 1], array_to_string(f[i + 2:len(f) - 17], ',')], "
     f"f[len(f) - 16:len(f)]) END AS f FROM p) SELECT "
     + ", ".join(f'f[{i + 1}] AS "{n}"' for i, n in enumerate(FIELD_NAMES)) + f", realigned FROM r WHERE {_FULL_CHECKS}")
+_REALIGNED_LATER = REALIGNED_REVIEW_TABLE.replace("FROM review_lines", "FROM review_update_lines")
+CLEAN_REVIEW_TABLE = (
+    f"SELECT {', '.join(_typed(n) for n in FIELD_NAMES)}, realigned FROM (SELECT *, 1 AS dump FROM ({REALIGNED_REVIEW_TABLE}) "
+    f"UNION ALL SELECT *, 2 FROM ({_REALIGNED_LATER})) QUALIFY row_number() OVER (PARTITION BY {_int('review_id')} "
+    f"ORDER BY {_int('timestamp_updated')} DESC, dump DESC, {_ALL}) = 1")
+
+
+def _drift() -> str:
+    """One statement a column, each over all its values in both dumps."""
+    split = ", ".join(f'f[{i + 1}] AS "{n}"' for i, n in enumerate(FIELD_NAMES))
+    sides = [f"{side} AS MATERIALIZED (SELECT {', '.join(_typed(n) for n in FIELD_NAMES)} FROM (SELECT {split} FROM "
+             f"(SELECT string_split(value, ',') AS f FROM {table}) WHERE len(f) = 23))"
+             for side, table in (("base", "review_lines"), ("later", "review_update_lines"))]
+    reports = []
+    for n in FIELD_NAMES:
+        if n in ("index", "review_id", "review", "authorSteamid"):
+            continue
+        value = f"""nullif("{n}", 'nan'::DOUBLE)""" if n in _DOUBLES else f'"{n}"'
+        shares = (f"SELECT x, sum(b) AS b, sum(l) AS l FROM (SELECT {value} AS x, 1 / (SELECT count({value}) FROM base) AS b, 0 AS l FROM base "
+                  f"UNION ALL SELECT {value}, 0, 1 / (SELECT count({value}) FROM later) FROM later) WHERE x IS NOT NULL GROUP BY x")
+        if n in ("app_id", "app_name", "language", "recommended", "steam_purchase", "received_for_free", "written_during_early_access"):
+            distance = f"SELECT sum(abs(b - l)) / 2 FROM ({shares})"
+        else:
+            distance = f"SELECT max(abs(d)) FROM (SELECT sum(b - l) OVER (ORDER BY x) AS d FROM ({shares}))"
+        missing = ", ".join(f"(SELECT 1 - count({value}) / count(*) FROM {side})" for side in ("base", "later"))
+        some = " AND ".join(f"(SELECT count({value}) FROM {side}) > 0" for side in ("base", "later"))
+        reports.append(f"SELECT '{n}' AS column_name, {missing}, CASE WHEN {some} THEN round(({distance}), 12) END AS distance")
+    return f"WITH {', '.join(sides)} {' UNION ALL '.join(reports)}"
+
+
+DUMP_DRIFT_REPORT = _drift()
 REFRESHED_APPROVAL_TABLE = (
     f"WITH m AS ({FULL_APPROVAL_TABLE_UPDATE}) SELECT {_FULL_SELECT} FROM m r LEFT JOIN "
     f"({_approval('m', 'app_id')}) a USING (app_id)")
@@ -472,6 +503,14 @@ GAMES_LIKED_TOGETHER = (
     f"SELECT a AS app_id, CAST(row_number() OVER (PARTITION BY a ORDER BY shared / (x.n + y.n - shared) DESC, shared DESC, b) "
     f"AS INTEGER) AS rank, b AS other_app_id, shared, shared / (x.n + y.n - shared) AS similarity "
     f"FROM s JOIN n x ON x.app = a JOIN n y ON y.app = b QUALIFY rank <= 10")
+GAME_SUGGESTIONS = (
+    f"WITH v AS (SELECT authorSteamid, {_int('app_id')} AS app, bool_or({_bool('recommended')}) AS liked FROM {FULL_ROWS} GROUP BY ALL), "
+    f"l AS (SELECT authorSteamid, app FROM v WHERE liked), n AS (SELECT app, count(*) AS n FROM l GROUP BY app), "
+    f"s AS (SELECT a.app AS a, b.app AS b, count(*) AS shared FROM l a JOIN l b ON a.authorSteamid = b.authorSteamid AND a.app <> b.app GROUP BY ALL), "
+    f"m AS (SELECT a, b, shared / (x.n + y.n - shared) AS similarity FROM s JOIN n x ON x.app = a JOIN n y ON y.app = b), "
+    f"c AS (SELECT authorSteamid, b AS app, round(sum(similarity), 9) AS score FROM l JOIN m ON a = app GROUP BY ALL) "
+    f"SELECT authorSteamid, CAST(row_number() OVER (PARTITION BY authorSteamid ORDER BY score DESC, app) AS INTEGER) AS rank, "
+    f"app AS app_id, score FROM c ANTI JOIN v USING (authorSteamid, app) QUALIFY rank <= 10")
 _FIRST_LATER = _FIRST.replace("FROM review_lines", "FROM review_update_lines")
 _CORE_COLUMNS = ", ".join(f'"{c}"' for c in CORE.columns)
 SENTIMENT_CHANGE_AFTER_UPDATE = (
@@ -520,6 +559,9 @@ PRAISE_AND_COMPLAINTS_BY_APP = (
     "FROM r QUALIFY rank <= 10")
 
 EXPECTED_SQL = {
+    "clean_review_table": CLEAN_REVIEW_TABLE,
+    "dump_drift_report": DUMP_DRIFT_REPORT,
+    "game_suggestions": GAME_SUGGESTIONS,
     "classifier_ranking_quality": CLASSIFIER_RANKING_QUALITY,
     "common_phrases": COMMON_PHRASES,
     "praise_and_complaints_by_app": PRAISE_AND_COMPLAINTS_BY_APP,

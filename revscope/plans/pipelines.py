@@ -8,6 +8,7 @@
 * :func:`upsert_table` - create a table or merge new rows into it.
 * :func:`replay_by_day` - merge a later dump one UTC day at a time.
 * :func:`refresh_approval` - recompute the approval stored with every review.
+* :func:`add_to_clean_reviews` - one typed row per review over all dumps.
 * :func:`add_to_history` / :func:`read_history` - every version of each review over time.
 
 A job that fails leaves the stored table as it was. A job given a ``run`` name does nothing
@@ -21,9 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.operators.approval import APPROVAL_COLUMNS, reviews_with_approval
-from revscope.operators.history import VERSION_COLUMNS, review_versions
+from revscope.operators.history import VERSION_COLUMNS, newest_reviews, review_versions, with_newer_reviews
 from revscope.operators.merge import merge_rows
-from revscope.operators.parse import CORE, FIELD_NAMES, FULL, TEXT, drop_incomplete, parse_reviews
+from revscope.operators.parse import (
+    CORE,
+    FIELD_NAMES,
+    FULL,
+    TEXT,
+    drop_incomplete,
+    parse_reviews,
+    realigned_reviews,
+    unrecoverable_lines,
+)
 from revscope.operators.reports import epoch_day
 from revscope.operators.sentiment import label_first_sentences
 from revscope.session import cached
@@ -95,6 +105,21 @@ def refresh_approval(spark: SparkSession, path: str) -> Version:
     return write_version(reviews_with_approval(rows.drop(*APPROVAL_COLUMNS)).select(*rows.columns), path)
 
 
+def add_to_clean_reviews(spark: SparkSession, lines: DataFrame, path: str, rejected_path: str, run: str) -> Version:
+    """Bring a dump into the table of clean reviews at ``path``, or start one.
+
+    The table has one typed row per review, from lines with misplaced commas too. Load dumps in
+    the order of their delivery: of two rows updated at the same time, that of the later dump
+    stays. ``run`` names the dump. Lines that are no reviews become a version of their own
+    below ``rejected_path``.
+    """
+    write_version(unrecoverable_lines(lines), rejected_path, run)
+    rows = newest_reviews(realigned_reviews(lines))
+    if versions(spark, path):
+        rows = with_newer_reviews(read_table(spark, path), rows)
+    return write_version(rows, path, run)
+
+
 def add_to_history(spark: SparkSession, lines: DataFrame, path: str, delivery: int) -> Version:
     """Add the reviews of a dump to the stored history at ``path``, or start one.
 

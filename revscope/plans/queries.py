@@ -15,7 +15,18 @@ from pyspark.sql import functions as F
 
 from revscope.functions.lenient import bool_value, double_value, int_value
 from revscope.operators import approval as appr
-from revscope.operators import learn, phrases, ratings, reports, sentiment, text, trends
+from revscope.operators import (
+    drift,
+    learn,
+    phrases,
+    ratings,
+    reports,
+    sentiment,
+    suggestions,
+    text,
+    trends,
+    typing_errors,
+)
 from revscope.operators.parse import (
     CORE,
     FULL,
@@ -276,6 +287,14 @@ def refreshed_approval_table(spark, data_dir):
     return read_table(spark, location)
 
 
+def clean_review_table(spark, data_dir):
+    """One typed row per review over both dumps; lines that are no reviews are stored apart."""
+    location, rejected = new_location(spark, "clean_reviews"), new_location(spark, "rejected_lines")
+    for run, dump in (("first dump", lines), ("later dump", update_lines)):
+        pipelines.add_to_clean_reviews(spark, dump(spark, data_dir), location, rejected, run)
+    return read_table(spark, location)
+
+
 def review_history_table(spark, data_dir):
     """Every version of each review over both dumps, with the time it was valid."""
     location = new_location(spark, "review_history")
@@ -398,6 +417,15 @@ def games_liked_together(spark, data_dir, k: int = 10):
     return reports.games_liked_together(full_rows(spark, data_dir), k)
 
 
+def game_suggestions(spark, data_dir, k: int = 10):
+    return suggestions.game_suggestions(full_rows(spark, data_dir), k)
+
+
+def dump_drift_report(spark, data_dir):
+    """The later dump's columns against those of the first, to be read before they are merged."""
+    return drift.dump_drift(update_lines(spark, data_dir), lines(spark, data_dir))
+
+
 # -- development over time ---------------------------------------------------
 def approval_when_written(spark, data_dir):
     return trends.approval_when_written(full_rows(spark, data_dir))
@@ -471,6 +499,10 @@ def spelling_corrections(spark, data_dir):
     return fixes.join(counts, on="token").select("token", "corrected", "occurrences")
 
 
+def learned_spelling_corrections(spark, data_dir):
+    return typing_errors.learned_corrections(text.text_tokens(core_rows(spark, data_dir)), dictionary(spark, data_dir))
+
+
 def sentence_scores(spark, data_dir):
     rows = core_rows(spark, data_dir)
     return sentiment.sentence_scores(rows, corrections_for(spark, data_dir, rows),

@@ -67,3 +67,23 @@ def test_overlaps_do_not_depend_on_how_an_account_is_cut_into_blocks(spark):
     want = sorted((a, rank, p[2], -p[1], -p[0]) for a, others in want.items() for rank, p in enumerate(sorted(others)[:3], 1))
     for block in (1000, 3, 1):
         assert sorted(map(tuple, games_liked_together(rows, 3, block).collect())) == want
+
+
+def test_clean_reviews_over_dumps(spark, scratch):
+    """Made-up dumps: repeats, an edit, one id written in two ways, misplaced commas, a cut line."""
+    def line(index, review_id, text, updated):
+        return f"{index},10,G,{review_id},english,{text},1,{updated},True,1,0,0.5,0,True,False,False,7,1,1,1.0,0.0,1.0,1.0"
+
+    def load(lines, run):
+        dump = spark.createDataFrame([(x,) for x in lines], "value string")
+        pipelines.add_to_clean_reviews(spark, dump, f"{scratch}/clean", f"{scratch}/rejected", run)
+        return {r["review_id"]: (r["index"], r["review"], r["timestamp_updated"], r["realigned"])
+                for r in read_table(spark, f"{scratch}/clean").collect()}
+
+    first = [line(1, 5, "b", 9), line(1, 5, "b", 9), line(2, "05", "a", 9), line(3, 6, "so, so", 4), line(4, 7, "old", 8), "cut,line"]
+    assert load(first, "first") == {5: (1, "b", 9, False), 6: (3, "so, so", 4, True), 7: (4, "old", 8, False)}
+    later = [line(9, 5, "z", 9), line(9, 6, "older", 3), line(9, 7, "new", 10), line(9, 8, "n", 1)]
+    want = {5: (9, "z", 9, False), 6: (3, "so, so", 4, True), 7: (9, "new", 10, False), 8: (9, "n", 1, False)}
+    assert load(later, "later") == want
+    assert load(later, "later") == load(later, "again") == load(first, "first") == want
+    assert [r["value"] for r in read_table(spark, f"{scratch}/rejected", 1).collect()] == ["cut,line"]
