@@ -3,7 +3,8 @@
 Documents and benchmark items are joined on shared five-word seeds, found by rolling
 hashes. For each pair, the longest common passage that overlaps no earlier one is marked
 again and again. The share of the item's words that lie in marked passages tells a leak,
-whatever the order of the passages, so reordered copies are caught as well.
+whatever the order of the passages, so reordered copies are caught as well. An item of
+fewer than five words is one seed of its own length.
 """
 
 from __future__ import annotations
@@ -24,24 +25,31 @@ LEAST_COVERAGE = 0.5
 PAIR_SCHEMA = "doc_id long, row long, item_id long, item_words long, covered_words long, passages long, longest long"
 
 
-def _seeds(table: DataFrame, key: str, wanted: bytes | None) -> DataFrame:
-    """Seed hashes with their places; with a filter ``wanted``, only those that it may hold."""
+def _seeds(table: DataFrame, key: str, sizes: list[int], wanted: bytes | None) -> DataFrame:
+    """Hashes of the seeds of each of ``sizes`` words, with their places.
+
+    With a filter ``wanted``, only those that it may hold. Without one, seeds of fewer than
+    SHINGLE_WORDS words come only from texts of that length.
+    """
     def hash_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, bounds = word_hashes(batch["text"], PUNCTUATION)
-            if len(words) < SHINGLE_WORDS:
-                seeds = np.zeros(0, np.uint64)
-            else:
-                seeds = shingle_hashes(words)
-            at = np.arange(len(seeds))
-            row = np.searchsorted(bounds, at, "right") - 1
-            fits = at + SHINGLE_WORDS <= bounds[row + 1]
-            if wanted is not None:
-                fits &= may_hold(wanted, seeds)
-            at, row, seeds = at[fits], row[fits], seeds[fits]
-            yield pa.RecordBatch.from_arrays(
-                [batch[key].take(pa.array(row)), batch["row"].take(pa.array(row)), pa.array(seeds.view(np.int64)),
-                 pa.array(at - bounds[row]), pa.array(np.diff(bounds)[row])], [key, "row", "seed", "at", "words"])
+            length = np.diff(bounds)
+            for size in sizes:
+                if len(words) < size:
+                    continue
+                seeds = shingle_hashes(words, size)
+                at = np.arange(len(seeds))
+                row = np.searchsorted(bounds, at, "right") - 1
+                fits = at + size <= bounds[row + 1]
+                if wanted is not None:
+                    fits &= may_hold(wanted, seeds)
+                elif size < SHINGLE_WORDS:
+                    fits &= length[row] == size
+                at, row, seeds = at[fits], row[fits], seeds[fits]
+                yield pa.RecordBatch.from_arrays(
+                    [batch[key].take(pa.array(row)), batch["row"].take(pa.array(row)), pa.array(seeds.view(np.int64)),
+                     pa.array(at - bounds[row]), pa.array(length[row])], [key, "row", "seed", "at", "words"])
 
     rows = table.select(F.col(key).cast("long").alias(key), "text", F.monotonically_increasing_id().alias("row"))
     return rows.mapInArrow(hash_rows, f"{key} long, row long, seed long, at long, words long")
@@ -79,19 +87,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
     """Pairs of a document and a benchmark item of which it holds at least the share ``least``.
 
     Reads ``doc_id`` and ``text`` of the documents, ``item_id`` and ``text`` of the
-    benchmark. Case and punctuation don't matter. Items of fewer than five words, null
-    and empty texts match nothing. Returns ``doc_id``, ``row`` (tells apart documents that
+    benchmark. Case and punctuation don't matter. Items of fewer than five words must stand
+    in the document as a whole. Null and empty texts match nothing. Returns ``doc_id``, ``row`` (tells apart documents that
     repeat an id), ``item_id``, ``item_words``, ``covered_words``, ``passages``,
     ``longest`` and ``coverage``.
     """
-    items = store(_seeds(benchmark, "item_id", None), "benchmark-seeds")
-    found = _seeds(docs, "doc_id", hash_filter(items, "seed"))
+    items = store(_seeds(benchmark, "item_id", list(range(1, SHINGLE_WORDS + 1)), None), "benchmark-seeds")
+    sizes = sorted(r["size"] for r in items.select(F.least("words", F.lit(SHINGLE_WORDS)).alias("size")).distinct().collect())
+    found = _seeds(docs, "doc_id", sizes, hash_filter(items, "seed"))
     items = items.select("item_id", F.col("row").alias("item_row"), "seed", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
     hits = found.drop("words").join(items, "seed")
 
     def cover(table: pa.Table) -> pa.Table:
-        tiles = tile(table["at"].to_numpy(), table["item_at"].to_numpy())
         first = {c: table[c][:1] for c in ("doc_id", "row", "item_id", "item_words")}
+        words = first["item_words"][0].as_py()
+        tiles = [(0, 0, words)] if words < SHINGLE_WORDS else tile(table["at"].to_numpy(), table["item_at"].to_numpy())
         return pa.table(first | {"covered_words": [sum(t[2] for t in tiles)], "passages": [len(tiles)], "longest": [tiles[0][2]]})
 
     pairs = hits.groupBy("doc_id", "row", "item_row").applyInArrow(cover, PAIR_SCHEMA)

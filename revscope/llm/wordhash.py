@@ -101,12 +101,12 @@ def word_hashes(column: pa.Array, separators: np.ndarray = SPACES) -> tuple[np.n
     return hashes, bounds
 
 
-def shingle_hashes(words: np.ndarray) -> np.ndarray:
-    """Hashes of the five-word shingles of one text, in order; a shorter text is one shingle."""
+def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """Hashes of the shingles of one text, in order, of at most five words; a shorter text is one shingle."""
     n = len(words)
     if n == 0:
         return words
-    size = min(n, SHINGLE_WORDS)
+    size = min(n, size)
     total = np.full(n - size + 1, size, np.uint64) * _POSITION_CODES[SHINGLE_WORDS]
     for k in range(size):
         total += words[k : n - size + 1 + k] * _POSITION_CODES[k]

@@ -141,6 +141,14 @@ def test_leaks_in_any_order(spark):
     assert contamination.find_leaks(docs, tests.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    texts = ["What is love?", "so what is love, what is love", "what is", "love is what it is", "what is this love", "is", "", None, "What", "is love"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    tests = spark.createDataFrame([(1, "what is LOVE"), (2, "Is"), (3, "it is, it is"), (4, "")], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["covered_words"], r["passages"], r["longest"]) for r in contamination.find_leaks(docs, tests).collect()}
+    assert got == {(d, 1, 3, 1, 3) for d in (0, 1)} | {(d, 2, 1, 1, 1) for d in (0, 1, 2, 3, 4, 5, 9)}
+
+
 def brute_tiles(doc, item, least):
     """Greedy string tiling as defined: search for the longest unmarked common passage again and again."""
     in_doc, in_item, tiles = set(), set(), []
