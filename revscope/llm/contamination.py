@@ -94,9 +94,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
     """
     items = store(_seeds(benchmark, "item_id", list(range(1, SHINGLE_WORDS + 1)), None), "benchmark-seeds")
     sizes = sorted(r["size"] for r in items.select(F.least("words", F.lit(SHINGLE_WORDS)).alias("size")).distinct().collect())
-    found = _seeds(docs, "doc_id", sizes, hash_filter(items, "seed"))
+    found = store(_seeds(docs, "doc_id", sizes, hash_filter(items, "seed")).drop("words"), "document-seeds")
     items = items.select("item_id", F.col("row").alias("item_row"), "seed", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
-    hits = found.drop("words").join(items, "seed")
+    # a shared seed covers five words of an item at most, so wording that many items share makes no pairs by itself
+    places = items.groupBy("item_row", "item_words", "seed").agg(F.count("*").alias("places"))
+    likely = found.select("row", "seed").distinct().join(places, "seed").groupBy("row", "item_row", "item_words").agg(
+        F.sum("places").alias("places")).where(F.col("places") * SHINGLE_WORDS >= F.col("item_words") * least)
+    hits = found.join(likely.select("row", "item_row"), "row").join(items, ["item_row", "seed"])
 
     def cover(table: pa.Table) -> pa.Table:
         first = {c: table[c][:1] for c in ("doc_id", "row", "item_id", "item_words")}

@@ -141,6 +141,18 @@ def test_leaks_in_any_order(spark):
     assert contamination.find_leaks(docs, tests.limit(0)).count() == 0
 
 
+def test_leaks_among_items_that_share_wording(spark):
+    """Half of the made-up documents repeat a phrase that all items begin with; a few hold an item."""
+    phrase = "choose the best of these answers"
+    own = [" ".join(f"w{k}x{j}" for j in range(20)) for k in range(30)]
+    texts = [f"{phrase} " * 20 if k % 2 else f"text {k}" for k in range(300)] + [f"so {own[k]} end" for k in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    tests = spark.createDataFrame([(k, f"{phrase} {text}") for k, text in enumerate(own)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["covered_words"]) for r in contamination.find_leaks(docs, tests).collect()}
+    assert got == {(300 + k, k, 20) for k in range(5)}
+    assert contamination.find_leaks(docs, tests, 0.2).count() == 150 * 30 + 5
+
+
 def test_short_items_are_found_as_a_whole(spark):
     texts = ["What is love?", "so what is love, what is love", "what is", "love is what it is", "what is this love", "is", "", None, "What", "is love"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
