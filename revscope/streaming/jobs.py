@@ -10,8 +10,8 @@ checkpoint folder, so a stopped job resumes where it stopped:
   batch is skipped rather than applied twice, and several streams can feed one table.
 
 Sources are folders of Parquet files with one string column ``value``;
-``pattern`` picks the files of a folder to read (a glob on the file name) and
-``max_files`` bounds how many new files one micro-batch takes.
+``pattern`` picks the dumps of a folder to read (a glob on the name), each a file or a
+folder of files, and ``max_files`` bounds how many new files one micro-batch takes.
 """
 
 from __future__ import annotations
@@ -40,9 +40,8 @@ def line_stream(spark: SparkSession, source: str, max_files: int | None = None,
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(source)
+    # in braces even a plain name is a glob, which may match a single file
+    return reader.parquet(f"{source.rstrip('/')}/{{{pattern}}}" if pattern else source)
 
 
 def _run(writer, checkpoint: str) -> None:

@@ -5,6 +5,7 @@ import pytest
 from revscope.plans import pipelines
 from revscope.plans import queries as q
 from revscope.sources.tables import read_table
+from revscope.streaming import jobs as streams
 
 DAY = 86400
 
@@ -76,3 +77,12 @@ def test_a_second_replay_of_the_same_days_applies(spark, folder, scratch):
         later = spark.createDataFrame([(line(1, 10, text, True),)], "value string")
         pipelines.replay_by_day(spark, later, f"{scratch}/t", f"{scratch}/staging", run=run)
     assert ("1", "two") in rows(read_table(spark, f"{scratch}/t"), "review")
+
+
+def test_stream_over_a_dump_in_a_folder_keeps_approval(spark, folder):
+    got = streams.streaming_approval(spark, folder).collect()
+    assert [tuple(r) for r in got] == [("10", 1, 1, 50.0)]
+
+
+def test_stream_over_a_dump_in_a_folder_merges(spark, folder):
+    assert rows(streams.streaming_upsert(spark, folder), "review") == [("1", "Good game"), ("2", "goood now"), ("3", "bad")]
