@@ -86,3 +86,8 @@ def test_stream_over_a_dump_in_a_folder_keeps_approval(spark, folder):
 
 def test_stream_over_a_dump_in_a_folder_merges(spark, folder):
     assert rows(streams.streaming_upsert(spark, folder), "review") == [("1", "Good game"), ("2", "goood now"), ("3", "bad")]
+
+
+def test_stream_over_a_dump_in_a_folder_counts_days(spark, folder):
+    got = streams.streaming_daily_volume_late_drop(spark, folder).collect()
+    assert [(str(r["day"]), r["reviews"], r["recommended"]) for r in got] == [("1970-01-02", 2, 1)]
