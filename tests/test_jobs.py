@@ -91,3 +91,8 @@ def test_stream_over_a_dump_in_a_folder_merges(spark, folder):
 def test_stream_over_a_dump_in_a_folder_counts_days(spark, folder):
     got = streams.streaming_daily_volume_late_drop(spark, folder).collect()
     assert [(str(r["day"]), r["reviews"], r["recommended"]) for r in got] == [("1970-01-02", 2, 1)]
+
+
+def test_stream_over_a_dump_in_a_folder_passes_lines_once(spark, folder):
+    got = sorted(r["value"] for r in streams.streaming_dedup_lines(spark, folder).collect())
+    assert got == sorted([line(1, 10, "Good game", True), line(2, 10, "bad. good", False), "cut,short"])
