@@ -96,3 +96,8 @@ def test_stream_over_a_dump_in_a_folder_counts_days(spark, folder):
 def test_stream_over_a_dump_in_a_folder_passes_lines_once(spark, folder):
     got = sorted(r["value"] for r in streams.streaming_dedup_lines(spark, folder).collect())
     assert got == sorted([line(1, 10, "Good game", True), line(2, 10, "bad. good", False), "cut,short"])
+
+
+def test_stream_over_a_dump_in_a_folder_finds_bursts(spark, folder):
+    got = streams.streaming_review_bursts(spark, folder).collect()
+    assert [tuple(r) for r in got] == [("10", DAY, DAY, 2, 1)]
