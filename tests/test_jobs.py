@@ -101,3 +101,7 @@ def test_stream_over_a_dump_in_a_folder_passes_lines_once(spark, folder):
 def test_stream_over_a_dump_in_a_folder_finds_bursts(spark, folder):
     got = streams.streaming_review_bursts(spark, folder).collect()
     assert [tuple(r) for r in got] == [("10", DAY, DAY, 2, 1)]
+
+
+def test_stream_over_a_dump_in_a_folder_appends_reviews(spark, folder):
+    assert rows(streams.streaming_parse_append(spark, folder), "review") == [("1", "Good game"), ("2", "bad. good")]
