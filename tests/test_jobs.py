@@ -105,3 +105,8 @@ def test_stream_over_a_dump_in_a_folder_finds_bursts(spark, folder):
 
 def test_stream_over_a_dump_in_a_folder_appends_reviews(spark, folder):
     assert rows(streams.streaming_parse_append(spark, folder), "review") == [("1", "Good game"), ("2", "bad. good")]
+
+
+def test_stream_over_a_dump_in_a_folder_labels_reviews(spark, folder):
+    got = rows(streams.streaming_sentiment_labels(spark, folder), "predicted_sentiment")
+    assert got == [("1", "positive"), ("2", "negative")]
