@@ -4,6 +4,7 @@ import itertools
 
 from revscope.operators.parse import FULL, parse_reviews, realigned_reviews, unrecoverable_lines
 from revscope.operators.reports import games_liked_together
+from revscope.operators.suggestions import game_suggestions
 from revscope.plans import pipelines
 from revscope.sources.tables import read_table
 
@@ -87,3 +88,21 @@ def test_clean_reviews_over_dumps(spark, scratch):
     assert load(later, "later") == want
     assert load(later, "later") == load(later, "again") == load(first, "first") == want
     assert [r["value"] for r in read_table(spark, f"{scratch}/rejected", 1).collect()] == ["cut,line"]
+
+
+def test_suggestions_are_the_same_in_any_groups_and_never_shuffled_as_candidates(spark):
+    """Made-up likes, scored by hand; account 9 has reviewed a game without liking it."""
+    likes = {1: {1, 2, 3}, 2: {1, 2}, 3: {2, 4}, 4: {1, 5}, 9: {1}}
+    lines = [line(10 * a + g, app=g, author=a) for a, games in likes.items() for g in games]
+    rows = parse_reviews(dump(spark, *lines, line(99, app=2, author=9, recommended=False)), FULL)
+    fans = {g: {a for a, games in likes.items() if g in games} for g in range(1, 6)}
+    want = []
+    for a, games in likes.items():
+        scores = {b: round(sum(len(fans[g] & fans[b]) / len(fans[g] | fans[b]) for g in games), 9)
+                  for b in fans if b not in games and (a, b) != (9, 2)}
+        best = sorted((-s, b) for b, s in scores.items() if s)[:2]
+        want += [(str(a), rank, b, -s) for rank, (s, b) in enumerate(best, 1)]
+    for sizes in ({}, {"group_rows": 2}, {"group_rows": 3, "group_pairs": 4}):
+        got = game_suggestions(rows, 2, **sizes)
+        assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert "hashpartitioning(authorSteamid" not in game_suggestions(rows)._jdf.queryExecution().executedPlan().toString()
