@@ -82,6 +82,38 @@ def merge_rows(target: DataFrame, source: DataFrame, keys=("index",),
     return updated.unionByName(new_rows)
 
 
+def merge_batches(target: DataFrame, source: DataFrame, order: str, keys=("index",)) -> DataFrame:
+    """The target's rows after merging the batches of ``source`` one after the other.
+
+    ``order`` is the column that numbers the batches; rows are distinct. The first batch with a
+    key that the target lacks inserts its rows, and every later batch with the key updates them,
+    so each row ends as its key's newest batch has it. Leave out batches from
+    :func:`first_conflict` on.
+    """
+    keys, cols = list(keys), target.columns
+    newest = source.groupBy(*keys).agg(F.min(order).alias("_first"), F.max(order).alias("_last"),
+                                       F.max_by(F.struct(*cols), order).alias("_row"))
+    stored = target.select(*keys).where(_all_not_null(keys)).distinct()
+    new = source.join(stored, keys, "left_anti").join(newest.select(*keys, "_first"), keys, "left").where(
+        F.col("_first").isNull() | (F.col(order) == F.col("_first"))).select(*cols, F.col(order).alias("_since"))
+    rows = target.withColumn("_since", F.lit(None).cast(source.schema[order].dataType)).unionByName(new)
+    updated = F.col("_last").isNotNull() & (F.col("_since").isNull() | (F.col("_since") < F.col("_last")))
+    return rows.join(newest.drop("_first"), keys, "left").select(
+        *[F.when(updated, F.col("_row").getField(c)).otherwise(F.col(c)).alias(c) for c in cols])
+
+
+def first_conflict(target: DataFrame, source: DataFrame, order: str, keys=("index",)):
+    """The first batch of ``source`` in which different rows match one row, None if there is none."""
+    keys = list(keys)
+    several = source.where(_all_not_null(keys)).groupBy(*keys, order).count().where("count > 1").drop("count")
+    if several.isEmpty():
+        return None
+    first = source.groupBy(*keys).agg(F.min(order).alias("_first"))
+    updating = several.join(first, keys).where(F.col(order) > F.col("_first")).select(order)
+    stored = several.join(target.select(*keys), keys, "left_semi").select(order)
+    return updating.union(stored).agg(F.min(order)).first()[0]
+
+
 def _all_not_null(keys):
     cond = F.lit(True)
     for k in keys:

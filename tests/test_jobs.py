@@ -4,7 +4,7 @@ import pytest
 
 from revscope.plans import pipelines
 from revscope.plans import queries as q
-from revscope.sources.tables import read_table
+from revscope.sources.tables import read_table, versions
 from revscope.streaming import jobs as streams
 
 DAY = 86400
@@ -110,3 +110,36 @@ def test_stream_over_a_dump_in_a_folder_appends_reviews(spark, folder):
 def test_stream_over_a_dump_in_a_folder_labels_reviews(spark, folder):
     got = rows(streams.streaming_sentiment_labels(spark, folder), "predicted_sentiment")
     assert got == [("1", "positive"), ("2", "negative")]
+
+
+def test_replay_equals_one_merge_a_day_and_stores_days_together(spark, scratch):
+    """Made-up days: edits of old and new reviews, repeats, and two new rows that share an index."""
+    base = [line(1, 10, "a", True), line(1, 10, "a2", True), line(2, 11, "b", False)]
+    later = [line(1, 10, "day1", False, DAY), line(3, 10, "new", True, DAY), line(3, 10, "new", True, DAY),
+             line(3, 10, "edited", True, 2 * DAY), line(4, 11, "x", True, 2 * DAY), line(4, 11, "y", False, 2 * DAY),
+             line(5, 12, "p", True, 3 * DAY), line(5, 12, "q", True, 3 * DAY), line(5, 12, "both", False, 4 * DAY),
+             line(1, 11, "day4", True, 4 * DAY)]
+    frame = lambda values: spark.createDataFrame([(x,) for x in values], "value string")
+    for name in ("daily", "one", "two", "all"):
+        pipelines.store_full_approval(spark, frame(base), f"{scratch}/{name}")
+    for day in range(1, 5):
+        some = [x for x in later if f",{DAY + day * DAY}," in x]
+        pipelines.store_full_approval(spark, frame(some), f"{scratch}/daily")
+    want = rows(read_table(spark, f"{scratch}/daily"), "app_id", "review", "percentage_liked")
+    assert len(want) == 8
+    for name, size in (("one", 1), ("two", 2), ("all", 400)):
+        for _ in range(2):  # the second run finds all days stored
+            pipelines.replay_by_day(spark, frame(later), f"{scratch}/{name}", f"{scratch}/staged-{name}", "run", days_per_version=size)
+        assert rows(read_table(spark, f"{scratch}/{name}"), "app_id", "review", "percentage_liked") == want
+        assert len(versions(spark, f"{scratch}/{name}")) == 1 + -(-4 // size)
+
+
+def test_replay_stops_before_the_failing_day(spark, scratch):
+    pipelines.upsert_table(spark, pipelines.full_approval_rows(
+        spark.createDataFrame([(line(1, 10, "a", True),)], "value string")), f"{scratch}/t")
+    later = [line(2, 10, "new", True, DAY), line(2, 10, "one", True, 2 * DAY), line(2, 10, "two", True, 2 * DAY),
+             line(1, 10, "never", True, 3 * DAY)]
+    with pytest.raises(Exception, match="MERGE_CARDINALITY_VIOLATION"):
+        pipelines.replay_by_day(spark, spark.createDataFrame([(x,) for x in later], "value string"),
+                                f"{scratch}/t", f"{scratch}/staged", "run")
+    assert rows(read_table(spark, f"{scratch}/t"), "review") == [("1", "a"), ("2", "new")]
