@@ -111,21 +111,20 @@ def overall_scores(rows: DataFrame, corrections: DataFrame, weights: DataFrame,
                    text_col: str = "review", id_cols=("index", "review_id")) -> DataFrame:
     """Per row: the sum of all its sentence scores and the number of sentences.
 
-    The sum is taken per distinct review token-sequence list and joined back, so
-    repeated rows are scored once.
+    Equal reviews are scored once. The rows meet the scores by a digest of the review's
+    tokens, so each distinct text is shuffled once and the rows go without theirs.
     """
-    keyed = rows.withColumn(
-        "_keys", F.transform(sentences_of(F.col(text_col)), lambda s: token_key(s)))
-    keyed = keyed.withColumn("_rkey", F.array_join(F.col("_keys"), "\n"))
-    per_review = keyed.select("_rkey", "_keys").where(F.size("_keys") > 0).distinct()
-    sent = per_review.select("_rkey", F.explode_outer("_keys").alias("tkey"))
-    scores = score_keys(sent, corrections, weights)
-    totals = sent.join(scores, on="tkey", how="left").groupBy("_rkey").agg(
-        F.sum("score").alias("total_score"))
-    out = keyed.join(totals, on="_rkey", how="left")
+    keyed = rows.withColumn("_keys", F.transform(sentences_of(F.col(text_col)), lambda s: token_key(s)))
+    keyed = keyed.withColumn("_review", F.unhex(F.sha2(F.array_join("_keys", "\n"), 256)))
+    distinct_reviews = keyed.where(F.size("_keys") > 0).groupBy("_review").agg(F.any_value("_keys").alias("_keys"))
+    terms = sentence_terms(distinct_reviews.select("_review", F.explode_outer("_keys").alias("sentence")),
+                           corrections, keep=("_review",))
+    totals = terms.join(weights.select("term", "weight"), "term", "left").groupBy("_review").agg(
+        F.sum(F.coalesce("weight", F.lit(0).cast("bigint"))).alias("total_score"))
+    out = keyed.select(*id_cols, "_review", F.size("_keys").alias("n_sentences")).join(totals, "_review", "left")
     return out.select(
         *id_cols,
         F.col("total_score").cast("bigint").alias("total_score"),
-        F.size("_keys").cast("int").alias("n_sentences"),
+        F.col("n_sentences").cast("int").alias("n_sentences"),
         label_of(F.col("total_score")).alias("overall_sentiment"),
     )

@@ -46,3 +46,9 @@ def test_stored_tables_attach_approval_without_a_shuffle_of_reviews(spark, data_
 
     p = plan(pipelines.full_approval_rows(q.lines(spark, data_dir("sf0.001"))))
     assert "BroadcastHashJoin" in p and "hashpartitioning" not in p
+
+
+def test_overall_scores_shuffle_each_text_once(spark, data_dir):
+    """One exchange brings equal reviews together, the other one the rows without their texts."""
+    p = plan(q.review_overall_sentiment(spark, data_dir("sf0.001")))
+    assert p.count("hashpartitioning(_review#") == 2
